@@ -4,8 +4,9 @@ Jobs write intermediate steps (ranking iterations, model folders, quarantine
 tables, streaming progress) to a shared folder that every executor can read.
 The folder is taken from the session: ``spark.webmill.work.dir`` when set,
 otherwise the session's checkpoint folder (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``).  Nothing falls back to a machine-local
-temporary folder, because that would break on a cluster.
+``SparkContext.setCheckpointDir``).  Only a local-mode session, whose tasks
+all run in one process, falls back to a folder of this machine; on a cluster
+a missing setting is an error, since a machine-local folder would break.
 """
 
 from __future__ import annotations
