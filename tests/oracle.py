@@ -28,6 +28,8 @@ def _norm(v, places):
         return round(v, places) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), places) + 0.0
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
@@ -36,8 +38,6 @@ def _norm(v, places):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
     return v
 
 

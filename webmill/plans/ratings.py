@@ -369,3 +369,184 @@ def als_numeric_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.agg(
         F.count("*").alias("n"), F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables.
+
+RESTAURANTS_SQL = """
+SELECT DISTINCT business_id FROM businesses WHERE list_contains(categories, 'Restaurants')
+"""
+
+RESTAURANT_RATINGS_SQL = f"""
+SELECT review_id,
+       CASE WHEN regexp_full_match(right(date, 1), '[0-9]') THEN CAST(right(date, 1) AS INTEGER) END AS bucket,
+       user_id, business_id AS item_id, stars
+FROM (SELECT DISTINCT review_id, user_id, business_id, stars, date FROM reviews
+      WHERE stars IS NOT NULL AND date IS NOT NULL
+        AND business_id IN ({RESTAURANTS_SQL})) r
+"""
+
+SEMI_JOIN_REVIEWS_SQL = f"""
+SELECT DISTINCT review_id, user_id, business_id, stars, date FROM reviews
+WHERE business_id IN ({RESTAURANTS_SQL})
+"""
+
+PROJECT_RATINGS_SQL = """
+SELECT DISTINCT review_id, user_id, business_id AS item_id, stars AS rating FROM reviews WHERE stars IS NOT NULL
+"""
+
+DATE_BUCKET_SQL = """
+SELECT DISTINCT review_id, date,
+       CASE WHEN regexp_full_match(right(date, 1), '[0-9]') THEN CAST(right(date, 1) AS INTEGER) END AS bucket
+FROM reviews WHERE date IS NOT NULL
+"""
+
+_SPLIT_CASE = (
+    "CASE WHEN bucket BETWEEN 0 AND 6 THEN 'train' WHEN bucket IN (7, 8) THEN 'validation' "
+    "WHEN bucket = 9 THEN 'test' END"
+)
+
+SPLIT_BY_BUCKET_SQL = f"""
+SELECT review_id, bucket, {_SPLIT_CASE} AS split FROM ({RESTAURANT_RATINGS_SQL}) rr
+"""
+
+APPEND_PERSONAL_RATINGS_SQL = f"""
+SELECT bucket, user_id, item_id, stars FROM ({RESTAURANT_RATINGS_SQL}) rr
+UNION ALL
+SELECT 0, '000000000000000000000', item_id, stars FROM my_ratings
+"""
+
+RATING_SUMMARY_SQL = f"""
+WITH s AS (SELECT *, {_SPLIT_CASE} AS split FROM ({RESTAURANT_RATINGS_SQL}) rr)
+SELECT 'all' AS scope, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT item_id) AS BIGINT) AS items, avg(stars) AS mean FROM s
+UNION ALL
+SELECT split, count(*), count(DISTINCT user_id), count(DISTINCT item_id), avg(stars)
+FROM s WHERE split IS NOT NULL GROUP BY split
+"""
+
+FIRST_N_ROWS_SQL = f"""
+WITH d AS (SELECT DISTINCT review_id, date FROM reviews)
+SELECT review_id, bucket, user_id, item_id, stars FROM (
+  SELECT rr.*, row_number() OVER (ORDER BY d.date, rr.review_id) AS pos
+  FROM ({RESTAURANT_RATINGS_SQL}) rr JOIN d USING (review_id)) x
+WHERE pos <= 1600000
+"""
+
+PROJECT_FRIENDS_SQL = """
+SELECT DISTINCT user_id, friend_id FROM (SELECT user_id, unnest(friends) AS friend_id FROM reviewers) f
+WHERE friend_id IS NOT NULL
+"""
+
+_IDS_CTE = f"""
+rr AS ({RESTAURANT_RATINGS_SQL}),
+users AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id
+          FROM (SELECT DISTINCT user_id AS label FROM rr) u),
+items AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id
+          FROM (SELECT DISTINCT item_id AS label FROM rr) i)
+"""
+
+DENSE_IDS_SQL = f"""
+WITH {_IDS_CTE}
+SELECT 'user' AS kind, label, id FROM users UNION ALL SELECT 'item', label, id FROM items
+"""
+
+ENCODE_RATINGS_SQL = f"""
+WITH {_IDS_CTE}
+SELECT rr.review_id, rr.bucket, u.id AS "user", i.id AS item, rr.stars
+FROM rr JOIN users u ON rr.user_id = u.label JOIN items i ON rr.item_id = i.label
+"""
+
+USER_MEAN_RATING_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS n, avg(stars) AS mean
+FROM ({RESTAURANT_RATINGS_SQL}) rr GROUP BY user_id HAVING count(*) >= 3
+"""
+
+_PREPARE_CTE = f"""
+{_IDS_CTE},
+means AS (SELECT user_id, avg(stars) AS mean FROM rr GROUP BY user_id HAVING count(*) >= 3),
+c AS (SELECT rr.review_id, rr.bucket, rr.user_id, rr.item_id, rr.stars - means.mean AS rating
+      FROM rr JOIN means USING (user_id)),
+s AS (SELECT *, {_SPLIT_CASE} AS split FROM c),
+k AS (SELECT * FROM s WHERE split = 'train'
+      UNION ALL
+      SELECT * FROM s WHERE split IN ('validation', 'test')
+        AND user_id IN (SELECT user_id FROM s WHERE split = 'train')
+        AND item_id IN (SELECT item_id FROM s WHERE split = 'train')),
+m AS (SELECT avg(rating) FILTER (WHERE split = 'train') AS m_train,
+             avg(rating) FILTER (WHERE split = 'test') AS m_test FROM k),
+p AS (SELECT k.review_id, k.split, k.user_id, k.item_id,
+             CASE WHEN k.split = 'test' THEN k.rating - (m.m_test - m.m_train) ELSE k.rating END AS rating
+      FROM k, m)
+"""
+
+CENTER_RATINGS_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT review_id, bucket, user_id, item_id, rating FROM c
+"""
+
+FILTER_COLD_START_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT review_id, split, user_id, item_id, rating FROM k
+"""
+
+SHIFT_TO_TRAIN_MEAN_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT review_id, user_id, item_id, rating FROM p WHERE split = 'test'
+"""
+
+PREPARE_RATINGS_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT p.review_id, p.split, u.id AS "user", i.id AS item, p.rating
+FROM p JOIN users u ON p.user_id = u.label JOIN items i ON p.item_id = i.label
+"""
+
+USER_HISTORIES_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT c.user_id, means.mean, list_sort(list({{'item_id': c.item_id, 'rating': c.rating}})) AS items
+FROM c JOIN means USING (user_id) GROUP BY c.user_id, means.mean
+"""
+
+EXPLODE_HISTORIES_SQL = f"""
+WITH {_PREPARE_CTE}
+SELECT user_id, item_id, rating FROM c
+"""
+
+UNRATED_CANDIDATES_SQL = f"""
+WITH a AS ({APPEND_PERSONAL_RATINGS_SQL})
+SELECT DISTINCT '000000000000000000000' AS user_id, item_id FROM a
+WHERE item_id NOT IN (SELECT item_id FROM a WHERE user_id = '000000000000000000000')
+"""
+
+PREDICTION_ERROR_SQL = f"""
+WITH {_PREPARE_CTE},
+im AS (SELECT item_id, avg(rating) AS prediction FROM p WHERE split = 'train' GROUP BY item_id),
+v AS (SELECT p.rating, im.prediction FROM p JOIN im USING (item_id) WHERE p.split = 'validation')
+SELECT CAST(count(*) AS BIGINT) AS n, avg(power(rating - prediction, 2)) AS mse,
+       sqrt(avg(power(rating - prediction, 2))) AS rmse FROM v
+"""
+
+BASELINE_IMPROVEMENT_SQL = f"""
+WITH {_PREPARE_CTE},
+im AS (SELECT item_id, avg(rating) AS prediction FROM p WHERE split = 'train' GROUP BY item_id),
+g AS (SELECT avg(rating) AS mu FROM p WHERE split IN ('train', 'validation')),
+b AS (SELECT sqrt(avg(power(p.rating - g.mu, 2))) AS baseline_rmse FROM p, g WHERE p.split = 'test'),
+r AS (SELECT sqrt(avg(power(p.rating - im.prediction, 2))) AS rmse
+      FROM p JOIN im USING (item_id) WHERE p.split = 'test')
+SELECT b.baseline_rmse, r.rmse,
+       CASE WHEN b.baseline_rmse = 0 THEN NULL ELSE 100 * (b.baseline_rmse - r.rmse) / b.baseline_rmse END AS pct
+FROM b, r
+"""
+
+SCAN_RATINGS_CSV_SQL = """
+WITH f AS (SELECT line_no, string_split(line, ',') AS parts FROM rating_lines)
+SELECT line_no, CAST(trim(parts[1]) AS BIGINT) AS "user", CAST(trim(parts[2]) AS BIGINT) AS item,
+       CAST(trim(parts[3]) AS DOUBLE) AS rating
+FROM f
+WHERE len(parts) = 3
+  AND regexp_full_match(trim(parts[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(parts[1]) AS BIGINT) IS NOT NULL
+  AND regexp_full_match(trim(parts[2]), '[+-]?[0-9]+') AND TRY_CAST(trim(parts[2]) AS BIGINT) IS NOT NULL
+  AND regexp_full_match(trim(parts[3]), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(TRY_CAST(trim(parts[3]) AS DOUBLE))
+"""
