@@ -50,10 +50,11 @@ def kmeans_cost(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFr
 def pic_cluster(affinities: DataFrame, k: int = 2, iterations: int = 10) -> DataFrame:
     """Power iteration clustering of ``src, dst, weight`` affinities into ``id, cluster``.
 
-    Each undirected pair is given once; degree-based starting vectors keep
-    the result deterministic.
+    Each undirected pair is given once.  The starting vector is random
+    (Spark seeds it per partition); degree-based starts fail to separate
+    equal-degree groups such as two cliques joined by one weak edge.
     """
     pic = PowerIterationClustering(
-        k=k, maxIter=iterations, initMode="degree", srcCol="src", dstCol="dst", weightCol="weight"
+        k=k, maxIter=iterations, initMode="random", srcCol="src", dstCol="dst", weightCol="weight"
     )
     return pic.assignClusters(affinities).select(F.col("id"), F.col("cluster").cast("int"))

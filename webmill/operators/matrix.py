@@ -79,30 +79,44 @@ def _uniform(*parts: Column) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))
 
 
+def column_stats(vectors: DataFrame, width: int) -> tuple[list[float], list[float]]:
+    """Euclidean norm and largest absolute value of each column (one pass, two numbers per column)."""
+    f = F.col("features")
+    aggs = []
+    for k in range(width):
+        aggs.append(F.sum(F.get(f, k) * F.get(f, k)).alias(f"s{k}"))
+        aggs.append(F.max(F.abs(F.get(f, k))).alias(f"m{k}"))
+    row = vectors.agg(*aggs).first()
+    norms = [float(row[f"s{k}"] or 0.0) ** 0.5 for k in range(width)]
+    maxes = [float(row[f"m{k}"] or 0.0) for k in range(width)]
+    return norms, maxes
+
+
 def approx_column_similarities(
     vectors: DataFrame, width: int, threshold: float = 0.1, seed: int = 42, id_col: str = "line_no"
 ) -> DataFrame:
     """Sampled (DIMSUM) estimates of column cosines, accurate for pairs above ``threshold``.
 
-    Each non-zero entry of column ``c`` is kept with probability
-    ``p_c = min(1, sqrt(g) / |c|)`` where ``g = 10 ln(width) / threshold``,
+    Columns are first scaled by their largest absolute value, which leaves
+    cosines unchanged and puts every entry in [-1, 1] as the sampling bound
+    assumes.  Each non-zero entry of column ``c`` is then kept with
+    probability ``p_c = min(1, sqrt(g) / |c|)`` where ``g = 10 ln(width) / threshold``,
     and kept pairs contribute ``x_i x_j / (min(sqrt g, |c_i|) min(sqrt g, |c_j|))``;
-    the sum is an unbiased estimate of the cosine.  Heavy columns are
-    sampled down, so the shuffle no longer grows with their length.
-    Returns ``i, j, value`` for ``i < j``.
+    the sum is an unbiased estimate of the cosine.  Long, heavy columns are
+    sampled down, so the pairs shuffled stop growing with the row count.
+    Draws are hashes of the row id, so a recomputed task samples the same
+    entries.  Returns ``i, j, value`` for ``i < j`` pairs that were sampled.
     """
-    norms = (
-        gram_matrix(vectors, width).where(F.col("i") == F.col("j")).select("i", F.sqrt("value").alias("norm")).collect()
-    )
-    mag = [1.0] * width
-    for r in norms:
-        mag[r["i"]] = r["norm"] if r["norm"] > 0 else 1.0
+    norms, maxes = column_stats(vectors, width)
+    scale = [m if m > 0 else 1.0 for m in maxes]
+    mag = [(n / s) if n > 0 else 1.0 for n, s in zip(norms, scale)]
     gamma = 10.0 * math.log(max(width, 2)) / threshold
     sg = math.sqrt(gamma)
+    inv = F.array(*[F.lit(1.0 / s) for s in scale])
     p = F.array(*[F.lit(min(1.0, sg / m)) for m in mag])
     q = F.array(*[F.lit(min(sg, m)) for m in mag])
     entries = F.filter(
-        F.transform("features", lambda x, k: F.struct(k.alias("k"), x.alias("x"))),
+        F.transform("features", lambda x, k: F.struct(k.alias("k"), (x * F.get(inv, k)).alias("x"))),
         lambda e: (e["x"] != 0) & (_uniform(F.col(id_col), e["k"], F.lit(seed)) < F.get(p, e["k"])),
     )
     pairs = F.flatten(
