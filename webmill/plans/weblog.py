@@ -18,7 +18,8 @@ from webmill.operators.ids import sorted_index
 from webmill.session import job_dir
 from webmill.sources import sinks
 from webmill.sources import weblog as src
-from webmill.sources.tables import read_table
+from webmill.sources.tables import read_table, table_path
+from webmill.streaming import weblog as stream
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +162,33 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.select("file_name", "line_no", "ip", "day", "url")
 
 
+def _line_stream_path(data_dir: str) -> str:
+    # A glob, so that a single Parquet file and a folder of files both stream.
+    return table_path(data_dir, "weblog_lines") + "*"
+
+
+def streaming_daily_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily views and unique users kept by a streaming query over the log lines.
+
+    Runs the counting and quarantine queries until every available line is
+    read, then returns the current result.  Rerunning resumes from the saved
+    progress, so lines already counted are not counted again.
+    """
+    out = out_dir or job_dir(spark, "streaming_daily_traffic", data_dir)
+    lines = stream.read_line_stream(spark, _line_stream_path(data_dir))
+    for query in (stream.start_daily_traffic(lines, out), stream.start_quarantine(lines, out)):
+        query.awaitTermination()
+    return stream.daily_traffic_result(spark, out)
+
+
+def streaming_url_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running request counts per URL kept by a streaming query over the log lines."""
+    out = out_dir or job_dir(spark, "streaming_url_counts", data_dir)
+    lines = stream.read_line_stream(spark, _line_stream_path(data_dir))
+    stream.start_url_counts(lines, out).awaitTermination()
+    return stream.url_counts_result(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, as independent statements of
 # what the queries above return.
@@ -216,6 +244,10 @@ SCAN_TEXT_LINES_SQL = """
 SELECT DISTINCT file_name, line_no, line AS value FROM weblog_lines
 """
 
+STREAMING_DAILY_TRAFFIC_SQL = f"""
+SELECT v.day, v.views, u.users FROM ({DAILY_PAGE_VIEWS_SQL}) v JOIN ({DAILY_UNIQUE_USERS_SQL}) u USING (day)
+"""
+
 TRAFFIC_REPORT_SQL = f"""
 SELECT 'daily_users' AS section, strftime(day, '%Y-%m-%d') AS key, users AS n FROM ({DAILY_UNIQUE_USERS_SQL}) a
 UNION ALL
