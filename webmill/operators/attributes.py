@@ -60,10 +60,14 @@ def flatten_attribute_map(attrs: Column) -> Column:
         return F.when(is_object, lifted).otherwise(own)
 
     ordered = F.array_sort(F.flatten(F.transform(F.map_entries(attrs), expand)))
-    first_of_name = F.filter(
-        ordered, lambda x, i: F.coalesce(x["name"] != F.get(ordered, i - 1)["name"], F.lit(True))
-    )
-    return F.transform(first_of_name, lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))
+
+    def keep_first(acc: Column, x: Column) -> Column:
+        same = (F.size(acc) > 0) & (F.element_at(acc, -1)["name"] == x["name"])
+        return F.when(same, acc).otherwise(
+            F.concat(acc, F.array(F.struct(x["name"].alias("name"), x["value"].alias("value"))))
+        )
+
+    return F.aggregate(ordered, F.array().cast("array<struct<name:string,value:string>>"), keep_first)
 
 
 def restaurants(records: DataFrame) -> DataFrame:

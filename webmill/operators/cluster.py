@@ -1,15 +1,16 @@
 """Clustering: k-means of feature vectors and power iteration clustering.
 
 Both use ``pyspark.ml``.  The cost of a set of centres is computed in one
-pass with higher-order functions: ``k`` is a small parameter, so the centres
-travel inside the expression and every point finds its nearest centre
-without a join.
+pass: ``k`` is a small parameter, so the centres travel with the function
+and every point finds its nearest centre without a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel, PowerIterationClustering
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -28,23 +29,31 @@ def kmeans_assign(model: KMeansModel, points: DataFrame, id_col: str = "line_no"
     return model.transform(data).select(id_col, F.col("prediction").cast("int").alias("cluster"))
 
 
+def _nearest_cost(centres: np.ndarray):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, total_sq = 0.0, 0.0
+        for pdf in batches:
+            if len(pdf):
+                x = np.vstack(pdf["features"].to_numpy()).astype(float)
+                d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                total += float(np.sqrt(d2).sum())
+                total_sq += float(d2.sum())
+        yield pd.DataFrame({"sum_distance": [total], "sum_squared": [total_sq]})
+
+    return run
+
+
 def kmeans_cost(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """``sum_distance, sum_squared``: each point to its nearest centre.
 
     Both sums are reported, since cost reports differ on which one they
-    mean; the squared sum is the usual k-means cost.  The centres are one
-    constant array inside the expression (``k`` rows of the point width).
+    mean; the squared sum is the usual k-means cost.  Each task compares its
+    points with the ``k`` centres in NumPy and emits one partial sum pair;
+    ``k`` is a small parameter, so the centres travel with the function.
     """
-    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-
-    def dist_sq(c: Column) -> Column:
-        diffs = F.zip_with(F.col("features"), c, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-    nearest = F.array_min(F.transform(table, dist_sq))
-    return points.select(nearest.alias("d2")).agg(
-        F.sum(F.sqrt("d2")).alias("sum_distance"), F.sum("d2").alias("sum_squared")
-    )
+    table = np.asarray(centres, dtype=float)
+    partial = points.select("features").mapInPandas(_nearest_cost(table), "sum_distance double, sum_squared double")
+    return partial.agg(F.sum("sum_distance").alias("sum_distance"), F.sum("sum_squared").alias("sum_squared"))
 
 
 def pic_cluster(affinities: DataFrame, k: int = 2, iterations: int = 10) -> DataFrame:

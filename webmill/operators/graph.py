@@ -21,8 +21,7 @@ the lineage and lets a stopped run resume from its last finished step.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAY, FOLLOW, CONSTANT = 0.05, 0.85, 0.10
@@ -96,13 +95,18 @@ def dangling_weight(nodes: DataFrame) -> float:
     return float(v or 0.0)
 
 
-def _last_finished_step(spark: SparkSession, state_dir: str) -> int:
-    try:
-        done = spark.read.schema("step int").json(f"{state_dir}/done-*")
-        last = done.agg(F.max("step")).first()[0]
-    except AnalysisException:
-        return 0
-    return int(last or 0)
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished: its committer leaves ``_SUCCESS`` last."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _last_finished_step(spark: SparkSession, state_dir: str, iterations: int) -> int:
+    for k in range(iterations, -1, -1):
+        if _committed(spark, f"{state_dir}/step-{k}"):
+            return k
+    return -1
 
 
 def pagerank(
@@ -114,22 +118,27 @@ def pagerank(
     """Weights ``id, weight`` after ``iterations`` steps, without convergence test.
 
     ``state_dir`` is a shared folder for this graph and these parameters:
-    step ``k`` is written to ``state_dir/step-k`` and marked done only after
-    it is complete, so a rerun resumes from the last finished step.
+    step ``k`` is written to ``state_dir/step-k``, and a rerun resumes from
+    the last step whose write was committed.  Each step is one Spark job:
+    the next step's dangling weight is observed while the step is written.
     """
     spark = edges.sparkSession
     e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        start = min(_last_finished_step(spark, state_dir), iterations)
-        if start == 0:
-            nodes = initial_nodes(edges)
-            nodes.write.mode("overwrite").parquet(f"{state_dir}/step-0")
+        start = _last_finished_step(spark, state_dir, iterations)
+        if start < 0:
+            initial_nodes(edges).write.mode("overwrite").parquet(f"{state_dir}/step-0")
+            start = 0
         nodes = spark.read.parquet(f"{state_dir}/step-{start}")
         n_nodes = nodes.count()
+        dangling = dangling_weight(nodes)
         for k in range(start + 1, iterations + 1):
-            nxt = rank_step(nodes, e, n_nodes, dangling_weight(nodes), back_edges)
+            seen = Observation(f"dangling-{k}")
+            nxt = rank_step(nodes, e, n_nodes, dangling, back_edges).observe(
+                seen, F.sum(F.when(F.col("d") == 0, F.col("w")).otherwise(F.lit(0.0))).alias("D")
+            )
             nxt.write.mode("overwrite").parquet(f"{state_dir}/step-{k}")
-            spark.createDataFrame([(k,)], "step int").write.mode("overwrite").json(f"{state_dir}/done-{k}")
+            dangling = float(seen.get["D"] or 0.0)
             nodes = spark.read.parquet(f"{state_dir}/step-{k}")
     finally:
         e.unpersist()

@@ -119,11 +119,12 @@ def approx_column_similarities(
         F.transform("features", lambda x, k: F.struct(k.alias("k"), (x * F.get(inv, k)).alias("x"))),
         lambda e: (e["x"] != 0) & (_uniform(F.col(id_col), e["k"], F.lit(seed)) < F.get(p, e["k"])),
     )
+    kept = F.col("_entries")
     pairs = F.flatten(
         F.transform(
-            entries,
+            kept,
             lambda a, ia: F.transform(
-                F.slice(entries, ia + 2, F.lit(width)),
+                F.slice(kept, ia + 2, F.lit(width)),
                 lambda b: F.struct(
                     a["k"].alias("i"),
                     b["k"].alias("j"),
@@ -132,8 +133,11 @@ def approx_column_similarities(
             ),
         )
     )
+    # The sampled entries are their own column, referenced twice below, so
+    # the optimizer keeps them computed once per row.
     return (
-        vectors.select(F.inline(pairs))
+        vectors.select(entries.alias("_entries"))
+        .select(F.inline(pairs))
         .groupBy("i", "j")
         .agg(F.sum("v").alias("value"))
         .select(F.col("i").cast("int"), F.col("j").cast("int"), "value")

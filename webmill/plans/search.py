@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webmill.operators import search as ops
-from webmill.session import job_dir
+from webmill.session import job_dir, spread
 from webmill.sources import awards
 from webmill.sources.records import AWARD_TEXT_SCHEMA, read_records
 
@@ -20,7 +20,7 @@ AWARD_QUERY = ops.Query(
 
 def scan_award_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document of named fields per award file."""
-    return awards.scan_award_records(read_records(spark, data_dir, "award_texts", AWARD_TEXT_SCHEMA))
+    return awards.scan_award_records(spread(read_records(spark, data_dir, "award_texts", AWARD_TEXT_SCHEMA)))
 
 
 def award_records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import cluster, matrix
-from webmill.session import job_dir
+from webmill.session import job_dir, spread
 from webmill.sources import sinks
 from webmill.sources.tables import read_table
 from webmill.sources.text import flag_ratings_csv, flag_vectors
@@ -60,7 +60,7 @@ def approx_column_similarities(spark: SparkSession, data_dir: str, threshold: fl
 
 
 def _kmeans(spark: SparkSession, data_dir: str):
-    pts = points(spark, data_dir)
+    pts = spread(points(spark, data_dir))
     model = cluster.kmeans_fit(pts, KMEANS_K, KMEANS_ITERATIONS, SEED)
     model.write().overwrite().save(job_dir(spark, "kmeans_model", data_dir))
     return pts, model

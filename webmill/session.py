@@ -77,3 +77,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    A small input file is read as a single partition, which would put a
+    CPU-bound step (model fitting, parsing whole files) on one core.  Large
+    inputs already have more partitions than cores and pass through as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,7 +14,9 @@ their first colon and trimmed.  The rules:
 
 The rules are a state machine over the lines of one file.  It runs as one
 ``aggregate`` (a left fold) over the file's line array inside a single row,
-so parsing needs no shuffle and no Python.
+so parsing needs no shuffle and no Python.  Each line is split and trimmed
+once before the fold, and repeated keys are merged as the fold goes, so the
+folded list is never re-evaluated per element.
 """
 
 from __future__ import annotations
@@ -46,19 +48,27 @@ def _join(a: Column, b: Column, sep: str) -> Column:
     return F.when(a == "", b).otherwise(F.concat(a, F.lit(sep), b))
 
 
+def _push(fields: Column, key: Column, val: Column) -> Column:
+    """Add a finished field; a repeated key gets the value newline-joined."""
+    present = F.exists(fields, lambda f: f["k"] == key)
+    joined = F.transform(
+        fields,
+        lambda f: F.when(
+            f["k"] == key, F.struct(f["k"].alias("k"), F.concat(f["v"], F.lit("\n"), val).alias("v"))
+        ).otherwise(f),
+    )
+    return F.when(present, joined).otherwise(F.concat(fields, F.array(F.struct(key.alias("k"), val.alias("v")))))
+
+
 def _step(acc: Column, line: Column) -> Column:
     mode, key, val, fields = acc["mode"], acc["key"], acc["val"], acc["fields"]
-    t = strip_ws(line)
-    colon = F.instr(line, ":") > 0
-    kpart = strip_ws(F.substring_index(line, ":", 1))
-    vpart = strip_ws(F.regexp_extract(line, "^[^:]*:(.*)$", 1))
+    t, colon, kpart, vpart = line["t"], line["colon"], line["kpart"], line["vpart"]
     opens_run = ~colon & t.isin(*KEY_OPENERS) & (mode == "single")
-    pushed = F.concat(fields, F.array(F.struct(key.alias("k"), val.alias("v"))))
     run_key = F.concat(key, F.lit(" "), kpart)
 
     new_fields = (
         F.when(mode.isin("start", "abstract", "keyrun"), fields)
-        .when(colon | opens_run, pushed)
+        .when(colon | opens_run, _push(fields, key, val))
         .otherwise(fields)
     )
     new_key = (
@@ -93,15 +103,23 @@ def _step(acc: Column, line: Column) -> Column:
 
 
 def _finish(acc: Column) -> Column:
-    return F.when(
-        acc["key"].isNotNull(),
-        F.concat(acc["fields"], F.array(F.struct(acc["key"].alias("k"), acc["val"].alias("v")))),
-    ).otherwise(acc["fields"])
+    return F.when(acc["key"].isNotNull(), _push(acc["fields"], acc["key"], acc["val"])).otherwise(acc["fields"])
+
+
+def _line_parts(line: Column) -> Column:
+    """Each line's trimmed text, colon flag, and trimmed key and value parts, computed once."""
+    halves = F.split(line, ":", 2)
+    return F.struct(
+        strip_ws(line).alias("t"),
+        (F.size(halves) > 1).alias("colon"),
+        strip_ws(F.get(halves, 0)).alias("kpart"),
+        strip_ws(F.coalesce(F.get(halves, 1), F.lit(""))).alias("vpart"),
+    )
 
 
 def parse_award_body(body: Column) -> Column:
     """Whole file text to ``map<string,string>``; an empty body gives an empty map."""
-    lines = F.split(F.regexp_replace(body, "\r", ""), "\n")
+    lines = F.transform(F.split(F.regexp_replace(body, "\r", ""), "\n"), _line_parts)
     start = F.struct(
         F.array().cast(_FIELDS_TYPE).alias("fields"),
         F.lit(None).cast("string").alias("key"),
@@ -109,16 +127,10 @@ def parse_award_body(body: Column) -> Column:
         F.lit("start").alias("mode"),
     )
     fields = F.aggregate(lines, start, _step, _finish)
-    keys = F.array_distinct(F.transform(fields, lambda f: f["k"]))
-    merged = F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("key"),
-            F.array_join(F.transform(F.filter(fields, lambda f: f["k"] == k), lambda f: f["v"]), "\n").alias("value"),
-        ),
-    )
     empty = F.create_map().cast("map<string,string>")
-    return F.when(strip_ws(body) == "", empty).otherwise(F.map_from_entries(merged))
+    return F.when(strip_ws(body) == "", empty).otherwise(
+        F.map_from_entries(F.transform(fields, lambda f: F.struct(f["k"].alias("key"), f["v"].alias("value"))))
+    )
 
 
 def scan_award_records(files: DataFrame) -> DataFrame:

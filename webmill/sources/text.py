@@ -18,18 +18,26 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+# A line of exactly two whitespace-separated tokens, and of two integers.
+_TWO_TOKENS = r"(?U)^\s*(\S+)\s+(\S+)\s*$"
+_TWO_INTEGERS = r"(?U)^\s*([+-]?[0-9]+)\s+([+-]?[0-9]+)\s*$"
+
+
 def flag_edge_list(lines: DataFrame, numeric: bool = True) -> DataFrame:
     """Split ``line`` into ``src, dst`` tokens and flag lines that make an edge.
 
     A line is skipped when it is empty or starts with '#', or when it does
     not split (at runs of whitespace) into exactly two tokens.  With
-    ``numeric`` both tokens must be 64-bit decimal integers.
+    ``numeric`` both tokens must be 64-bit decimal integers.  One anchored
+    pattern does the split and the shape check, so each line is scanned a
+    few times at most however the optimizer rearranges the filter.
     """
-    toks = split_ws(F.col("line"))
-    src, dst = F.get(toks, 0), F.get(toks, 1)
+    pattern = _TWO_INTEGERS if numeric else _TWO_TOKENS
+    line = F.col("line")
+    src, dst = F.regexp_extract(line, pattern, 1), F.regexp_extract(line, pattern, 2)
     if numeric:
-        src, dst = parse_long(src), parse_long(dst)
-    shaped = (F.col("line") != "") & ~F.col("line").startswith("#") & (F.size(toks) == 2)
+        src, dst = src.try_cast("bigint"), dst.try_cast("bigint")
+    shaped = (line != "") & ~line.startswith("#") & line.rlike(pattern)
     ok = shaped & src.isNotNull() & dst.isNotNull()
     return lines.select("line_no", src.alias("src"), dst.alias("dst"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
