@@ -13,7 +13,7 @@ start at 1 and always sum to ``N``.
 
 Edges stay rows (never adjacency arrays, which are unbounded for hubs).  Each
 step is one join of the edges with the senders' shares and one aggregation
-by target, combined map-side so a hub target does not skew the shuffle.
+by node, combined map-side so a hub target does not skew the shuffle.
 Every finished step is written to a state folder and read back, which cuts
 the lineage and lets a stopped run resume from its last finished step.
 """
@@ -74,19 +74,29 @@ def rank_step(nodes: DataFrame, edges: DataFrame, n_nodes: int, dangling: float,
     ``n_nodes`` is N and ``dangling`` is D, both scalars of the current
     weights.  With ``back_edges`` the constant share is ``0.10 * p`` where
     ``p`` is the weight one step earlier.
+
+    The senders' shares are joined to the edges (broadcast when the node
+    table is small, a shuffle join otherwise); the shares arriving at each
+    target and the target's own row are then combined in one aggregation,
+    partially aggregated before its single shuffle.
     """
     shares = nodes.where(F.col("d") > 0).select(F.col("id").alias("src"), (F.col("w") / F.col("d")).alias("s"))
-    inflow = edges.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("s").alias("S"))
+    none = F.lit(None)
+    inflow = edges.join(shares, "src").select(
+        F.col("dst").alias("id"), "s", none.cast("bigint").alias("d"), none.cast("double").alias("w"),
+        none.cast("double").alias("p"),
+    )
+    own = nodes.select("id", F.lit(0.0).alias("s"), "d", "w", "p")
+    merged = own.unionByName(inflow).groupBy("id").agg(
+        F.sum("s").alias("S"), F.max("d").alias("d"), F.max("w").alias("w"), F.max("p").alias("p")
+    )
     own_dangling = F.when(F.col("d") == 0, F.col("w")).otherwise(F.lit(0.0))
     spread: Column = (
         (F.lit(dangling) - own_dangling) / F.lit(n_nodes - 1) if n_nodes > 1 else F.lit(0.0)
     )
     constant = F.lit(CONSTANT) * F.col("p") if back_edges else F.lit(CONSTANT)
-    new_w = F.lit(STAY) * F.col("w") + F.lit(FOLLOW) * (F.coalesce("S", F.lit(0.0)) + spread) + constant
-    nxt = nodes.join(inflow, "id", "left").select(
-        "id", "d", new_w.alias("w"), (F.col("w") if back_edges else F.lit(1.0)).alias("p")
-    )
-    return nxt
+    new_w = F.lit(STAY) * F.col("w") + F.lit(FOLLOW) * (F.col("S") + spread) + constant
+    return merged.select("id", "d", new_w.alias("w"), (F.col("w") if back_edges else F.lit(1.0)).alias("p"))
 
 
 def dangling_weight(nodes: DataFrame) -> float:
