@@ -18,6 +18,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webmill.functions.vectors import dot, squared_norm, uniform_hash
+
 
 def melt_vectors(vectors: DataFrame, id_col: str = "line_no") -> DataFrame:
     """Dense rows to coordinate triples ``i, j, value``."""
@@ -69,16 +71,6 @@ def column_similarities(vectors: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _uniform(*parts: Column) -> Column:
-    """A deterministic pseudo-random number in [0, 1) from its arguments.
-
-    Recomputing a lost task draws the same numbers, so sampled results
-    do not change when executors fail.
-    """
-    h = F.xxhash64(*parts)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))
-
-
 def column_stats(vectors: DataFrame, width: int) -> tuple[list[float], list[float]]:
     """Euclidean norm and largest absolute value of each column (one pass, two numbers per column)."""
     f = F.col("features")
@@ -117,7 +109,7 @@ def approx_column_similarities(
     q = F.array(*[F.lit(min(sg, m)) for m in mag])
     entries = F.filter(
         F.transform("features", lambda x, k: F.struct(k.alias("k"), (x * F.get(inv, k)).alias("x"))),
-        lambda e: (e["x"] != 0) & (_uniform(F.col(id_col), e["k"], F.lit(seed)) < F.get(p, e["k"])),
+        lambda e: (e["x"] != 0) & (uniform_hash(F.col(id_col), e["k"], F.lit(seed)) < F.get(p, e["k"])),
     )
     kept = F.col("_entries")
     pairs = F.flatten(
@@ -162,14 +154,6 @@ def factorize_matrix(cells: DataFrame, rank: int, beta: float = 0.02, iterations
     ).fit(cells)
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _sq(a: Column) -> Column:
-    return _dot(a, a)
-
-
 def factorization_loss(cells: DataFrame, p: DataFrame, q: DataFrame, beta: float) -> DataFrame:
     """``n, loss``: sum over cells of ``(r - p.q)^2 + (beta/2)(|p|^2 + |q|^2)``.
 
@@ -178,8 +162,8 @@ def factorization_loss(cells: DataFrame, p: DataFrame, q: DataFrame, beta: float
     """
     pu = p.select(F.col("id").alias("user"), F.col("features").alias("pu"))
     qi = q.select(F.col("id").alias("item"), F.col("features").alias("qi"))
-    term = F.pow(F.col("rating") - _dot(F.col("pu"), F.col("qi")), 2) + F.lit(beta / 2) * (
-        _sq(F.col("pu")) + _sq(F.col("qi"))
+    term = F.pow(F.col("rating") - dot(F.col("pu"), F.col("qi")), 2) + F.lit(beta / 2) * (
+        squared_norm(F.col("pu")) + squared_norm(F.col("qi"))
     )
     return cells.join(pu, "user").join(qi, "item").agg(F.count("*").alias("n"), F.sum(term).alias("loss"))
 
@@ -192,5 +176,5 @@ def reconstruct_matrix(p: DataFrame, q: DataFrame, pairs: DataFrame) -> DataFram
         pairs.select("user", "item").distinct()
         .join(pu, "user")
         .join(qi, "item")
-        .select(F.col("user").alias("i"), F.col("item").alias("j"), _dot(F.col("pu"), F.col("qi")).alias("value"))
+        .select(F.col("user").alias("i"), F.col("item").alias("j"), dot(F.col("pu"), F.col("qi")).alias("value"))
     )
