@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -100,14 +101,26 @@ def recommend_top_n(
 ) -> DataFrame:
     """Each model user's ``n`` best unrated items: ``user, position, item, score``.
 
-    The model's blocked top-k scorer returns ``n + r`` items per user, where
-    ``r`` is the most items any one user has rated; after removing rated
-    items at least ``n`` remain, so the result is exact without scoring every
-    user-item pair as rows.  ``rated`` holds the ``user, item`` pairs to skip.
+    ``rated`` holds the ``user, item`` pairs to skip.  A user who rated ``r``
+    items needs the model's ``n + r`` best items to be sure of ``n`` unrated
+    ones.  Users are grouped into tiers by ``r`` rounded up to a power of
+    two, and each tier asks the model's blocked top-k scorer for
+    ``n + 2^tier`` items, so the result is exact, no user-item pair is
+    materialised as a row, and a heavy rater does not widen everyone's list.
     """
     rated = rated.select(user, item).distinct()
-    most_rated = rated.groupBy(user).count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + int(most_rated))
+    counts = rated.groupBy(user).agg(F.count("*").alias("_r"))
+    users = model.userFactors.select(F.col("id").alias(user)).join(counts, user, "left")
+    tiered = users.select(
+        user, F.ceil(F.log2(F.greatest(F.coalesce("_r", F.lit(0)), F.lit(1)))).cast("int").alias("_tier")
+    )
+    tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
+    parts = [
+        model.recommendForUserSubset(tiered.where(F.col("_tier") == t).select(user), n + 2**t) for t in tiers
+    ]
+    if not parts:
+        return model.userFactors.sparkSession.createDataFrame([], f"{user} int, position int, {item} int, score float")
+    recs = reduce(DataFrame.unionByName, parts)
     scored = recs.select(user, F.inline("recommendations")).withColumnRenamed("rating", "score")
     unrated = scored.join(rated, [user, item], "left_anti")
     w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item).asc())

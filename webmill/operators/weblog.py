@@ -98,6 +98,51 @@ def traffic_report(log: DataFrame, k: int = 5) -> DataFrame:
     return users.unionByName(views).unionByName(urls).unionByName(clients)
 
 
+# grouping_id() of the two grouping sets of traffic_counts over (day, ip, url).
+CLIENT_DAY_SET, URL_SET = 1, 6
+
+
+def traffic_counts(log: DataFrame) -> DataFrame:
+    """Counted lines per (day, client) and per URL in one aggregation.
+
+    Returns ``set, day, ip, url, n`` where ``set`` is ``CLIENT_DAY_SET`` or
+    ``URL_SET``.  Every report section derives from these rows: daily views
+    and users, requests per client and per URL.  The log is shuffled once
+    (after map-side partial counts), and the result is as small as the
+    number of client-days plus the number of URLs.
+    """
+    return log.groupingSets([["day", "ip"], ["url"]], "day", "ip", "url").agg(
+        F.count("*").alias("n"), F.grouping_id().alias("set")
+    )
+
+
+def sections_from_counts(counts: DataFrame) -> dict[str, DataFrame]:
+    """The four keyed results, derived from :func:`traffic_counts` rows."""
+    client_day = counts.where(F.col("set") == CLIENT_DAY_SET)
+    dated = client_day.where(F.col("day").isNotNull())
+    daily = dated.groupBy("day").agg(F.count("*").alias("users"), F.sum("n").alias("views"))
+    return {
+        "daily_users": daily.select("day", "users"),
+        "daily_views": daily.select("day", "views"),
+        "url_frequency": counts.where(F.col("set") == URL_SET).select("url", "n"),
+        "user_frequency": client_day.groupBy("ip").agg(F.sum("n").alias("n")),
+    }
+
+
+def report_from_sections(sections: dict[str, DataFrame], k: int = 5) -> DataFrame:
+    """``section, key, n`` rows of the log report from the four keyed results."""
+    day_key = F.date_format("day", "yyyy-MM-dd").alias("key")
+    users = sections["daily_users"].select(F.lit("daily_users").alias("section"), day_key, F.col("users").alias("n"))
+    views = sections["daily_views"].select(F.lit("daily_views").alias("section"), day_key, F.col("views").alias("n"))
+    urls = top_k_counts(sections["url_frequency"], "url", k).select(
+        F.lit("top_urls").alias("section"), F.col("url").alias("key"), "n"
+    )
+    clients = top_k_counts(sections["user_frequency"], "ip", k).select(
+        F.lit("top_clients").alias("section"), F.col("ip").alias("key"), "n"
+    )
+    return users.unionByName(views).unionByName(urls).unionByName(clients)
+
+
 def dedupe_lines(parsed: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; the copies of a line are identical."""
     return parsed.dropDuplicates(LINE_KEY)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,48 +90,46 @@ def top_clients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 KEY_COUNT_FOLDERS = ("daily_users", "daily_views", "url_frequency", "user_frequency")
+_FOLDER_COLUMNS = {
+    "daily_users": ("day", "users"),
+    "daily_views": ("day", "views"),
+    "url_frequency": ("url", "n"),
+    "user_frequency": ("ip", "n"),
+}
 
 
-def _key_count_results(log: DataFrame) -> dict[str, tuple[DataFrame, str, str]]:
-    return {
-        "daily_users": (ops.daily_unique_users(log), "day", "users"),
-        "daily_views": (ops.daily_page_views(log), "day", "views"),
-        "url_frequency": (ops.url_frequency(log), "url", "n"),
-        "user_frequency": (ops.user_frequency(log), "ip", "n"),
-    }
+def _sections(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+    """Parse the log once, count it once, and write the small count table.
+
+    All four keyed results are derived from the written counts, so the log
+    itself is read, parsed, de-duplicated and aggregated exactly once.
+    """
+    sinks.sink_table(ops.traffic_counts(_counted(spark, data_dir)), f"{out}/counts")
+    return ops.sections_from_counts(spark.read.parquet(f"{out}/counts"))
 
 
-def _write_key_counts(log: DataFrame, out: str) -> None:
-    for folder, (df, key, n) in _key_count_results(log).items():
-        sinks.sink_key_counts(df, key, n, f"{out}/{folder}")
+def _write_key_counts(sections: dict[str, DataFrame], out: str) -> None:
+    for folder in KEY_COUNT_FOLDERS:
+        key, n = _FOLDER_COLUMNS[folder]
+        sinks.sink_key_counts(sections[folder], key, n, f"{out}/{folder}")
 
 
 def traffic_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The whole log report from one read and parse of the log.
 
-    The parsed, de-duplicated lines are persisted once and feed all four
-    key-count folders and the report; the small report is written too, so
-    the cache can be released before returning.
+    Writes the four key-sorted count folders and returns daily users, daily
+    views, the top URLs and the top clients as ``section, key, n``.
     """
     out = out_dir or job_dir(spark, "traffic_report", data_dir, k)
-    log = _counted(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_key_counts(log, out)
-        report = ops.traffic_report(log, k)
-        report.write.mode("overwrite").parquet(f"{out}/report")
-    finally:
-        log.unpersist()
-    return spark.read.parquet(f"{out}/report")
+    sections = _sections(spark, data_dir, out)
+    _write_key_counts(sections, out)
+    return ops.report_from_sections(sections, k)
 
 
 def sink_key_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four key-count folders and read them back as numbered lines."""
     out = out_dir or job_dir(spark, "key_counts", data_dir)
-    log = _counted(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_key_counts(log, out)
-    finally:
-        log.unpersist()
+    _write_key_counts(_sections(spark, data_dir, out), out)
     parts = []
     for folder in KEY_COUNT_FOLDERS:
         lines = sinks.read_key_count_folder(spark, f"{out}/{folder}")
