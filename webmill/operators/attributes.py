@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmill.operators.ids import dense_ids, sorted_index
+from webmill.operators.recommend import als_fit
 
 # The attribute left out of the vocabulary.
 EXCLUDED_ATTRIBUTES = ("Accepts Insurance",)
@@ -190,10 +190,8 @@ def impute_attributes(coded: DataFrame, rank: int = 10, iterations: int = 10, re
     ids = dense_ids(coded, "business_id").select(F.col("label").alias("business_id"), F.col("id").alias("user"))
     cells = coded.join(ids, "business_id").withColumn("item", F.col("j"))
     known = cells.where(F.col("code").isNotNull())
-    model = ALS(
-        rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="user", itemCol="item",
-        ratingCol="code", coldStartStrategy="drop", nonnegative=False, implicitPrefs=False,
-    ).fit(known.select("user", "item", "code"))
+    train = known.select("user", "item", F.col("code").alias("rating"))
+    model = als_fit(train, rank, iterations, reg, seed)
     predicted = model.transform(cells.where(F.col("code").isNull()).select("business_id", "j", "user", "item"))
     return known.select(
         "business_id", "j", F.col("code").alias("value"), F.lit(False).alias("imputed")

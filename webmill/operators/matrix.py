@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmill.functions.vectors import dot, squared_norm, uniform_hash
+from webmill.operators.recommend import als_fit
 
 
 def melt_vectors(vectors: DataFrame, id_col: str = "line_no") -> DataFrame:
@@ -148,10 +149,7 @@ def factorize_matrix(cells: DataFrame, rank: int, beta: float = 0.02, iterations
     scales each factor's penalty by its number of cells (the ALS-WR form),
     so the fitted factors differ from a plain gradient-descent solution.
     """
-    return ALS(
-        rank=rank, maxIter=iterations, regParam=beta / 2, seed=seed, userCol="user", itemCol="item",
-        ratingCol="rating", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop",
-    ).fit(cells)
+    return als_fit(cells, rank, iterations, beta / 2, seed)
 
 
 def factorization_loss(cells: DataFrame, p: DataFrame, q: DataFrame, beta: float) -> DataFrame:

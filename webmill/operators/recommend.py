@@ -21,10 +21,24 @@ from pyspark.sql import functions as F
 from webmill.operators.ratings import rmse
 
 
+# Ratings per ALS block: enough work per block that small inputs are not
+# split into many tiny tasks, while large inputs still use every core.
+RATINGS_PER_BLOCK = 100_000
+
+
+def als_blocks(ratings: DataFrame) -> int:
+    """User and item block count for ALS: one per ``RATINGS_PER_BLOCK`` ratings, at most one per core."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n = ratings.count()
+    return max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+
+
 def als(rank: int, iterations: int, reg: float, seed: int = 42, user: str = "user", item: str = "item",
-        rating: str = "rating") -> ALS:
+        rating: str = "rating", blocks: int = 10) -> ALS:
     """An explicit-feedback ALS estimator with every default made explicit."""
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=iterations,
         regParam=reg,
@@ -39,9 +53,10 @@ def als(rank: int, iterations: int, reg: float, seed: int = 42, user: str = "use
     )
 
 
-def als_fit(train: DataFrame, rank: int, iterations: int, reg: float, seed: int = 42) -> ALSModel:
-    """Fit ALS to ``user, item, rating`` rows."""
-    return als(rank, iterations, reg, seed).fit(train)
+def als_fit(train: DataFrame, rank: int, iterations: int, reg: float, seed: int = 42,
+            blocks: int | None = None) -> ALSModel:
+    """Fit ALS to ``user, item, rating`` rows (blocks sized from the data unless given)."""
+    return als(rank, iterations, reg, seed, blocks=blocks or als_blocks(train)).fit(train)
 
 
 def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
@@ -59,9 +74,11 @@ def save_model(model: ALSModel, path: str) -> ALSModel:
     return ALSModel.load(path)
 
 
-def _fit_and_score(train: DataFrame, validation: DataFrame, params: tuple[int, float, int], seed: int) -> float | None:
+def _fit_and_score(
+    train: DataFrame, validation: DataFrame, params: tuple[int, float, int], seed: int, blocks: int
+) -> float | None:
     rank, reg, iterations = params
-    model = als_fit(train, rank, iterations, reg, seed)
+    model = als_fit(train, rank, iterations, reg, seed, blocks)
     return rmse(als_predict(model, validation))
 
 
@@ -70,14 +87,20 @@ def fit_grid(
     validation: DataFrame,
     grid: Sequence[tuple[int, float, int]],
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> list[float | None]:
-    """Validation RMSE of one fit per ``(rank, reg, iterations)``, in grid order."""
+    """Validation RMSE of one fit per ``(rank, reg, iterations)``, in grid order.
+
+    Fits run concurrently (one per core by default); each is a chain of
+    short jobs, so concurrent fits keep the cluster busy.
+    """
     train = train.select("user", "item", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     validation = validation.select("user", "item", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    workers = parallelism or train.sparkSession.sparkContext.defaultParallelism
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(lambda p: _fit_and_score(train, validation, p, seed), grid))
+        blocks = als_blocks(train)
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            return list(pool.map(lambda p: _fit_and_score(train, validation, p, seed, blocks), grid))
     finally:
         train.unpersist()
         validation.unpersist()
