@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from webmill.operators import weblog as ops
 from webmill.operators.ids import sorted_index
-from webmill.session import job_dir
+from webmill.session import job_dir, spread
 from webmill.sources import sinks
 from webmill.sources import weblog as src
 from webmill.sources.tables import read_table, table_path
@@ -22,7 +22,8 @@ from webmill.streaming import weblog as stream
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weblog_lines", "file_name", "line_no", "line")
+    # Parsing is CPU-bound: a small log file still gets one partition per core.
+    return spread(read_table(spark, data_dir, "weblog_lines", "file_name", "line_no", "line"))
 
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +60,12 @@ def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client IPs per day; repeated lines need no de-duplication here."""
-    parsed = src.parse_access_log(_lines(spark, data_dir)).where("counted")
-    return ops.daily_unique_users(parsed)
+    return ops.daily_unique_users(src.counted_lines(_lines(spark, data_dir)))
 
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client IPs per day, by HyperLogLog++ sketches."""
-    parsed = src.parse_access_log(_lines(spark, data_dir)).where("counted")
-    return ops.approx_daily_unique_users(parsed)
+    return ops.approx_daily_unique_users(src.counted_lines(_lines(spark, data_dir)))
 
 
 def url_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ character are counted; every other line goes to the quarantine, so no input
 line is lost silently.  A line is identified by ``(file_name, line_no)``;
 exact repeats of a line count once.
 
-Parsing is three ``regexp_extract`` calls on the JVM.  The match test reuses
-the extracted client (never empty on a match), so each line is scanned by the
-pattern three times and never by a Python function.
+Parsing is one ``rlike`` test and, on counted lines, three
+``regexp_extract`` calls, all on the JVM; no line goes through Python.
 """
 
 from __future__ import annotations
@@ -48,26 +47,30 @@ def scan_text_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed_columns(line: Column, pattern: str) -> list[Column]:
-    ip = F.regexp_extract(line, pattern, 1)
-    day_text = F.regexp_extract(line, pattern, 2)
-    url = F.regexp_extract(line, pattern, 3)
     return [
-        F.when(ip != "", ip).alias("ip"),
-        F.try_to_date(day_text, DAY_FORMAT).alias("day"),
-        url.alias("url"),
+        F.regexp_extract(line, pattern, 1).alias("ip"),
+        F.try_to_date(F.regexp_extract(line, pattern, 2), DAY_FORMAT).alias("day"),
+        F.regexp_extract(line, pattern, 3).alias("url"),
     ]
 
 
+def _pattern(allow_zone: bool) -> str:
+    return ACCESS_LOG_ZONED_PATTERN if allow_zone else ACCESS_LOG_PATTERN
+
+
 def parse_access_log(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
     """Parse lines (``file_name, line_no, line``) without dropping or merging any.
 
-    Adds ``ip, day, url`` and ``counted``; ``ip`` is NULL exactly when the
-    line does not match the pattern.  Narrow: no shuffle.
+    Adds ``counted`` and ``ip, day, url`` (NULL on lines that do not count).
+    Narrow: no shuffle.
     """
-    pattern = ACCESS_LOG_ZONED_PATTERN if allow_zone else ACCESS_LOG_PATTERN
+    pattern = _pattern(allow_zone)
+    counted = F.col("line").rlike(pattern)
+    fields = [F.when(counted, c) for c in _parsed_columns(F.col("line"), pattern)]
     return lines.select(
-        "file_name", "line_no", "line", *_parsed_columns(F.col("line"), pattern)
-    ).withColumn("counted", F.col("ip").isNotNull())
+        "file_name", "line_no", "line", *[f.alias(n) for f, n in zip(fields, ("ip", "day", "url"))],
+        counted.alias("counted"),
+    )
 
 
 def scan_access_log(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
@@ -77,19 +80,25 @@ def scan_access_log(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
     the parsed fields (not the raw text) are shuffled.  ``day`` is NULL when
     the day text is not a real date.
     """
-    return (
-        parse_access_log(lines, allow_zone)
-        .where("counted")
-        .select("file_name", "line_no", "ip", "day", "url")
-        .dropDuplicates(LINE_KEY)
+    return counted_lines(lines, allow_zone).dropDuplicates(LINE_KEY)
+
+
+def counted_lines(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
+    """Counted lines parsed to ``file_name, line_no, ip, day, url``, repeats kept.
+
+    For results that repeats cannot change (distinct counts), this skips
+    the de-duplicating shuffle.
+    """
+    pattern = _pattern(allow_zone)
+    return lines.where(F.col("line").rlike(pattern)).select(
+        "file_name", "line_no", *_parsed_columns(F.col("line"), pattern)
     )
 
 
 def rejected_log_lines(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
     """The distinct lines the pattern rejects, text unchanged: the quarantine."""
     return (
-        parse_access_log(lines, allow_zone)
-        .where(~F.col("counted"))
+        lines.where(~F.col("line").rlike(_pattern(allow_zone)))
         .select("file_name", "line_no", "line")
         .dropDuplicates(LINE_KEY)
     )
