@@ -9,7 +9,7 @@ earlier output, so later jobs read fixed inputs.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webmill.operators import ratings as ops
@@ -19,7 +19,7 @@ from webmill.operators.ids import encode_columns
 from webmill.session import job_dir
 from webmill.sources import records, sinks
 from webmill.sources.tables import read_table
-from webmill.sources.text import flag_ratings_csv
+from webmill.sources.text import flag_ratings_csv, keep_ok
 
 # The main program's model settings.
 MAIN_RANK, MAIN_ITERATIONS, MAIN_REG = 25, 25, 5.0
@@ -351,10 +351,13 @@ def top_positions(scored: DataFrame, n: int, tie_cols: list[str]) -> DataFrame:
 def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric ratings from CSV lines; the kept and skipped line counts are written."""
     out = job_dir(spark, "numeric_ratings", data_dir)
-    flagged = flag_ratings_csv(read_table(spark, data_dir, "rating_lines", "line_no", "line"))
-    sinks.sink_table(flagged.where("ok").drop("ok"), f"{out}/rows")
-    counts = flagged.agg(F.count_if("ok").alias("kept"), F.count_if(~F.col("ok")).alias("skipped"))
-    sinks.sink_table(counts, f"{out}/scan_report")
+    counts = Observation()
+    rows = keep_ok(flag_ratings_csv(read_table(spark, data_dir, "rating_lines", "line_no", "line")), counts)
+    sinks.sink_table(rows, f"{out}/rows")
+    report = counts.get
+    spark.createDataFrame([(report["lines"], report["skipped"])], "lines bigint, skipped bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/scan_report")
     return spark.read.parquet(f"{out}/rows")
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import cluster, matrix
-from webmill.session import job_dir, spread
+from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import sinks
 from webmill.sources.tables import read_table
-from webmill.sources.text import flag_ratings_csv, flag_vectors
+from webmill.sources.text import flag_vectors, keep_ok
+from webmill.sources.text import scan_ratings_csv as scan_ratings_lines
+from webmill.sources.text import scan_vectors as scan_vector_lines
 
 # Point width of the feature vectors, and k-means settings.
 POINT_WIDTH = 8
@@ -19,19 +21,21 @@ FACTOR_RANK, FACTOR_BETA = 2, 0.02
 
 
 def scan_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed vectors; the kept and skipped line counts are written beside them."""
+    """Parsed vectors, written with a report of the line and skipped-line counts."""
     out = job_dir(spark, "vectors", data_dir)
-    flagged = flag_vectors(read_table(spark, data_dir, "point_lines", "line_no", "line"))
-    sinks.sink_table(flagged.where("ok").drop("ok"), f"{out}/rows")
-    counts = flagged.agg(F.count_if("ok").alias("kept"), F.count_if(~F.col("ok")).alias("skipped"))
-    sinks.sink_table(counts, f"{out}/scan_report")
+    counts = Observation()
+    rows = keep_ok(flag_vectors(read_table(spark, data_dir, "point_lines", "line_no", "line")), counts)
+    sinks.sink_table(rows, f"{out}/rows")
+    report = counts.get
+    spark.createDataFrame([(report["lines"], report["skipped"])], "lines bigint, skipped bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/scan_report")
     return spark.read.parquet(f"{out}/rows")
 
 
 def parsed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed vectors ``line_no, features`` without writing anything."""
-    flagged = flag_vectors(read_table(spark, data_dir, "point_lines", "line_no", "line"))
-    return flagged.where("ok").drop("ok")
+    return scan_vector_lines(read_table(spark, data_dir, "point_lines", "line_no", "line"))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,8 @@ def approx_column_similarities(spark: SparkSession, data_dir: str, threshold: fl
 
 
 def _kmeans(spark: SparkSession, data_dir: str):
-    pts = spread(points(spark, data_dir))
+    # Fitting reads the points many times: parse them once.
+    pts = cut_lineage(spread(points(spark, data_dir)))
     model = cluster.kmeans_fit(pts, KMEANS_K, KMEANS_ITERATIONS, SEED)
     model.write().overwrite().save(job_dir(spark, "kmeans_model", data_dir))
     return pts, model
@@ -85,8 +90,7 @@ def kmeans_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed cells ``line_no, user, item, rating`` of the numeric ratings (rating > 0)."""
-    flagged = flag_ratings_csv(read_table(spark, data_dir, "rating_lines", "line_no", "line"))
-    return matrix.positive_cells(flagged.where("ok").drop("ok"))
+    return matrix.positive_cells(scan_ratings_lines(read_table(spark, data_dir, "rating_lines", "line_no", "line")))
 
 
 def factorize_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

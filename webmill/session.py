@@ -69,14 +69,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+    """Materialise ``df`` as a table in the shared work folder and read it back.
 
-    Used where a plan would otherwise grow with every iteration, or where
-    later steps must all see one fixed result of a non-deterministic step.
+    Used where a plan would otherwise grow with every iteration, where a
+    result is read several times, or where later steps must all see one
+    fixed result of a non-deterministic step.  Unlike an eager reliable
+    checkpoint, the data is computed once: by the write itself.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "materialised")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

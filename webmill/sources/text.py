@@ -8,12 +8,28 @@ every line with an ``ok`` flag so callers can count or quarantine skips.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from webmill.functions.text import parse_double, parse_long, split_ws, strip_ws
 
 
+def keep_ok(flagged: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The rows whose ``ok`` flag is set, with the skipped lines counted.
+
+    The counts (``lines`` and ``skipped``) are collected into
+    ``observation`` by the first action on the result, without another pass.
+    The metrics step also keeps the optimizer from copying the parsing
+    expressions into the filter below it, so each line is parsed once.
+    """
+    obs = observation or Observation()
+    return (
+        flagged.observe(obs, F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("skipped"))
+        .where("ok")
+        .drop("ok")
+    )
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -47,7 +63,13 @@ def scan_edge_list(lines: DataFrame, numeric: bool = True) -> DataFrame:
 
     Repeated edges stay as separate rows; self-loops are kept.
     """
-    return flag_edge_list(lines, numeric).where("ok").drop("ok")
+    return keep_ok(flag_edge_list(lines, numeric))
+
+
+# A finite decimal number, and a bracketed, comma-separated list of them
+# (outer whitespace already removed; spaces allowed around the commas).
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_VECTOR = rf"(?U)^\[\s*{_NUMBER}\s*(?:,\s*{_NUMBER}\s*)*\]$"
 
 
 def flag_vectors(lines: DataFrame) -> DataFrame:
@@ -55,22 +77,27 @@ def flag_vectors(lines: DataFrame) -> DataFrame:
 
     The trimmed line must start with '[' and end with ']', and every
     comma-separated piece between them, trimmed, must be a finite decimal.
+    One anchored pattern checks the whole line; only then is it split and
+    cast.  The steps are separate projections whose results are used more
+    than once, so the optimizer keeps each one computed once per line.
     """
-    t = strip_ws(F.col("line"))
-    inner = t.substr(F.lit(2), F.length(t) - 2)
-    values = F.transform(F.split(inner, ","), lambda p: parse_double(strip_ws(p)))
-    bracketed = t.startswith("[") & t.endswith("]") & (F.length(t) >= 2)
-    ok = bracketed & F.forall(values, _finite)
-    return lines.select(
+    trimmed = lines.select("line_no", strip_ws(F.col("line")).alias("_t"))
+    t = F.col("_t")
+    pieces = trimmed.select(
         "line_no",
-        F.when(ok, values).alias("features"),
-        F.coalesce(ok, F.lit(False)).alias("ok"),
+        t.rlike(_VECTOR).alias("_shaped"),
+        F.split(strip_ws(t.substr(F.lit(2), F.length(t) - 2)), r"(?U)\s*,\s*").alias("_pieces"),
+    )
+    values = pieces.select(
+        "line_no", "_shaped", F.transform("_pieces", lambda p: p.try_cast("double")).alias("_values")
     )
+    ok = F.col("_shaped") & F.forall("_values", _finite)
+    return values.select("line_no", F.when(ok, F.col("_values")).alias("features"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def scan_vectors(lines: DataFrame) -> DataFrame:
     """Vectors ``line_no, features``; malformed lines are skipped, width unchecked."""
-    return flag_vectors(lines).where("ok").drop("ok")
+    return keep_ok(flag_vectors(lines))
 
 
 def flag_ratings_csv(lines: DataFrame) -> DataFrame:
@@ -95,7 +122,7 @@ def flag_ratings_csv(lines: DataFrame) -> DataFrame:
 
 def scan_ratings_csv(lines: DataFrame) -> DataFrame:
     """Ratings ``line_no, user, item, rating``; bad lines are skipped."""
-    return flag_ratings_csv(lines).where("ok").drop("ok")
+    return keep_ok(flag_ratings_csv(lines))
 
 
 # A similarity entry as written by the similarity job.
