@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmill.operators.ids import dense_ids, encode_columns, sorted_index
+from webmill.session import cut_lineage
 
 # The user id given to a new user's own ratings: 21 zeros.
 NEW_USER_ID = "000000000000000000000"
@@ -222,8 +223,11 @@ def prepare_ratings(ratings: DataFrame, min_count: int = 3) -> PreparedRatings:
     """Encode ids, centre by user mean, split, drop cold starts, shift the test set.
 
     ``ratings`` has ``review_id, bucket, user_id, item_id, stars``.  The
-    user means use every bucket, held-out ones included.
+    user means use every bucket, held-out ones included.  The ratings are
+    materialised once (every later step reads them), and so are the
+    cold-start-filtered rows, which feed both the split means and the shift.
     """
+    ratings = cut_lineage(ratings)
     users = dense_ids(ratings, "user_id")
     items = dense_ids(ratings, "item_id")
     encoded = encode_columns(
@@ -234,7 +238,7 @@ def prepare_ratings(ratings: DataFrame, min_count: int = 3) -> PreparedRatings:
     encoded = encode_columns(encoded, items, {"item_label": "item"})
     centred = center_ratings(encoded, user_mean_rating(ratings, min_count))
     split = split_by_bucket(centred).where(F.col("split").isNotNull())
-    kept = filter_cold_start(split)
+    kept = cut_lineage(filter_cold_start(split))
     shifted = shift_to_train_mean(kept)
     rows = shifted.select("review_id", "split", "user", "item", "rating", "user_id", "item_id")
     return PreparedRatings(rows, users, items)
