@@ -15,7 +15,8 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.webmill.work.dir"
 
@@ -90,5 +91,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Spark pushes filters below a repartition, which would run them in
+        # the single input task; a row-count observation after the
+        # repartition keeps later filters on the spread rows.
+        return df.repartition(cores).observe(Observation(), F.count(F.lit(1)).alias("rows"))
     return df
