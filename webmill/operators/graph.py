@@ -58,8 +58,11 @@ def graph_adjacency(edges: DataFrame) -> DataFrame:
 
 
 def initial_nodes(edges: DataFrame) -> DataFrame:
-    """``id, d, w, p``: out-degree, weight 1 and previous weight 1 for every node."""
-    degree = distinct_edges(edges).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("d"))
+    """``id, d, w, p``: out-degree, weight 1 and previous weight 1 for every node.
+
+    ``edges`` must already be distinct (see :func:`distinct_edges`).
+    """
+    degree = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("d"))
     return graph_nodes(edges).join(degree, "id", "left").select(
         "id",
         F.coalesce("d", F.lit(0)).cast("bigint").alias("d"),
@@ -137,13 +140,18 @@ def pagerank(
     try:
         start = _last_finished_step(spark, state_dir, iterations)
         if start < 0:
-            initial_nodes(edges).write.mode("overwrite").parquet(f"{state_dir}/step-0")
-            start = 0
-        nodes = spark.read.parquet(f"{state_dir}/step-{start}")
-        n_nodes = nodes.count()
-        dangling = dangling_weight(nodes)
+            seen = Observation()
+            counted = initial_nodes(e).observe(
+                seen, F.count("*").alias("N"), F.sum(F.when(F.col("d") == 0, F.col("w")).otherwise(0.0)).alias("D")
+            )
+            counted.write.mode("overwrite").parquet(f"{state_dir}/step-0")
+            n_nodes, dangling, start = int(seen.get["N"]), float(seen.get["D"] or 0.0), 0
+            nodes = spark.read.parquet(f"{state_dir}/step-0")
+        else:
+            nodes = spark.read.parquet(f"{state_dir}/step-{start}")
+            n_nodes, dangling = nodes.count(), dangling_weight(nodes)
         for k in range(start + 1, iterations + 1):
-            seen = Observation(f"dangling-{k}")
+            seen = Observation()
             nxt = rank_step(nodes, e, n_nodes, dangling, back_edges).observe(
                 seen, F.sum(F.when(F.col("d") == 0, F.col("w")).otherwise(F.lit(0.0))).alias("D")
             )
