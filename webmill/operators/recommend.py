@@ -130,6 +130,8 @@ def recommend_top_n(
     two, and each tier asks the model's blocked top-k scorer for
     ``n + 2^tier`` items, so the result is exact, no user-item pair is
     materialised as a row, and a heavy rater does not widen everyone's list.
+    When one call sized for the largest tier would emit at most twice the
+    rows of the tiered calls, that single call is made instead.
     """
     rated = rated.select(user, item).distinct()
     counts = rated.groupBy(user).agg(F.count("*").alias("_r"))
@@ -137,10 +139,18 @@ def recommend_top_n(
     tiered = users.select(
         user, F.ceil(F.log2(F.greatest(F.coalesce("_r", F.lit(0)), F.lit(1)))).cast("int").alias("_tier")
     )
-    tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
-    parts = [
-        model.recommendForUserSubset(tiered.where(F.col("_tier") == t).select(user), n + 2**t) for t in tiers
-    ]
+    sizes = {r["_tier"]: r["users"] for r in tiered.groupBy("_tier").agg(F.count("*").alias("users")).collect()}
+    tiers = sorted(sizes)
+    per_tier_rows = sum(users * (n + 2**t) for t, users in sizes.items())
+    one_call_rows = sum(sizes.values()) * (n + 2 ** max(tiers)) if tiers else 0
+    if tiers and one_call_rows <= 2 * per_tier_rows:
+        # Few heavy raters: one call sized for the largest tier is cheaper
+        # than a job per tier and emits at most twice as many rows.
+        parts = [model.recommendForUserSubset(tiered.select(user), n + 2 ** max(tiers))]
+    else:
+        parts = [
+            model.recommendForUserSubset(tiered.where(F.col("_tier") == t).select(user), n + 2**t) for t in tiers
+        ]
     if not parts:
         return model.userFactors.sparkSession.createDataFrame([], f"{user} int, position int, {item} int, score float")
     recs = reduce(DataFrame.unionByName, parts)

@@ -16,7 +16,7 @@ from webmill.operators import ratings as ops
 from webmill.operators import recommend as rec
 from webmill.operators.ids import dense_ids as number_ids
 from webmill.operators.ids import encode_columns
-from webmill.session import job_dir
+from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
 from webmill.sources.tables import read_table
 from webmill.sources.text import flag_ratings_csv, keep_ok
@@ -314,7 +314,8 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     rated = encode_columns(
         _ratings(spark, data_dir).select("user_id", "item_id"), prepared.users, {"user_id": "user"}
     )
-    rated = encode_columns(rated, prepared.items, {"item_id": "item"})
+    # The rated pairs are read twice (tier sizes, then the anti-join): derive them once.
+    rated = cut_lineage(encode_columns(rated, prepared.items, {"item_id": "item"}).distinct())
     top = rec.recommend_top_n(model, rated, n)
     top = top.join(prepared.users.select(F.col("id").alias("user"), F.col("label").alias("user_id")), "user")
     top = top.join(prepared.items.select(F.col("id").alias("item"), F.col("label").alias("item_id")), "item")
