@@ -87,6 +87,7 @@ def test_top_k_ties_by_key(spark):
         ("scan_access_log", jobs.COUNTED_LINES_SQL),
         ("rejected_log_lines", jobs.REJECTED_LOG_LINES_SQL),
         ("scan_text_lines", jobs.SCAN_TEXT_LINES_SQL),
+        ("top_urls_per_day", jobs.TOP_URLS_PER_DAY_SQL),
     ],
 )
 def test_matches_sql(spark, sf, con, name, sql):
@@ -115,3 +116,14 @@ def test_ingest_is_idempotent(spark, sf):
     again = jobs.ingest_access_log(spark, sf)
     assert again.count() == first == jobs.scan_access_log(spark, sf).count()
     assert again.where(F.col("day").isNull()).count() >= 0
+
+
+def test_top_k_per_group_matches_one_window(spark):
+    rows = [(g, f"k{i:03d}", (i * 37 + g) % 11) for g in range(3) for i in range(200)]
+    counts = spark.createDataFrame(rows, "g int, key string, n bigint")
+    got = sorted(tuple(r) for r in ops.top_k_per_group(counts, "g", "key", 4, buckets=8).collect())
+    want = []
+    for g in range(3):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)

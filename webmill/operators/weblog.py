@@ -98,6 +98,29 @@ def traffic_report(log: DataFrame, k: int = 5) -> DataFrame:
     return users.unionByName(views).unionByName(urls).unionByName(clients)
 
 
+def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = 5, buckets: int = 64,
+                    n_col: str = "n") -> DataFrame:
+    """The ``k`` largest counts of every ``group``, ties by ascending key, numbered 1..k.
+
+    A group (one day, say) may hold millions of keys, so ranking it in one
+    window would put them all in one task.  Keys are first cut to a local
+    top ``k`` inside ``buckets`` hash buckets of each group; only
+    ``buckets * k`` rows per group reach the final ranking.
+    """
+    order = [F.col(n_col).desc(), F.col(key).asc()]
+    bucketed = counts.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    local = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order)))
+    survivors = local.where(F.col("_r") <= k).drop("_b", "_r")
+    ranked = survivors.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("position") <= k).select(group, F.col("position").cast("int"), key, n_col)
+
+
+def top_urls_per_day(log: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most requested URLs of every day: ``day, position, url, n``."""
+    counts = log.where(F.col("day").isNotNull()).groupBy("day", "url").agg(F.count("*").alias("n"))
+    return top_k_per_group(counts, "day", "url", k)
+
+
 # grouping_id() of the two grouping sets of traffic_counts over (day, ip, url).
 CLIENT_DAY_SET, URL_SET = 1, 6
 

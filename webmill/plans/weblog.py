@@ -88,6 +88,11 @@ def top_clients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return ops.top_k_counts(ops.user_frequency(_counted(spark, data_dir)), "ip", k)
 
 
+def top_urls_per_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most requested URLs of every day."""
+    return ops.top_urls_per_day(_counted(spark, data_dir), k)
+
+
 KEY_COUNT_FOLDERS = ("daily_users", "daily_views", "url_frequency", "user_frequency")
 _FOLDER_COLUMNS = {
     "daily_users": ("day", "users"),
@@ -240,6 +245,14 @@ SCAN_TEXT_LINES_SQL = """
 SELECT DISTINCT file_name, line_no, line AS value FROM weblog_lines
 """
 
+TOP_URLS_PER_DAY_SQL = f"""
+SELECT day, CAST(position AS INTEGER) AS position, url, n FROM (
+  SELECT day, url, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, url) AS position
+  FROM (SELECT day, url, CAST(count(*) AS BIGINT) AS n FROM ({COUNTED_LINES_SQL}) c
+        WHERE day IS NOT NULL GROUP BY day, url) g) r
+WHERE position <= 5
+"""
+
 STREAMING_DAILY_TRAFFIC_SQL = f"""
 SELECT v.day, v.views, u.users FROM ({DAILY_PAGE_VIEWS_SQL}) v JOIN ({DAILY_UNIQUE_USERS_SQL}) u USING (day)
 """
