@@ -60,3 +60,28 @@ def test_url_stream_equals_batch(spark, data_root):
     want = {r.url: r.n for r in jobs.url_frequency(spark, sf).collect()}
     assert got == want
     assert sum(got.values()) == jobs.scan_access_log(spark, sf).where(F.lit(True)).count()
+
+
+def test_watermark_mode_drops_only_too_late_lines(spark):
+    scratch = tempfile.mkdtemp(prefix="run-")
+    # Made-up log lines for the test: two days of traffic, then one line 30 days older.
+    day1 = '10.0.0.%d - - [10/Feb/2024:00:00:01] "GET /a HTTP/1.1" 200 1 "-" "ua"'
+    day2 = '10.0.0.%d - - [11/Feb/2024:00:00:01] "GET /b HTTP/1.1" 200 1 "-" "ua"'
+    old = '10.9.9.9 - - [10/Jan/2024:00:00:01] "GET /old HTTP/1.1" 200 1 "-" "ua"'
+    first = [("f1", i, day1 % i) for i in range(1, 4)] + [("f2", i, day2 % i) for i in range(1, 3)]
+    schema = "file_name string, line_no bigint, line string"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/src/part0")
+    results = {}
+    for mode, late in (("exact", None), ("bounded", 2)):
+        out = f"{scratch}/{mode}"
+        lines = stream.read_line_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+        stream.start_daily_traffic(lines, out, late_days=late).awaitTermination()
+        results[mode] = out
+    spark.createDataFrame([("f0", 1, old)], schema).coalesce(1).write.parquet(f"{scratch}/src/part1")
+    got = {}
+    for mode, late in (("exact", None), ("bounded", 2)):
+        lines = stream.read_line_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+        stream.start_daily_traffic(lines, results[mode], late_days=late).awaitTermination()
+        got[mode] = {str(r.day): (r.views, r.users) for r in stream.daily_traffic_result(spark, results[mode]).collect()}
+    assert got["bounded"] == {"2024-02-10": (3, 3), "2024-02-11": (2, 2)}
+    assert got["exact"] == {**got["bounded"], "2024-01-10": (1, 1)}
