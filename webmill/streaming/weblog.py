@@ -65,7 +65,8 @@ def url_lines(lines: DataFrame, late_days: int | None = None) -> DataFrame:
 
 def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # The folder name carries the batch id, read back as a partition column.
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
