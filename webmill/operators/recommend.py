@@ -22,15 +22,20 @@ from webmill.operators.ratings import rmse
 
 
 # Ratings per ALS block: enough work per block that small inputs are not
-# split into many tiny tasks, while large inputs still use every core.
+# split into many tiny tasks, while large inputs still use every core.  The
+# block-to-block exchange of each iteration grows with the square of the
+# block count, so it is capped.
 RATINGS_PER_BLOCK = 100_000
+MAX_BLOCKS = 1024
+# Concurrent fits of a parameter search.
+MAX_CONCURRENT_FITS = 16
 
 
 def als_blocks(ratings: DataFrame) -> int:
     """User and item block count for ALS: one per ``RATINGS_PER_BLOCK`` ratings, at most one per core."""
     cores = ratings.sparkSession.sparkContext.defaultParallelism
     n = ratings.count()
-    return max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+    return max(1, min(cores, MAX_BLOCKS, -(-n // RATINGS_PER_BLOCK)))
 
 
 def als(rank: int, iterations: int, reg: float, seed: int = 42, user: str = "user", item: str = "item",
@@ -91,12 +96,12 @@ def fit_grid(
 ) -> list[float | None]:
     """Validation RMSE of one fit per ``(rank, reg, iterations)``, in grid order.
 
-    Fits run concurrently (one per core by default); each is a chain of
-    short jobs, so concurrent fits keep the cluster busy.
+    Fits run concurrently (one per core, at most ``MAX_CONCURRENT_FITS``);
+    each is a chain of short jobs, so concurrent fits keep the cluster busy.
     """
     train = train.select("user", "item", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     validation = validation.select("user", "item", "rating").persist(StorageLevel.MEMORY_AND_DISK)
-    workers = parallelism or train.sparkSession.sparkContext.defaultParallelism
+    workers = parallelism or min(MAX_CONCURRENT_FITS, train.sparkSession.sparkContext.defaultParallelism)
     try:
         blocks = als_blocks(train)
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:

@@ -82,14 +82,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# The most partitions a small input is spread over.
+MAX_SPREAD = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
+    """Give CPU-heavy work on a small input one partition per core (up to ``MAX_SPREAD``).
 
     A small input file is read as a single partition, which would put a
     CPU-bound step (model fitting, parsing whole files) on one core.  Large
-    inputs already have more partitions than cores and pass through as is.
+    inputs already have more partitions than that and pass through as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(MAX_SPREAD, df.sparkSession.sparkContext.defaultParallelism)
     if df.rdd.getNumPartitions() < cores:
         # Spark pushes filters below a repartition, which would run them in
         # the single input task; a row-count observation after the
