@@ -127,3 +127,10 @@ def test_top_k_per_group_matches_one_window(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
         want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_rejection_reasons(spark, lines, sf):
+    got = {r.reason: r.n for r in src.rejected_line_reasons(src.rejected_log_lines(lines)).collect()}
+    assert got == {"empty": 1, "leading_space": 1, "host_name": 1, "zone_offset": 1, "other_method": 2}
+    reasons = jobs.rejected_line_reasons(spark, sf).collect()
+    assert sum(r.n for r in reasons) == jobs.rejected_log_lines(spark, sf).count()

@@ -53,6 +53,11 @@ def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines counted by the first rule they break (empty, host name, zone offset, ...)."""
+    return src.rejected_line_reasons(src.rejected_log_lines(_lines(spark, data_dir)))
+
+
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day over all counted lines."""
     return ops.daily_page_views(_counted(spark, data_dir))

@@ -102,3 +102,27 @@ def rejected_log_lines(lines: DataFrame, allow_zone: bool = False) -> DataFrame:
         .select("file_name", "line_no", "line")
         .dropDuplicates(LINE_KEY)
     )
+
+
+# Why a line is rejected, tested in this order; the first that applies is
+# the reason.  Each is a pattern on the raw line.
+REJECT_REASONS = (
+    ("empty", r"^\s*$"),
+    ("leading_space", r"^\s"),
+    ("host_name", r"^[^\s\[]*[^\d.\s\[]"),
+    ("zone_offset", ACCESS_LOG_ZONED_PATTERN),
+    ("other_method", r'\] "(?!(?:GET|POST)\s)[^"]*"'),
+)
+
+
+def rejection_reason(line: Column) -> Column:
+    """The first rule in ``REJECT_REASONS`` a rejected line breaks, else 'malformed'."""
+    out = F.lit("malformed")
+    for name, pattern in reversed(REJECT_REASONS):
+        out = F.when(line.rlike(pattern), F.lit(name)).otherwise(out)
+    return out
+
+
+def rejected_line_reasons(rejected: DataFrame) -> DataFrame:
+    """``reason, n``: rejected lines counted by reason."""
+    return rejected.groupBy(rejection_reason(F.col("line")).alias("reason")).agg(F.count("*").alias("n"))
