@@ -115,8 +115,9 @@ def test_table_ranking_matches_brute_force(spark, data_root):
     assert [r.id for r in top] == [k for k, _ in expect]
 
 
-def test_adjacency_and_nodes_match_sql(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_adjacency_and_nodes_match_sql(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     con = duck(sf)
     assert_same(jobs.graph_nodes(spark, sf), con, jobs.GRAPH_NODES_SQL)
     assert_same(jobs.graph_adjacency(spark, sf), con, jobs.GRAPH_ADJACENCY_SQL)
