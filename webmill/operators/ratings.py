@@ -132,8 +132,11 @@ def first_n_rows(ratings: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (all when fewer).
 
     Positions come from a distributed sort, so a large ``n`` never funnels
-    through one task.
+    through one task; when there are no more than ``n`` rows, one count
+    replaces the sort.
     """
+    if ratings.count() <= n:
+        return ratings
     ranked = sorted_index(ratings, order_by, "_pos")
     return ranked.where(F.col("_pos") < n).drop("_pos")
 
