@@ -25,8 +25,9 @@ def sorted_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "i
     """Add ``name``: the 0-based position of each row in ascending ``order_by``.
 
     The order must be total (no ties) for the numbering to be unique.
-    The sorted rows are checkpointed once, so the sampled range boundaries
-    and the within-partition numbering stay fixed for every later use.
+    The sorted, numbered rows are written once to the shared work folder,
+    so the sampled range boundaries and the within-partition numbering stay
+    fixed for every later use.
     """
     spark = df.sparkSession
     ranked = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
