@@ -111,21 +111,22 @@ def split_by_bucket(ratings: DataFrame) -> DataFrame:
 
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
-    """``scope, n, users, items, mean`` for all ratings and for each split present."""
-    with_split = split_by_bucket(ratings)
+    """``scope, n, users, items, mean`` for all ratings and for each split present.
+
+    One grouping-sets aggregation computes the overall row and the per-split
+    rows in a single pass over the ratings.
+    """
     stats = [
         F.count("*").alias("n"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("item_id").alias("items"),
         F.avg("stars").alias("mean"),
+        F.grouping_id().alias("_overall"),
     ]
-    overall = with_split.agg(*stats).select(F.lit("all").alias("scope"), "n", "users", "items", "mean")
-    per_split = (
-        with_split.where(F.col("split").isNotNull())
-        .groupBy(F.col("split").alias("scope"))
-        .agg(*stats)
-    )
-    return overall.unionByName(per_split)
+    grouped = split_by_bucket(ratings).groupingSets([["split"], []], "split").agg(*stats)
+    kept = grouped.where((F.col("_overall") == 1) | F.col("split").isNotNull())
+    scope = F.when(F.col("_overall") == 1, F.lit("all")).otherwise(F.col("split"))
+    return kept.select(scope.alias("scope"), "n", "users", "items", "mean")
 
 
 def first_n_rows(ratings: DataFrame, n: int, order_by: list[str]) -> DataFrame:
