@@ -63,6 +63,25 @@ def dense_ids(df: DataFrame, col: str) -> DataFrame:
     return out.select("label", _checked_int(F.col("id")).alias("id"))
 
 
+def dense_ids_by_kind(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Dense ids for several label columns in one sort: ``kind, label, id``.
+
+    ``columns`` maps a kind name to a column of ``df``; each kind's distinct
+    labels are numbered 0..n-1 in code-point order.  All kinds share one
+    distributed sort by ``(kind, label)``; each kind's first position (one
+    row per kind) is subtracted afterwards.
+    """
+    labels = None
+    for kind, col in columns.items():
+        part = df.select(F.lit(kind).alias("kind"), F.col(col).alias("label")).where(F.col("label").isNotNull())
+        labels = part if labels is None else labels.unionByName(part)
+    numbered = sorted_index(labels.distinct(), ["kind", "label"], "_idx")
+    starts = numbered.groupBy("kind").agg(F.min("_idx").alias("_start"))
+    return numbered.join(F.broadcast(starts), "kind").select(
+        "kind", "label", _checked_int(F.col("_idx") - F.col("_start")).alias("id")
+    )
+
+
 def _checked_int(c: Column) -> Column:
     return F.when(c <= _INT_MAX, c.cast("int")).otherwise(
         F.raise_error(F.lit("more than 2^31 distinct ids"))

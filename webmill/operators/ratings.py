@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmill.operators.ids import dense_ids, encode_columns, sorted_index
+from webmill.operators.ids import dense_ids_by_kind, encode_columns, sorted_index
 from webmill.session import cut_lineage
 
 # The user id given to a new user's own ratings: 21 zeros.
@@ -232,8 +232,9 @@ def prepare_ratings(ratings: DataFrame, min_count: int = 3) -> PreparedRatings:
     cold-start-filtered rows, which feed both the split means and the shift.
     """
     ratings = cut_lineage(ratings)
-    users = dense_ids(ratings, "user_id")
-    items = dense_ids(ratings, "item_id")
+    ids = cut_lineage(dense_ids_by_kind(ratings, {"user": "user_id", "item": "item_id"}))
+    users = ids.where(F.col("kind") == "user").select("label", "id")
+    items = ids.where(F.col("kind") == "item").select("label", "id")
     encoded = encode_columns(
         ratings.withColumn("user_label", F.col("user_id")).withColumn("item_label", F.col("item_id")),
         users,

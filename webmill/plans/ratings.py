@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from webmill.operators import ratings as ops
 from webmill.operators import recommend as rec
-from webmill.operators.ids import dense_ids as number_ids
-from webmill.operators.ids import encode_columns
+from webmill.operators.ids import dense_ids_by_kind, encode_columns
 from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
 from webmill.sources.tables import read_table
@@ -118,17 +117,16 @@ def project_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids of the users and of the items of the restaurant ratings."""
-    ratings = _ratings(spark, data_dir)
-    users = number_ids(ratings, "user_id").select(F.lit("user").alias("kind"), "label", "id")
-    items = number_ids(ratings, "item_id").select(F.lit("item").alias("kind"), "label", "id")
-    return users.unionByName(items)
+    return dense_ids_by_kind(_ratings(spark, data_dir), {"user": "user_id", "item": "item_id"})
 
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with string user and item ids replaced by their dense ids."""
     ratings = _ratings(spark, data_dir)
-    out = encode_columns(ratings, number_ids(ratings, "user_id"), {"user_id": "user"})
-    out = encode_columns(out, number_ids(ratings, "item_id"), {"item_id": "item"})
+    ids = dense_ids_by_kind(ratings, {"user": "user_id", "item": "item_id"})
+    users = ids.where(F.col("kind") == "user").select("label", "id")
+    items = ids.where(F.col("kind") == "item").select("label", "id")
+    out = encode_columns(encode_columns(ratings, users, {"user_id": "user"}), items, {"item_id": "item"})
     return out.select("review_id", "bucket", "user", "item", "stars")
 
 
@@ -269,10 +267,14 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _main_model(spark, data_dir, prepared)
     test_rmse = ops.rmse(rec.als_predict(model, test))
     base = ops.baseline_rmse_of(train, validation, test)
+    sizes = {r["split"]: r["n"] for r in prepared.rows.groupBy("split").agg(F.count("*").alias("n")).collect()}
     return _one_row(
         spark,
         "n_train bigint, n_validation bigint, n_test bigint, test_rmse double, baseline_rmse double, pct double",
-        (train.count(), validation.count(), test.count(), test_rmse, base, ops.improvement_pct(base, test_rmse)),
+        (
+            sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0),
+            test_rmse, base, ops.improvement_pct(base, test_rmse),
+        ),
     )
 
 
