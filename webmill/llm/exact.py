@@ -32,6 +32,11 @@ def sha256(content: Column) -> Column:
     return F.sha2(content.cast("binary"), 256)
 
 
+def normalised(text: Column) -> Column:
+    """``text`` with one space for every run of white space; null counts as empty."""
+    return F.regexp_replace(whole(text), SPACES, " ")
+
+
 def duplicate_groups(
     docs: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
@@ -44,8 +49,7 @@ def duplicate_groups(
     If several rows of a group repeat the smallest id, one of them is kept.
     An empty table gives an empty result; other columns are ignored.
     """
-    content = F.regexp_replace(whole("text"), SPACES, " ")
-    texts = docs.select("doc_id", content.alias("content")).withColumn("digest", digest(F.col("content")))
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("content")).withColumn("digest", digest(F.col("content")))
     ids = cut_lineage(texts.select("doc_id", "digest"))
     rows = ids.count()
     frequent = F.broadcast(
@@ -85,8 +89,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Of equal texts the row with the smallest id stays; rows that repeat an id
     and its text count as copies of one document.
     """
-    kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_keep_id"))
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_keep_id"]), "left_semi")
-    return stay.withColumn("_repeat", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where(
-        "_repeat = 1"
-    ).drop("_repeat")
+    kept = duplicate_groups(docs).where("kept").select("doc_id", "digest")
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("digest", sha256(normalised(F.col("doc.text"))))
+    same = F.col("doc.doc_id").eqNullSafe(kept["doc_id"]) & (rows["digest"] == kept["digest"])
+    repeat = F.row_number().over(Window.partitionBy("doc.doc_id", "digest").orderBy("doc.text"))
+    return rows.join(kept, same, "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("doc.*")

@@ -119,7 +119,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     Returns ``doc_id, n_shingles, component_id, kept``, one row per document.
     ``component_id`` is the smallest id of the group, and the document with that
     id is kept.  Documents without words are linked with nothing.  Rows that
-    repeat an id count as one document if their texts are equal.  A document
+    repeat an id count as one document.  A document
     without an id joins the group of its exact copies, and stays if it has none.
     """
     percent = round(threshold * 100)
@@ -199,8 +199,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns."""
-    kept = near_groups(docs, shingle_words, threshold).where("kept").select(F.col("doc_id").alias("_keep_id"))
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_keep_id"]), "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return stay.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    kept = near_groups(docs, shingle_words, threshold).where("kept").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    repeat = F.row_number().over(Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.text"))
+    stay = rows.join(kept, F.col("doc.doc_id").eqNullSafe(kept["doc_id"]), "left_semi")
+    return stay.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
