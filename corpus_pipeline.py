@@ -42,9 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     half of it is wanted.
     """
     taken = mix_sources(docs)[0].where("size > 0")
-    uses = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_uses"))
-    used = docs.join(uses.where("_uses > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return used.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(*[docs[c] for c in docs.columns])
+    uses = F.max(F.round(F.col("taken") / F.col("size"))).cast("int")
+    uses = taken.groupBy("doc_id").agg(uses.alias("uses")).where("uses > 0")
+    rows = docs.select(F.struct("*").alias("doc")).join(uses, F.col("doc.doc_id").eqNullSafe(uses["doc_id"]))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
