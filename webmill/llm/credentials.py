@@ -39,7 +39,7 @@ ALPHABETS = {
     ".*": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
 #: Equal parts of an alphabet whose use is counted.
-PARTS = 4
+PARTS = 8
 #: Steps of the scale that p-values are read from.
 STEPS = 1000
 ORDINARY = "^[A-Za-z]?[a-z]+$"
@@ -64,10 +64,9 @@ def departures(tokens: DataFrame) -> DataFrame:
 
     n = F.size("values").cast("double")
     part = n / PARTS
-    uneven = F.lit(0.0)
-    for i in range(PARTS):
-        used = F.size(F.filter("values", lambda v, i=i: F.floor(v * PARTS) == i))
-        uneven = uneven + F.pow(used - part, F.lit(2)) / part
+    parts = F.transform("values", lambda v: F.floor(v * PARTS))
+    used = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.size(F.filter(parts, lambda p: p == i)))
+    uneven = F.aggregate(used, F.lit(0.0), lambda s, u: s + F.pow(u - part, F.lit(2)) / part)
     changes = F.size(F.filter("pairs", lambda p: (p["a"] < 0.5) != (p["b"] < 0.5)))
     runs = F.pow(changes - (n - 1) / 2, F.lit(2)) / ((n - 1) / 4)
     product = F.aggregate("pairs", F.lit(0.0), lambda s, p: s + (p["a"] - 0.5) * (p["b"] - 0.5))

@@ -69,17 +69,19 @@ def duplicate_groups(
     columns = ["digest", "keep_id", "group_size"]
     groups = cut_lineage(rare.select(*columns).union(combined.select(*columns)))
 
-    found = ids.join(groups, "digest")
+    # Rows that repeat an id and its text are numbered, for only one of them to stay.
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest")).alias("repeat")
+    found = ids.select("doc_id", "digest", repeat).join(groups, "digest")
     clashing = groups.groupBy("digest").count().where("count > 1").select("digest")
     if clashing.take(1):
         # Different texts share a digest: assign their documents by the text itself.
         unclear = texts.join(clashing, "digest", "left_semi")
         owners = unclear.join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
         owners = owners.select("digest", "content", "keep_id", "group_size").distinct()
-        by_text = unclear.join(owners, ["digest", "content"])
+        same = Window.partitionBy("doc_id", "digest", "content").orderBy("digest")
+        by_text = unclear.withColumn("repeat", F.row_number().over(same)).join(owners, ["digest", "content"])
         found = found.join(clashing, "digest", "left_anti").unionByName(by_text.select(*found.columns))
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("keep_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
     return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from webmill.llm import credentials, exact, language, lines, mixing, near, packing, personal, toxicity
 from webmill.llm.spans import joined
 from webmill.llm.text import crc_fold, whole, words
+from webmill.session import cut_lineage
 from webmill.sources.tables import read_table
 
 
@@ -75,7 +76,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mix_sources(docs: DataFrame) -> tuple[DataFrame, dict, dict]:
     """The mix of ``doc_id, text, source`` rows, and the size and target of each source."""
-    sized = docs.select("doc_id", F.array("source").alias("sources"), F.size(words(whole("text"))).cast("long").alias("size"))
+    size = F.size(words(whole("text"))).cast("long")
+    sized = cut_lineage(docs.select("doc_id", F.array("source").alias("sources"), size.alias("size")))
     sizes = {r["sources"][0]: r["n"] for r in sized.groupBy("sources").agg(F.sum("size").alias("n")).collect()}
     targets = mixing.water_filled_targets(sizes)
     return mixing.mix(sized, targets), sizes, targets

@@ -94,7 +94,7 @@ def train(
     share of a text's subwords in every step, anew each time.
     """
     labels = toxic.astype(np.int64)
-    if labels.min(initial=1) == labels.max(initial=0):  # one class only, or no text at all
+    if len(np.unique(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), np.log((share + 1e-6) / (1 - share + 1e-6)))
     numbers = WordNumbers()
     found = [np.unique(numbers.of(w, len(w))) for w in map(_words, texts)]
