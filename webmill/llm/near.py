@@ -2,19 +2,20 @@
 
 A document is the set of its runs of consecutive words (shingles).
 
-1. Each set gets 120 minima under different hash functions.  Only the low 4
+1. Each set gets 360 minima under different hash functions.  Only the low 4
    bits of each are kept, packed into bit planes; 30 bands of 4 whole minima
    give the keys of the buckets that a document falls into.
 2. Documents with equal sets form one class, and one of them stands for it.
-3. In every bucket each document is compared with the smallest id only.  Links
-   are confirmed on the full sets, after counting the differing bits has ruled
+3. In every bucket each document is compared with the most central one only: the
+   one with the largest buckets, which is usually the text that the others were
+   copied from.  Links are confirmed on the full sets, after counting the differing bits has ruled
    out the pairs that are far from the threshold.
 4. Where a bucket still holds several components, the documents outside its
    largest one are compared with the others there.  After that no two documents
    of one bucket are left unconnected without a comparison.
 
 Two sets with a similarity of 0.8 miss each other in all 30 bands, or fail the
-bit count, with a probability below one in a million.
+bit count, with a probability below one in 100,000.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ from webmill.llm.text import lower_ascii, whole, words
 from webmill.session import cut_lineage
 
 BANDS, ROWS, BITS = 30, 4, 4
-MINIMA = BANDS * ROWS
-HALF = MINIMA // 2
-PLANES = [f"plane_{i}" for i in range(BITS * 2)]
+#: Minima whose low bits are kept; the first ones also make up the bands.
+MINIMA = 360
+PER_PLANE = 60
+PLANES = [f"plane_{i}" for i in range(BITS * MINIMA // PER_PLANE)]
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _KEYS = np.random.default_rng(7).integers(1, 1 << 63, (2, MINIMA), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,7 +65,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _MIX ** np.arange(1, ROWS + 1, dtype=np.uint64)
-        places = np.uint64(1) << np.arange(HALF, dtype=np.uint64)
+        places = np.uint64(1) << np.arange(PER_PLANE, dtype=np.uint64)
         for batch in batches:
             lists = batch.column("hashes")
             values = lists.values.to_numpy().view(np.uint64)
@@ -71,16 +73,16 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             sets = [np.unique(_shingles(values[a:b], shingle_words)) for a, b in zip(ends, ends[1:])]
             minima = np.zeros((len(sets), MINIMA), np.uint64)
             for row, found in zip(minima, sets):
-                for at in range(0, len(found), 4096):
-                    part = ((found[at : at + 4096, None] ^ _KEYS[0]) * _KEYS[1]).min(0)
+                for at in range(0, len(found), 1024):
+                    part = ((found[at : at + 1024, None] ^ _KEYS[0]) * _KEYS[1]).min(0)
                     row[:] = part if at == 0 else np.minimum(row, part)
             minima ^= minima >> np.uint64(32)
-            bands = (minima.reshape(-1, BANDS, ROWS) * weights).sum(2, dtype=np.uint64) * _MIX
+            bands = (minima[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS) * weights).sum(2, dtype=np.uint64) * _MIX
             bands ^= np.arange(BANDS, dtype=np.uint64) * weights[1]
             planes = [
-                (((minima[:, half : half + HALF] >> np.uint64(bit)) & np.uint64(1)) * places).sum(1, dtype=np.uint64)
+                (((minima[:, at : at + PER_PLANE] >> np.uint64(bit)) & np.uint64(1)) * places).sum(1, dtype=np.uint64)
+                for at in range(0, MINIMA, PER_PLANE)
                 for bit in range(BITS)
-                for half in (0, HALF)
             ]
             columns = [
                 batch.column("doc_id"),
@@ -104,8 +106,8 @@ def estimate(a: str, b: str) -> Column:
     of differing minima is corrected for that.
     """
     differ = F.lit(0)
-    for half in (0, 1):
-        planes = [F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}")) for p in PLANES[half::2]]
+    for at in range(0, len(PLANES), BITS):
+        planes = [F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}")) for p in PLANES[at : at + BITS]]
         either = planes[0]
         for plane in planes[1:]:
             either = either.bitwiseOR(plane)
@@ -132,15 +134,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     bits = one.drop("bands")
 
     buckets = one.select("doc_id", F.explode("bands").alias("bucket"))
-    pivots = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = cut_lineage(buckets.join(pivots, "bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = cut_lineage(buckets.join(sizes, "bucket"))
+    central = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
+    pivots = central.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("best"))
+    pivots = pivots.select("bucket", (-F.col("best.col2")).alias("pivot"))
+    shared = cut_lineage(shared.join(pivots, "bucket"))
     sets = _full_sets(docs, shared.select("doc_id").distinct(), shingle_words)
 
     def alike(a: str, b: str) -> Column:
-        """Whether a pair can reach the threshold, by set sizes and five deviations of the estimate."""
+        """Whether a pair can reach the threshold, by set sizes and 4.5 deviations of the estimate."""
         spread = (threshold * (1 - threshold) / MINIMA) ** 0.5 / (1 - 2.0**-BITS)
         smaller, larger = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-        return (smaller * 100 >= larger * percent) & (estimate(a, b) >= threshold - 5 * spread)
+        return (smaller * 100 >= larger * percent) & (estimate(a, b) >= threshold - 4.5 * spread)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets reach the threshold."""

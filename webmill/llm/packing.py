@@ -13,6 +13,7 @@ Only the last sequence can be shorter than the others.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,40 +28,67 @@ from webmill.session import cut_lineage
 #: Token that ends every document.
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
+#: A full stop or comma that ends a word: always a token of its own.
+STOP = re.compile(r"([^\W_])([.,])(?=[ \n])")
 
 
 class WordTokenizer:
     """Token ids of texts, by a tokenizer that never joins characters across spaces.
 
     Such a tokenizer gives a text the ids of its words one after the other, so
-    each distinct word is encoded once.
+    each distinct word is encoded once.  Words of letters are encoded many at a
+    time, with a bar between them, which is a token of its own.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.bar,) = self._ids(["|"])[0]
         self.numbers = WordNumbers()
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers.forget()
         self.ids = np.zeros(0, "<u4")
-        self.ends = np.zeros(1, np.int64)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, as little-endian 32-bit numbers, and the end token."""
         if len(self.numbers) > MAX_WORDS:
-            self.numbers.forget()
-            self.ids, self.ends = self.ids[:0], self.ends[:1]
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+            self._clear()
+        words = [STOP.sub(r"\1 \2", text).replace("\n", " ").split(" ") for text in texts]
         numbers = [self.numbers.of(w, len(w)) for w in words]
-        new = self.numbers.words[len(self.ends) - 1 :]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], "<u4")])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self._learn(self.numbers.words[len(self.starts) :])
         return [self._gather(n) for n in numbers]
 
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words to the table."""
+        lengths = np.zeros(len(words), np.int64)
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain, other = np.flatnonzero(letters), np.flatnonzero(~letters)
+        found = []
+        for at in range(0, len(plain), 1000):
+            part = plain[at : at + 1000]
+            ids = np.array(self._ids([" | ".join([words[i] for i in part])])[0], "<u4")
+            bars = np.flatnonzero(ids == self.bar)
+            lengths[part] = np.diff(bars, prepend=-1, append=len(ids)) - 1
+            found.append(ids[ids != self.bar])
+        lists = self._ids([words[i] for i in other])
+        lengths[other] = [len(ids) for ids in lists]
+        found.append(np.array([i for ids in lists for i in ids], "<u4"))
+        order = np.concatenate([plain, other])
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
+        self.ids = np.concatenate([self.ids, *found])
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
-        starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        starts, lengths = self.starts[numbers], self.lengths[numbers]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
         return np.append(self.ids[at], np.array([END_ID], "<u4"))

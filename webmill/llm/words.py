@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: Distinct words remembered at a time; a task that sees more starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 
 
 class WordNumbers(dict):
