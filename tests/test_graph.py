@@ -133,3 +133,14 @@ def test_labelled_ranking(spark, data_root):
     assert rows and all(ids[r.label] == r.id for r in rows)
     weights = [round(r.weight, 9) for r in rows]
     assert weights == sorted(weights, reverse=True)
+
+
+def test_saved_steps_follow_the_edges(spark):
+    """New edges in the same state folder are ranked afresh, as if nothing had been saved."""
+    state = tempfile.mkdtemp(prefix="run-")
+    old = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
+    new = old.union(spark.createDataFrame([(3, 1), (4, 1)], "src bigint, dst bigint"))
+    ops.pagerank(old, 3, state).collect()
+    got = {r.id: r.weight for r in ops.pagerank(new, 3, state).collect()}
+    want = {r.id: r.weight for r in ops.pagerank(new, 3, tempfile.mkdtemp(prefix="run-")).collect()}
+    assert set(got) == {1, 2, 3, 4} and got == pytest.approx(want)

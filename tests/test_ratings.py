@@ -65,3 +65,12 @@ def test_pair_rated_twice_scores_twice(spark):
     scored = ops.item_mean_predictions(train, pairs)
     got = ops.prediction_error(scored).first()
     assert got.n == 2 and got.mse == pytest.approx(2.0)
+
+
+def test_attribute_text_must_be_one_json_object(spark):
+    from webmill.sources.records import parse_attributes
+
+    texts = ['{"a": 1}', '{"a": 1} junk', "{'a': 1}", '{"a": 1}, {"b": 2}', "[1]", "", None, "{}"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.m for r in rows.select("i", parse_attributes(rows["t"]).alias("m")).collect()}
+    assert [i for i in got if got[i] is not None] == [0, 7]

@@ -115,6 +115,13 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def _fingerprint(edges: DataFrame) -> str:
+    """The number of distinct edges and an order-free hash of them."""
+    hashes = F.xxhash64("src", "dst"), F.xxhash64("dst", F.lit(1), "src")
+    count, first, second = edges.agg(F.count(F.lit(1)), *[F.bit_xor(h) for h in hashes]).first()
+    return f"edges-{count}-{(first or 0) & (2**64 - 1):016x}{(second or 0) & (2**64 - 1):016x}"
+
+
 def _last_finished_step(spark: SparkSession, state_dir: str, iterations: int) -> int:
     for k in range(iterations, -1, -1):
         if _committed(spark, f"{state_dir}/step-{k}"):
@@ -130,14 +137,16 @@ def pagerank(
 ) -> DataFrame:
     """Weights ``id, weight`` after ``iterations`` steps, without convergence test.
 
-    ``state_dir`` is a shared folder for this graph and these parameters:
-    step ``k`` is written to ``state_dir/step-k``, and a rerun resumes from
-    the last step whose write was committed.  Each step is one Spark job:
+    ``state_dir`` is a shared folder for these parameters.  Inside it, every
+    set of edges has a folder of its own, named by their number and a hash of
+    them all: step ``k`` is written there as ``step-k``, and a rerun over the
+    same edges resumes from the last committed step.  Each step is one Spark job:
     the next step's dangling weight is observed while the step is written.
     """
     spark = edges.sparkSession
     e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        state_dir = f"{state_dir}/{_fingerprint(e)}"
         start = _last_finished_step(spark, state_dir, iterations)
         if start < 0:
             seen = Observation()
@@ -146,7 +155,7 @@ def pagerank(
             )
             counted.write.mode("overwrite").parquet(f"{state_dir}/step-0")
             n_nodes, dangling, start = int(seen.get["N"]), float(seen.get["D"] or 0.0), 0
-            nodes = spark.read.parquet(f"{state_dir}/step-0")
+            nodes = spark.read.schema(counted.schema).parquet(f"{state_dir}/step-0")
         else:
             nodes = spark.read.parquet(f"{state_dir}/step-{start}")
             n_nodes, dangling = nodes.count(), dangling_weight(nodes)
@@ -157,7 +166,7 @@ def pagerank(
             )
             nxt.write.mode("overwrite").parquet(f"{state_dir}/step-{k}")
             dangling = float(seen.get["D"] or 0.0)
-            nodes = spark.read.parquet(f"{state_dir}/step-{k}")
+            nodes = spark.read.schema(nxt.schema).parquet(f"{state_dir}/step-{k}")
     finally:
         e.unpersist()
     return nodes.select("id", F.col("w").alias("weight"))

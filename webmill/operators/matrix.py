@@ -145,9 +145,9 @@ def positive_cells(ratings: DataFrame) -> DataFrame:
 def factorize_matrix(cells: DataFrame, rank: int, beta: float = 0.02, iterations: int = 20, seed: int = 42) -> ALSModel:
     """Regularised rank-``rank`` fit of ``user, item, rating`` cells, no sign constraint.
 
-    Solved by alternating least squares with ``regParam = beta / 2``; Spark
-    scales each factor's penalty by its number of cells (the ALS-WR form),
-    so the fitted factors differ from a plain gradient-descent solution.
+    Solved by alternating least squares with ``regParam = beta / 2``: Spark
+    scales each factor's penalty by its number of cells, as the sum over cells
+    in :func:`factorization_loss` does.
     """
     return als_fit(cells, rank, iterations, beta / 2, seed)
 

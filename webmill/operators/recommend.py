@@ -22,20 +22,19 @@ from webmill.operators.ratings import rmse
 
 
 # Ratings per ALS block: enough work per block that small inputs are not
-# split into many tiny tasks, while large inputs still use every core.  The
-# block-to-block exchange of each iteration grows with the square of the
-# block count, so it is capped.
+# split into many tiny tasks, and a bounded amount of memory per block.
 RATINGS_PER_BLOCK = 100_000
-MAX_BLOCKS = 1024
 # Concurrent fits of a parameter search.
 MAX_CONCURRENT_FITS = 16
 
 
 def als_blocks(ratings: DataFrame) -> int:
-    """User and item block count for ALS: one per ``RATINGS_PER_BLOCK`` ratings, at most one per core."""
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n = ratings.count()
-    return max(1, min(cores, MAX_BLOCKS, -(-n // RATINGS_PER_BLOCK)))
+    """User and item block count for ALS: one per ``RATINGS_PER_BLOCK`` ratings.
+
+    The count depends on the data alone, since Spark draws the starting factors
+    per block: the same seed gives the same model on any cluster.
+    """
+    return max(1, -(-ratings.count() // RATINGS_PER_BLOCK))
 
 
 def als(rank: int, iterations: int, reg: float, seed: int = 42, user: str = "user", item: str = "item",

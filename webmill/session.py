@@ -22,7 +22,7 @@ WORK_DIR_CONF = "spark.webmill.work.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, or None when unset."""
+    """Spark's own checkpoint folder, which is another one in every session; None when unset."""
     cp = spark.sparkContext.getCheckpointDir()
     if cp:
         return cp
@@ -38,9 +38,11 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.conf.get(WORK_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     cp = checkpoint_dir(spark)
-    if cp:
-        return cp.rstrip("/") + "/webmill"
+    if shared or cp:
+        # The configured folder is the same in every session, so a later one finds saved steps.
+        return (shared or cp).rstrip("/") + "/webmill"
     if spark.sparkContext.master.startswith("local"):
         # A local-mode session runs every task in this process, so a folder
         # of this machine is shared by all of them.

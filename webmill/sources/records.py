@@ -35,7 +35,9 @@ def read_records(spark: SparkSession, data_dir: str, name: str, schema: str) ->
 
 def parse_attributes(text: Column) -> Column:
     """JSON object text to ``map<string,string>``; NULL when not a JSON object."""
-    return F.from_json(text, "map<string,string>")
+    # Inside brackets, text after the object makes the whole value malformed.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def business_records(businesses: DataFrame, category: str = "Restaurants") -> DataFrame:

@@ -40,7 +40,8 @@ def _dedupe(parsed: DataFrame, late_days: int | None) -> DataFrame:
     if late_days is None:
         return parsed.dropDuplicates(LINE_KEY)
     dated = parsed.where(F.col("day").isNotNull()).withColumn("event_day", F.col("day").cast("timestamp"))
-    kept = dated.withWatermark("event_day", f"{late_days} days").dropDuplicatesWithinWatermark(LINE_KEY)
+    # Half a day more than asked for: a line exactly at the watermark would be dropped.
+    kept = dated.withWatermark("event_day", f"{late_days * 24 + 12} hours").dropDuplicatesWithinWatermark(LINE_KEY)
     return kept.drop("event_day")
 
 
