@@ -11,8 +11,9 @@ A document is the set of its runs of consecutive words (shingles).
    copied from.  Links are confirmed on the full sets, after counting the differing bits has ruled
    out the pairs that are far from the threshold.
 4. Where a bucket still holds several components, the documents outside its
-   largest one are compared with the others there.  After that no two documents
-   of one bucket are left unconnected without a comparison.
+   largest one are compared with the others there, by what each adds to the
+   central document and lacks of it.  After that no two documents of one bucket
+   are left unconnected without a comparison.
 
 Two sets with a similarity of 0.8 miss each other in all 30 bands, or fail the
 bit count, with a probability below one in 100,000.
@@ -148,17 +149,22 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
         smaller, larger = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
         return (smaller * 100 >= larger * percent) & (estimate(a, b) >= threshold - 4.5 * spread)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets reach the threshold."""
+    def enough(common: Column, size_a: Column, size_b: Column) -> Column:
+        """Whether sets of two sizes that share ``common`` shingles reach the threshold."""
+        return common * (100 + percent) >= (size_a + size_b) * percent
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Pairs with their full sets and the number of shingles that both hold."""
         left, right = sets.select(F.col("doc_id").alias("a"), "set"), sets.select(F.col("doc_id").alias("b"), "set")
         both = pairs.join(left.withColumnRenamed("set", "set_a"), "a").join(right.withColumnRenamed("set", "set_b"), "b")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        return both.where(common * 100 >= union * percent).select("a", "b")
+        return both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
 
     first = shared.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     first = first.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
-    links = cut_lineage(confirmed(first.where(alike("x", "y")).select("a", "b")))
+    added, missing = F.array_except("set_a", "set_b").alias("added"), F.array_except("set_b", "set_a").alias("missing")
+    near_pivot = cut_lineage(compared(first.where(alike("x", "y")).select("a", "b")).select("a", "b", "common", added, missing))
+    sizes = F.col("common") + F.size("added"), F.col("common") + F.size("missing")
+    links = near_pivot.where(enough(F.col("common"), *sizes)).select("a", "b")
     found = components(links)
 
     # Buckets whose documents are not all connected yet.
@@ -167,18 +173,33 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     placed = placed.select("bucket", "doc_id", "pivot", member)
     sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
     sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    split = cut_lineage(placed.join(sizes.where("parts > 1"), "bucket").join(bits, "doc_id"))
+    differences = near_pivot.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "added", "missing")
+    split = placed.join(sizes.where("parts > 1"), "bucket").join(bits, "doc_id").join(differences, ["doc_id", "pivot"], "left")
+    split = cut_lineage(split)
     outside, inside = split.where("component <> largest").alias("x"), split.alias("y")
+
+    def shared_size(column: str) -> Column:
+        return F.array_size(F.array_intersect(f"x.{column}", f"y.{column}"))
+
+    # What two documents add to their pivot and lack of it tells how much they share:
+    # no more than either shares with the pivot, unless both add the same.  The result
+    # is null, and the pair is compared in full, if one of them is far from the pivot.
+    both = [F.col("x.n_shingles"), F.col("y.n_shingles")]
+    with_pivot = F.least(both[0] - F.array_size("x.added"), both[1] - F.array_size("y.added"))
+    in_common = both[0] - F.array_size("x.added") - F.array_size("y.missing") + shared_size("missing") + shared_size("added")
+    linked = (enough(with_pivot, *both) | F.arrays_overlap("x.added", "y.added")) & enough(in_common, *both)
     rest = outside.join(
         inside,
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("x.doc_id") != F.col("x.pivot"))
         & (F.col("y.doc_id") != F.col("x.pivot"))
-        & alike("x", "y"),
+        & alike("x", "y")
+        & F.coalesce(linked, F.lit(True)),
     )
     pair = F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
-    more = cut_lineage(confirmed(rest.select(*pair).distinct()))
+    more = compared(rest.select(*pair).distinct())
+    more = cut_lineage(more.where(enough(F.col("common"), F.size("set_a"), F.size("set_b"))).select("a", "b"))
     if more.take(1):
         found = components(links.union(more))
 
