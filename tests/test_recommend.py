@@ -3,10 +3,12 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from webmill.operators import ratings as rops
 from webmill.operators import recommend as rec
 from webmill.plans import ratings as jobs
+from webmill.plans import vectors
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,32 @@ def test_top_n_matches_brute_force(spark, planted):
         assert [i for _, i in sorted(got.get(u, []))] == pytest.approx(want) or len(cands) == 0
 
 
+class Factors:
+    """Fixed factors in place of a fitted model."""
+
+    def __init__(self, users, items):
+        self.userFactors, self.itemFactors = users, items
+
+
+def test_top_n_orders_ties_by_item(spark):
+    """9,000 items with the same score; one user has rated more than a block of them."""
+    zeros = F.array(F.lit(0.0), F.lit(0.0)).cast("array<float>").alias("features")
+    users, items = (spark.range(k).select(F.col("id").cast("int"), zeros) for k in (5, 9000))
+    rated = spark.range(3000).select(F.lit(2).alias("user"), F.col("id").cast("int").alias("item"))
+    top = rec.recommend_top_n(Factors(users, items), rated, n=3).collect()
+    want = [(u, i + 1, i + (3000 if u == 2 else 0)) for u in range(5) for i in range(3)]
+    assert sorted((r.user, r.position, r.item) for r in top) == want
+
+
+def test_numeric_jobs_take_64_bit_ids(spark, tmp_path):
+    big = 2**40
+    lines = [(u * 10 + i, f"{big + u},{big - i},{1 + (u * i) % 5}") for u in range(10) for i in range(10)]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(f"{tmp_path}/rating_lines.parquet")
+    assert jobs.als_numeric_ratings(spark, str(tmp_path)).first().n == 100
+    cells = vectors.factorize_matrix(spark, str(tmp_path)).collect()
+    assert len(cells) == 100 and {r.user for r in cells} == {big + u for u in range(10)}
+
+
 def test_model_jobs_on_tables(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     fit = jobs.als_fit(spark, sf).collect()

@@ -82,6 +82,19 @@ def dense_ids_by_kind(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def add_dense_ids(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_id``, a dense 32-bit id, for each of the ``columns``.
+
+    The factorisation models take 32-bit ids only; this lets them use keys of
+    any kind, such as 64-bit numbers.  Rows with a null key are dropped.
+    """
+    ids = dense_ids_by_kind(df, {c: c for c in columns})
+    for c in columns:
+        d = ids.where(F.col("kind") == c).select(F.col("label").alias(c), F.col("id").alias(f"{c}_id"))
+        df = df.join(d, c)
+    return df
+
+
 def _checked_int(c: Column) -> Column:
     return F.when(c <= _INT_MAX, c.cast("int")).otherwise(
         F.raise_error(F.lit("more than 2^31 distinct ids"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmill.operators.ratings import rmse
@@ -24,6 +25,8 @@ from webmill.operators.ratings import rmse
 # Ratings per ALS block: enough work per block that small inputs are not
 # split into many tiny tasks, and a bounded amount of memory per block.
 RATINGS_PER_BLOCK = 100_000
+# Users, and items, that one task scores against each other.
+FACTORS_PER_BLOCK = 2048
 # Concurrent fits of a parameter search.
 MAX_CONCURRENT_FITS = 16
 
@@ -128,41 +131,48 @@ def recommend_top_n(
 ) -> DataFrame:
     """Each model user's ``n`` best unrated items: ``user, position, item, score``.
 
-    ``rated`` holds the ``user, item`` pairs to skip.  A user who rated ``r``
-    items needs the model's ``n + r`` best items to be sure of ``n`` unrated
-    ones.  Users are grouped into tiers by ``r`` rounded up to a power of
-    two, and each tier asks the model's blocked top-k scorer for
-    ``n + 2^tier`` items, so the result is exact, no user-item pair is
-    materialised as a row, and a heavy rater does not widen everyone's list.
-    When one call sized for the largest tier would emit at most twice the
-    rows of the tiered calls, that single call is made instead.
+    ``rated`` holds the ``user, item`` pairs to skip; items with equal scores are
+    ordered by id.  Users and items are dealt into blocks of about
+    ``FACTORS_PER_BLOCK``.  A task scores one block of users against one of
+    items, leaves out the rated pairs and keeps ``n`` items per user, so neither
+    a heavy rater nor a tie can push an item out of the list.
     """
-    rated = rated.select(user, item).distinct()
-    counts = rated.groupBy(user).agg(F.count("*").alias("_r"))
-    users = model.userFactors.select(F.col("id").alias(user)).join(counts, user, "left")
-    tiered = users.select(
-        user, F.ceil(F.log2(F.greatest(F.coalesce("_r", F.lit(0)), F.lit(1)))).cast("int").alias("_tier")
-    )
-    sizes = {r["_tier"]: r["users"] for r in tiered.groupBy("_tier").agg(F.count("*").alias("users")).collect()}
-    tiers = sorted(sizes)
-    per_tier_rows = sum(users * (n + 2**t) for t, users in sizes.items())
-    one_call_rows = sum(sizes.values()) * (n + 2 ** max(tiers)) if tiers else 0
-    if tiers and one_call_rows <= 2 * per_tier_rows:
-        # Few heavy raters: one call sized for the largest tier is cheaper
-        # than a job per tier and emits at most twice as many rows.
-        parts = [model.recommendForUserSubset(tiered.select(user), n + 2 ** max(tiers))]
-    else:
-        parts = [
-            model.recommendForUserSubset(tiered.where(F.col("_tier") == t).select(user), n + 2**t) for t in tiers
-        ]
-    if not parts:
-        return model.userFactors.sparkSession.createDataFrame([], f"{user} int, position int, {item} int, score float")
-    recs = reduce(DataFrame.unionByName, parts)
-    scored = recs.select(user, F.inline("recommendations")).withColumnRenamed("rating", "score")
-    unrated = scored.join(rated, [user, item], "left_anti")
-    w = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item).asc())
-    return (
-        unrated.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= n)
-        .select(user, F.col("position").cast("int"), item, "score")
+    users, items = model.userFactors, model.itemFactors
+    user_blocks, item_blocks = (max(1, -(-f.count() // FACTORS_PER_BLOCK)) for f in (users, items))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("int")), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    left = users.select(block("id", user_blocks).alias("ub"), every(item_blocks).alias("ib"), F.lit(True).alias("is_user"), "id", "features")
+    right = items.select(every(user_blocks).alias("ub"), block("id", item_blocks).alias("ib"), F.lit(False).alias("is_user"), "id", "features")
+    skipped = rated.select(
+        block(user, user_blocks).alias("ub"), block(item, item_blocks).alias("ib"),
+        F.col(user).cast("int").alias("user"), F.col(item).cast("int").alias("item"),
     )
+
+    def best(factors: pd.DataFrame, skip: pd.DataFrame) -> pd.DataFrame:
+        factors = factors.sort_values("id")
+        own, others = factors[factors["is_user"]], factors[~factors["is_user"]]
+        if own.empty or others.empty:
+            return pd.DataFrame({"user": [], "item": [], "score": []})
+        a, b = (np.array(f["features"].tolist(), np.float64) for f in (own, others))
+        scores = (a @ b.T).astype(np.float32) + np.float32(0)  # no negative zeros
+        at = pd.Index(own["id"]).get_indexer(skip["user"]), pd.Index(others["id"]).get_indexer(skip["item"])
+        known = (at[0] >= 0) & (at[1] >= 0)
+        scores[at[0][known], at[1][known]] = -np.inf
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        found = pd.DataFrame({
+            "user": np.repeat(own["id"].to_numpy(), order.shape[1]),
+            "item": others["id"].to_numpy()[order.ravel()],
+            "score": np.take_along_axis(scores, order, 1).ravel(),
+        })
+        return found[found["score"] > -np.inf]
+
+    blocks = left.union(right).groupBy("ub", "ib").cogroup(skipped.groupBy("ub", "ib"))
+    found = blocks.applyInPandas(best, "user int, item int, score float")
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
+    found = found.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
+    return found.select(F.col("user").alias(user), "position", F.col("item").alias(item), "score")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from webmill.operators import ratings as ops
 from webmill.operators import recommend as rec
-from webmill.operators.ids import dense_ids_by_kind, encode_columns
+from webmill.operators.ids import add_dense_ids, dense_ids_by_kind, encode_columns
 from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
 from webmill.sources.tables import read_table
@@ -316,8 +316,7 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     rated = encode_columns(
         _ratings(spark, data_dir).select("user_id", "item_id"), prepared.users, {"user_id": "user"}
     )
-    # The rated pairs are read twice (tier sizes, then the anti-join): derive them once.
-    rated = cut_lineage(encode_columns(rated, prepared.items, {"item_id": "item"}).distinct())
+    rated = encode_columns(rated, prepared.items, {"item_id": "item"}).distinct()
     top = rec.recommend_top_n(model, rated, n)
     top = top.join(prepared.users.select(F.col("id").alias("user"), F.col("label").alias("user_id")), "user")
     top = top.join(prepared.items.select(F.col("id").alias("item"), F.col("label").alias("item_id")), "item")
@@ -366,9 +365,8 @@ def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_numeric_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit numeric ratings (rank 10, 10 iterations, lambda 0.01), save, reload, report training error."""
-    ratings = scan_ratings_csv(spark, data_dir).select(
-        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "rating"
-    )
+    numbered = add_dense_ids(scan_ratings_csv(spark, data_dir), ["user", "item"])
+    ratings = cut_lineage(numbered.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), "rating"))
     model = rec.als_fit(ratings, 10, 10, 0.01, SEED)
     reloaded = rec.save_model(model, job_dir(spark, "numeric_model", data_dir))
     scored = rec.als_predict(reloaded, ratings)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import cluster, matrix
+from webmill.operators.ids import add_dense_ids
 from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import sinks
 from webmill.sources.tables import read_table
@@ -96,15 +97,18 @@ def numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def factorize_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-2 regularised fit of the observed cells; both factor tables are saved."""
     out = job_dir(spark, "factorization", data_dir)
-    cells = numeric_cells(spark, data_dir)
-    ints = cells.select("line_no", F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
-                        "rating")
-    model = matrix.factorize_matrix(ints.select("user", "item", "rating"), FACTOR_RANK, FACTOR_BETA, seed=SEED)
-    sinks.sink_table(model.userFactors, f"{out}/user_factors")
-    sinks.sink_table(model.itemFactors, f"{out}/item_factors")
-    scored = model.transform(ints)
+    cells = cut_lineage(add_dense_ids(numeric_cells(spark, data_dir), ["user", "item"]))
+    numbered = cells.select(
+        "line_no", F.col("user").alias("user_key"), F.col("item").alias("item_key"),
+        F.col("user_id").alias("user"), F.col("item_id").alias("item"), "rating",
+    )
+    model = matrix.factorize_matrix(numbered.select("user", "item", "rating"), FACTOR_RANK, FACTOR_BETA, seed=SEED)
+    for kind, factors in (("user", model.userFactors), ("item", model.itemFactors)):
+        keys = numbered.select(F.col(kind).alias("id"), F.col(f"{kind}_key").alias("key")).distinct()
+        sinks.sink_table(factors.join(keys, "id").select(F.col("key").alias("id"), "features"), f"{out}/{kind}_factors")
+    scored = model.transform(numbered)
     return scored.select(
-        "line_no", F.col("user").cast("bigint"), F.col("item").cast("bigint"), "rating",
+        "line_no", F.col("user_key").alias("user"), F.col("item_key").alias("item"), "rating",
         F.col("prediction").cast("double").alias("estimate"),
     )
 
