@@ -7,6 +7,8 @@ from tests.oracle import assert_same, duck
 from webmill.operators import attributes as ops
 from webmill.operators.matrix import column_similarities
 from webmill.plans import attributes as jobs
+from webmill.plans.ratings import restaurant_ratings
+from webmill.sources.records import BUSINESS_SCHEMA, business_records
 
 SQL_CASES = [
     ("flatten_attributes", jobs.FLATTEN_ATTRIBUTES_SQL),
@@ -33,11 +35,12 @@ def test_collisions_and_codes(spark):
     # Made-up attribute maps: a nested key colliding with a top-level key and with another parent.
     rows = [
         ("b1", {"Wheelchair Accessible": "true", "Accessibility": '{"Wheelchair Accessible":false}',
-                "Zeta": '{"shared":"z"}', "Alpha": '{"shared":"a"}', "Noise Level": "very_loud"}),
-        ("b2", {}),
-        ("b3", None),
+                "Zeta": '{"shared":"z"}', "Alpha": '{"shared":"a"}', "Noise Level": "very_loud"},
+         ["Accessibility", "Zeta", "Alpha"]),
+        ("b2", {}, []),
+        ("b3", None, None),
     ]
-    df = spark.createDataFrame(rows, "business_id string, attributes map<string,string>")
+    df = spark.createDataFrame(rows, "business_id string, attributes map<string,string>, object_keys array<string>")
     flat = {(r.business_id, r.name): r.value for r in ops.flatten_attributes(df).collect()}
     assert flat == {
         ("b1", "Wheelchair Accessible"): "true",
@@ -53,6 +56,49 @@ def test_collisions_and_codes(spark):
     assert codes == {0: 2.0, 1: 2.0, 2: None, 3: 1.0, 4: None, 5: None}
 
 
+def test_attributes_keep_their_json_types(spark):
+    # Made-up attribute texts.
+    texts = {
+        "text like an object": r"""{"a": "{\"x\": true}", "b": "{'x': true}", "c": {"x": "{}"}}""",
+        "long numbers": '{"a": 12345678901234567890.123, "b": 12345678.5, "c": {"d": 0.12345678901234567891}, "e": 1.5}',
+        "junk after it": '{"a": 1} junk',
+        "single quotes": "{'a': 1}",
+        "a list": "[1]",
+        "empty": "{}",
+        "repeated key": '{"a": 1, "a": 2}',
+        "missing": None,
+    }
+    raw = spark.createDataFrame(
+        [(k, k, "x", ["Restaurants"], t, 1) for k, t in texts.items()], BUSINESS_SCHEMA
+    )
+    records = business_records(raw)
+    found = {r.business_id: r.attributes for r in records.where("business_id <> 'repeated key'").collect()}
+    assert found["text like an object"] == {"a": '{"x": true}', "b": "{'x': true}", "c": '{"x":"{}"}'}
+    assert found["long numbers"]["a"] == "12345678901234567890.123" and found["long numbers"]["b"] == "12345678.5"
+    assert found["long numbers"]["e"] == "1.5" and found["empty"] == {}
+    assert [found[k] for k in ("junk after it", "single quotes", "a list", "missing")] == [None] * 4
+    flat = {(r.business_id, r.name): r.value for r in ops.flatten_attributes(ops.restaurants(records)).collect()
+            if r.business_id in ("text like an object", "long numbers")}
+    assert flat == {
+        ("text like an object", "a"): '{"x": true}',
+        ("text like an object", "b"): "{'x': true}",
+        ("text like an object", "x"): "{}",
+        ("long numbers", "a"): "12345678901234567890.123",
+        ("long numbers", "b"): "12345678.5",
+        ("long numbers", "d"): "0.12345678901234567891",
+        ("long numbers", "e"): "1.5",
+    }
+
+
+def test_results_outlive_a_rerun(spark, data_root):
+    sf = os.path.join(data_root, "odd")
+    cells = jobs.align_attributes(spark, sf)
+    joined = cells.join(jobs.attribute_domains(spark, sf), "name")
+    assert joined.count() == cells.count() > 0
+    first = restaurant_ratings(spark, sf)
+    assert restaurant_ratings(spark, sf).count() == first.count() > 0
+
+
 def test_imputation_keeps_known_cells(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     coded = {(r.business_id, r.j): r.code for r in jobs.encode_ordinal(spark, sf).collect()}

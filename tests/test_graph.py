@@ -84,6 +84,15 @@ def test_back_edges_variant(spark):
     assert one == pytest.approx(brute_force(raw, 1), abs=1e-12)
 
 
+def test_links_of_a_hub_are_split(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LINKS_PER_SLICE", 4)
+    raw = [(1, i) for i in range(2, 30)] + [(i, 1) for i in range(2, 20)] + [(5, 6), (5, 6), (30, 5)]
+    edges = spark.createDataFrame(raw, "src bigint, dst bigint")
+    assert ops.dealt_edges(edges).where("src = 1").select("slice").distinct().count() > 3
+    got = {r.id: r.weight for r in ops.pagerank(edges, 4, tempfile.mkdtemp(prefix="run-")).collect()}
+    assert got == pytest.approx(brute_force(raw, 4), abs=1e-9)
+
+
 def test_single_node_graph(spark):
     edges = scan_edge_list(_lines(spark, ["7 7"]))
     got = ops.pagerank(edges, 3, tempfile.mkdtemp(prefix="run-")).collect()

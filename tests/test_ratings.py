@@ -26,6 +26,7 @@ SQL_CASES = [
     ("prepare_ratings", jobs.PREPARE_RATINGS_SQL),
     ("user_histories", jobs.USER_HISTORIES_SQL),
     ("explode_histories", jobs.EXPLODE_HISTORIES_SQL),
+    ("friend_recommendations", jobs.FRIEND_RECOMMENDATIONS_SQL),
     ("unrated_candidates", jobs.UNRATED_CANDIDATES_SQL),
     ("prediction_error", jobs.PREDICTION_ERROR_SQL),
     ("baseline_improvement", jobs.BASELINE_IMPROVEMENT_SQL),

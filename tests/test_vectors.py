@@ -6,7 +6,7 @@ import pytest
 from tests.oracle import assert_same, duck
 from webmill.operators import cluster, matrix
 from webmill.plans import vectors as jobs
-from webmill.sources.text import scan_matrix_entries, scan_vectors
+from webmill.sources.text import flag_rating_tuples, scan_matrix_entries, scan_vectors
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -47,6 +47,32 @@ def test_approx_close_to_exact_above_threshold(spark, data_root):
             assert abs(approx.get(key, 0.0) - value) < 0.15
 
 
+def test_cost_curve(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    data = np.array([r.features for r in jobs.points(spark, sf).collect()])
+    rows = jobs.kmeans_cost_curve(spark, sf, ks=(3, 40, 4096)).collect()
+    assert [(r.k, r.n) for r in rows] == [(k, len(data)) for k in (3, 40, 4096)]
+    assert rows[0].sum_squared > rows[1].sum_squared > rows[2].sum_squared >= 0
+    assert all(r.sum_distance**2 <= r.n * r.sum_squared * (1 + 1e-9) for r in rows)
+
+
+def test_cost_in_blocks(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=(50, 3))
+    centres = x[:7] + 0.1
+    points = spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>")
+    monkeypatch.setattr(cluster, "BLOCK_VALUES", 60)
+    got = cluster.kmeans_cost(points, centres).first()
+    nearest = np.sqrt(((x[:, None] - centres) ** 2).sum(2)).min(1)
+    assert got.sum_distance == pytest.approx(nearest.sum()) and got.sum_squared == pytest.approx((nearest**2).sum())
+
+
+def test_rating_tuple_scan(spark):
+    texts = ["(u,i,1.5)", " ((u,i,-1e-3)) ", "u,,2", "(u,i,nan)", "(u,i)", "", "junk", "(a b,i,3,4)"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    got = [tuple(r)[:3] for r in flag_rating_tuples(lines).where("ok").collect()]
+    assert got == [("u", "i", 1.5), ("u", "i", -0.001), ("u", "", 2.0)]
+
+
 def test_kmeans_laws(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     pts = jobs.points(spark, sf)

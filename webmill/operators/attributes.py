@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from webmill.operators.ids import dense_ids, sorted_index
 from webmill.operators.recommend import als_fit
+from webmill.sources.records import parse_attributes
 
 # The attribute left out of the vocabulary.
 EXCLUDED_ATTRIBUTES = ("Accepts Insurance",)
@@ -39,17 +40,18 @@ BINARY_CODES = {"0": 0, "1": 1}
 _SEP = "\u0000"
 
 
-def flatten_attribute_map(attrs: Column) -> Column:
+def flatten_attribute_map(attrs: Column, object_keys: Column) -> Column:
     """Lift nested objects of an attribute map one level; returns ``array<struct<name, value>>``.
 
-    A key whose value is a JSON object is replaced by the object's keys.
-    When names collide, a top-level key wins, then the key under the
+    A key whose value is a JSON object is replaced by the object's keys;
+    ``object_keys`` lists those keys.  Where it is NULL (the record repeats a
+    key), a value that reads as an object counts as one.  When names collide, a top-level key wins, then the key under the
     lowest parent name (code-point order).
     """
 
     def expand(e: Column) -> Column:
-        nested = F.from_json(e["value"], "map<string,string>")
-        is_object = e["value"].startswith("{") & nested.isNotNull()
+        nested = parse_attributes(e["value"])
+        is_object = F.coalesce(F.array_contains(object_keys, e["key"]), e["value"].startswith("{") & nested.isNotNull())
         lifted = F.transform(
             F.map_entries(nested),
             lambda c: F.struct(c["key"].alias("name"), F.lit(1).alias("level"), e["key"].alias("parent"),
@@ -71,14 +73,14 @@ def flatten_attribute_map(attrs: Column) -> Column:
 
 
 def restaurants(records: DataFrame) -> DataFrame:
-    """``business_id, attributes`` of the distinct restaurants of parsed business records."""
-    return records.where("is_restaurant").select("business_id", "attributes")
+    """``business_id, attributes, object_keys`` of the distinct restaurants of parsed business records."""
+    return records.where("is_restaurant").select("business_id", "attributes", "object_keys")
 
 
 def flatten_attributes(restaurant_records: DataFrame) -> DataFrame:
     """``business_id, name, value``: one row per restaurant and flattened name."""
     return restaurant_records.select(
-        "business_id", F.inline(flatten_attribute_map(F.col("attributes")))
+        "business_id", F.inline(flatten_attribute_map(F.col("attributes"), F.col("object_keys")))
     )
 
 

@@ -29,15 +29,22 @@ def kmeans_assign(model: KMeansModel, points: DataFrame, id_col: str = "line_no"
     return model.transform(data).select(id_col, F.col("prediction").cast("int").alias("cluster"))
 
 
+#: Numbers that a task holds at a time while it compares points with all centres.
+BLOCK_VALUES = 4_000_000
+
+
 def _nearest_cost(centres: np.ndarray):
+    step = max(1, BLOCK_VALUES // max(1, centres.size))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, total_sq = 0.0, 0.0
         for pdf in batches:
             if len(pdf):
                 x = np.vstack(pdf["features"].to_numpy()).astype(float)
-                d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                total += float(np.sqrt(d2).sum())
-                total_sq += float(d2.sum())
+                for at in range(0, len(x), step):
+                    d2 = ((x[at : at + step, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                    total += float(np.sqrt(d2).sum())
+                    total_sq += float(d2.sum())
         yield pd.DataFrame({"sum_distance": [total], "sum_squared": [total_sq]})
 
     return run

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAY, FOLLOW, CONSTANT = 0.05, 0.85, 0.10
+#: Out-links of one node that are kept together; a node with more is split into slices.
+LINKS_PER_SLICE = 100_000
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -37,6 +39,22 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
 
 
+def dealt_edges(edges: DataFrame) -> DataFrame:
+    """Distinct edges with a ``slice`` of their source, partitioned by both.
+
+    Cached like this they stay in place in every ranking step, and a hub's
+    links lie in several partitions.
+    """
+    e = distinct_edges(edges)
+    degree = e.groupBy("src").agg(F.count("*").alias("d"))
+    sliced = e.join(degree, "src").select("src", F.pmod(F.xxhash64("dst"), _slices(F.col("d"))).alias("slice"), "dst")
+    return sliced.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "slice")
+
+
+def _slices(degree: Column) -> Column:
+    return F.ceil(degree / LINKS_PER_SLICE).cast("bigint")
+
+
 def graph_adjacency(edges: DataFrame) -> DataFrame:
     """``id, targets, out_degree, weight`` for every node, sinks included.
 
@@ -81,11 +99,16 @@ def rank_step(nodes: DataFrame, edges: DataFrame, n_nodes: int, dangling: float,
     The senders' shares are joined to the edges (broadcast when the node
     table is small, a shuffle join otherwise); the shares arriving at each
     target and the target's own row are then combined in one aggregation,
-    partially aggregated before its single shuffle.
+    partially aggregated before its single shuffle.  Edges from
+    :func:`dealt_edges` are not shuffled again.
     """
-    shares = nodes.where(F.col("d") > 0).select(F.col("id").alias("src"), (F.col("w") / F.col("d")).alias("s"))
+    shares = nodes.where(F.col("d") > 0).select(F.col("id").alias("src"), (F.col("w") / F.col("d")).alias("s"), "d")
+    keys = ["src"]
+    if "slice" in edges.columns:
+        keys = ["src", "slice"]
+        shares = shares.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), _slices(F.col("d")) - 1)))
     none = F.lit(None)
-    inflow = edges.join(shares, "src").select(
+    inflow = edges.join(shares.drop("d"), keys).select(
         F.col("dst").alias("id"), "s", none.cast("bigint").alias("d"), none.cast("double").alias("w"),
         none.cast("double").alias("p"),
     )
@@ -144,7 +167,7 @@ def pagerank(
     the next step's dangling weight is observed while the step is written.
     """
     spark = edges.sparkSession
-    e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    e = dealt_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         state_dir = f"{state_dir}/{_fingerprint(e)}"
         start = _last_finished_step(spark, state_dir, iterations)

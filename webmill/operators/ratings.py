@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmill.operators.ids import dense_ids_by_kind, encode_columns, sorted_index
@@ -305,3 +305,20 @@ def improvement_pct(baseline: float | None, model_rmse: float | None) -> float |
     if baseline is None or model_rmse is None or baseline == 0:
         return None
     return 100.0 * (baseline - model_rmse) / baseline
+
+
+def friend_recommendations(friends: DataFrame, centred: DataFrame, rated: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, position, item_id, score, friends``: the ``n`` best items by the friends' mean rating.
+
+    ``friends`` has distinct ``user_id, friend_id`` rows.  Items that the user
+    has rated themselves are left out.  Ratings are summed per friend and item
+    before the join, so each friend sends one row per item.
+    """
+    sums = centred.groupBy(F.col("user_id").alias("friend_id"), "item_id").agg(F.sum("rating").alias("total"), F.count("*").alias("k"))
+    scored = friends.join(sums, "friend_id").groupBy("user_id", "item_id").agg(
+        (F.sum("total") / F.sum("k")).alias("score"), F.count("*").alias("friends")
+    )
+    new = scored.join(rated.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "item_id")
+    placed = new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    return placed.select("user_id", "position", "item_id", "score", "friends")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmill.operators.ratings import rmse
+from webmill.session import fresh_dir
 
 
 # Ratings per ALS block: enough work per block that small inputs are not
@@ -76,9 +77,16 @@ def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str) -> ALSModel:
-    """Save (replacing earlier output) and load the model back."""
-    model.write().overwrite().save(path)
-    return ALSModel.load(path)
+    """Save (replacing earlier output) and load the model back.
+
+    A loaded model reads its factors when they are used, so the returned one has
+    a folder of its own that later saves leave alone.
+    """
+    own = fresh_dir(model.userFactors.sparkSession, "models")
+    model.write().save(own)
+    loaded = ALSModel.load(own)
+    loaded.write().overwrite().save(path)
+    return loaded
 
 
 def _fit_and_score(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from webmill.operators import attributes as ops
 from webmill.operators.cluster import pic_cluster
 from webmill.operators.matrix import clamp_negatives, column_similarities
-from webmill.session import job_dir
+from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
 
 
@@ -33,17 +33,15 @@ def attribute_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Aligned cells and the vocabulary, written once per run and read back."""
-    out = job_dir(spark, "attribute_cells", data_dir)
+    """Aligned cells and the vocabulary, computed once per run."""
     rest = _restaurant_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flat = ops.flatten_attributes(rest)
-        sinks.sink_table(ops.attribute_vocabulary(flat), f"{out}/vocabulary")
-        vocab = spark.read.parquet(f"{out}/vocabulary")
-        sinks.sink_table(ops.align_attributes(rest.select("business_id"), flat, vocab), f"{out}/cells")
+        vocab = cut_lineage(ops.attribute_vocabulary(flat))
+        cells = cut_lineage(ops.align_attributes(rest.select("business_id"), flat, vocab))
     finally:
         rest.unpersist()
-    return spark.read.parquet(f"{out}/cells"), vocab
+    return cells, vocab
 
 
 def align_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +95,11 @@ def _similarity_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     out = job_dir(spark, "attribute_similarities", data_dir)
     cells, vocab = _aligned(spark, data_dir)
     width = vocab.count()
-    imputed = ops.impute_attributes(ops.encode_ordinal(cells))
-    sinks.sink_table(imputed, f"{out}/imputed")
+    imputed = cut_lineage(ops.impute_attributes(ops.encode_ordinal(cells)))
     vectors = ops.filter_complete_vectors(
-        clamp_negatives(ops.assemble_vectors(spark.read.parquet(f"{out}/imputed"), width, "value"))
+        clamp_negatives(ops.assemble_vectors(imputed, width, "value"))
     )
-    sims = column_similarities(vectors, width)
-    sinks.sink_table(sims, f"{out}/entries")
-    entries = spark.read.parquet(f"{out}/entries")
+    entries = sinks.publish(column_similarities(vectors, width), f"{out}/entries")
     text = entries.where(F.col("value").isNotNull()).select(
         F.format_string("MatrixEntry(%d, %d, %s)", "i", "j", F.col("value").cast("string")).alias("value")
     )
@@ -128,8 +123,7 @@ def pic_attribute_clusters(spark: SparkSession, data_dir: str, k: int = 2, itera
     )
     clusters = pic_cluster(affinities, k, iterations)
     named = clusters.join(vocab.select(F.col("j").cast("bigint").alias("id"), "name"), "id").select("name", "cluster")
-    sinks.sink_table(named, f"{out}/clusters")
-    return spark.read.parquet(f"{out}/clusters")
+    return sinks.publish(named, f"{out}/clusters")
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from webmill.operators import graph as ops
 from webmill.operators.ids import decode_ids, encode_columns, first_seen_ids as number_first_seen
 from webmill.session import job_dir
 from webmill.sources import sinks
+from webmill.sources.files import read_text_files
 from webmill.sources.tables import read_table
 from webmill.sources.text import scan_edge_list as scan_edges
 
@@ -56,6 +57,13 @@ def pagerank_top_pages(spark: SparkSession, data_dir: str, iterations: int = 20,
     return ops.top_ranked_nodes(pagerank(spark, data_dir, iterations), k)
 
 
+def link_files_ranking(spark: SparkSession, link_dir: str, iterations: int = 20, k: int = 100) -> DataFrame:
+    """:func:`pagerank_top_pages` over a folder of plain edge-list files."""
+    lines = read_text_files(spark, link_dir).select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    state = job_dir(spark, "link_files_ranking", link_dir, iterations, _STATE_VERSION)
+    return ops.top_ranked_nodes(ops.pagerank(scan_edges(lines), iterations, state), k)
+
+
 def _titled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_edges(read_table(spark, data_dir, "titled_links", "line_no", "line"), numeric=False)
 
@@ -81,8 +89,7 @@ def labelled_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20,
     """
     out = job_dir(spark, "labelled_pagerank", data_dir, iterations, _STATE_VERSION)
     edges = _titled_edges(spark, data_dir)
-    sinks.sink_table(number_first_seen(edges), f"{out}/dictionary")
-    dictionary = spark.read.parquet(f"{out}/dictionary")
+    dictionary = sinks.publish(number_first_seen(edges), f"{out}/dictionary")
     numeric = encode_columns(edges, dictionary, {"src": "src_id", "dst": "dst_id"}).select(
         "line_no", F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
     )

@@ -9,7 +9,7 @@ earlier output, so later jobs read fixed inputs.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webmill.operators import ratings as ops
@@ -18,7 +18,7 @@ from webmill.operators.ids import add_dense_ids, dense_ids_by_kind, encode_colum
 from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
 from webmill.sources.tables import read_table
-from webmill.sources.text import flag_ratings_csv, keep_ok
+from webmill.sources.text import flag_ratings_csv
 
 # The main program's model settings.
 MAIN_RANK, MAIN_ITERATIONS, MAIN_REG = 25, 25, 5.0
@@ -54,7 +54,7 @@ def business_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per business with parsed attributes; bad attribute text is quarantined."""
     raw = _businesses(spark, data_dir)
     sinks.sink_table(records.bad_attribute_records(raw), job_dir(spark, "business_quarantine", data_dir))
-    return records.business_records(raw)
+    return records.business_records(raw).drop("object_keys")
 
 
 def filter_category(spark: SparkSession, data_dir: str, category: str = "Restaurants") -> DataFrame:
@@ -80,8 +80,7 @@ def date_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records to bucketed restaurant ratings, written for the recommender."""
     out = job_dir(spark, "restaurant_ratings", data_dir)
-    sinks.sink_table(_ratings(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return sinks.publish(_ratings(spark, data_dir), out)
 
 
 def split_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,13 +164,11 @@ def _prepare(spark: SparkSession, data_dir: str, personal: bool = False) -> ops.
     out = job_dir(spark, "prepared_ratings", data_dir, personal)
     source = _appended(spark, data_dir) if personal else _ratings(spark, data_dir)
     prepared = ops.prepare_ratings(source)
-    sinks.sink_table(prepared.users, f"{out}/users")
-    sinks.sink_table(prepared.items, f"{out}/items")
-    sinks.sink_table(prepared.rows, f"{out}/splits", partition_by=["split"])
-    rows = spark.read.schema(
-        "review_id string, user int, item int, rating double, user_id string, item_id string, split string"
-    ).parquet(f"{out}/splits")
-    return ops.PreparedRatings(rows, spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items"))
+    return ops.PreparedRatings(
+        sinks.publish(prepared.rows, f"{out}/splits", partition_by=["split"]),
+        sinks.publish(prepared.users, f"{out}/users"),
+        sinks.publish(prepared.items, f"{out}/items"),
+    )
 
 
 def _split(prepared: ops.PreparedRatings, name: str) -> DataFrame:
@@ -193,6 +190,13 @@ def explode_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.explode_histories(ops.user_histories(_ratings(spark, data_dir)))
 
 
+def friend_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n restaurants that each reviewer's friends rate best, also for reviewers without ratings."""
+    ratings = cut_lineage(_ratings(spark, data_dir))
+    centred = ops.center_ratings(ratings, ops.user_mean_rating(ratings))
+    return ops.friend_recommendations(project_friends(spark, data_dir), centred, ratings, n)
+
+
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants the new user has not rated."""
     return ops.unrated_candidates(_appended(spark, data_dir))
@@ -352,15 +356,8 @@ def top_positions(scored: DataFrame, n: int, tie_cols: list[str]) -> DataFrame:
 
 def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric ratings from CSV lines; the kept and skipped line counts are written."""
-    out = job_dir(spark, "numeric_ratings", data_dir)
-    counts = Observation()
-    rows = keep_ok(flag_ratings_csv(read_table(spark, data_dir, "rating_lines", "line_no", "line")), counts)
-    sinks.sink_table(rows, f"{out}/rows")
-    report = counts.get
-    spark.createDataFrame([(report["lines"], report["skipped"])], "lines bigint, skipped bigint").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/scan_report")
-    return spark.read.parquet(f"{out}/rows")
+    lines = read_table(spark, data_dir, "rating_lines", "line_no", "line")
+    return sinks.publish_scan(flag_ratings_csv(lines), job_dir(spark, "numeric_ratings", data_dir))
 
 
 def als_numeric_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,3 +551,13 @@ WHERE len(parts) = 3
   AND regexp_full_match(trim(parts[3]), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(TRY_CAST(trim(parts[3]) AS DOUBLE))
 """
+
+FRIEND_RECOMMENDATIONS_SQL = f"""
+WITH f AS ({PROJECT_FRIENDS_SQL}), c AS ({CENTER_RATINGS_SQL}), r AS ({RESTAURANT_RATINGS_SQL}),
+s AS (SELECT f.user_id, c.item_id, avg(c.rating) AS score, count(DISTINCT f.friend_id) AS friends
+      FROM f JOIN c ON c.user_id = f.friend_id
+      WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = f.user_id AND r.item_id = c.item_id)
+      GROUP BY f.user_id, c.item_id),
+p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS position FROM s)
+SELECT user_id, CAST(position AS INTEGER) AS position, item_id, score, friends FROM p WHERE position <= 10
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webmill.operators import search as ops
-from webmill.session import job_dir, spread
+from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import awards
 from webmill.sources.records import AWARD_TEXT_SCHEMA, read_records
 
@@ -27,7 +27,7 @@ def award_records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON document per award (replacing earlier output) and read them back."""
     out = job_dir(spark, "award_json", data_dir)
     awards.award_json_lines(scan_award_records(spark, data_dir)).write.mode("overwrite").text(out)
-    return awards.read_award_json(spark.read.text(out))
+    return awards.read_award_json(cut_lineage(spark.read.text(out)))
 
 
 def search_match(spark: SparkSession, data_dir: str) -> DataFrame:

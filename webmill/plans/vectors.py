@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import cluster, matrix
@@ -10,28 +10,23 @@ from webmill.operators.ids import add_dense_ids
 from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import sinks
 from webmill.sources.tables import read_table
-from webmill.sources.text import flag_vectors, keep_ok
+from webmill.sources.text import flag_vectors
 from webmill.sources.text import scan_ratings_csv as scan_ratings_lines
 from webmill.sources.text import scan_vectors as scan_vector_lines
 
 # Point width of the feature vectors, and k-means settings.
 POINT_WIDTH = 8
 KMEANS_K, KMEANS_ITERATIONS, SEED = 100, 10, 42
+# Numbers of clusters whose costs are compared.
+CURVE_KS = (100, 1024, 2048, 4096)
 # Factorisation settings: rank and regularisation.
 FACTOR_RANK, FACTOR_BETA = 2, 0.02
 
 
 def scan_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed vectors, written with a report of the line and skipped-line counts."""
-    out = job_dir(spark, "vectors", data_dir)
-    counts = Observation()
-    rows = keep_ok(flag_vectors(read_table(spark, data_dir, "point_lines", "line_no", "line")), counts)
-    sinks.sink_table(rows, f"{out}/rows")
-    report = counts.get
-    spark.createDataFrame([(report["lines"], report["skipped"])], "lines bigint, skipped bigint").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/scan_report")
-    return spark.read.parquet(f"{out}/rows")
+    lines = read_table(spark, data_dir, "point_lines", "line_no", "line")
+    return sinks.publish_scan(flag_vectors(lines), job_dir(spark, "vectors", data_dir))
 
 
 def parsed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +84,20 @@ def kmeans_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kmeans_cost_curve(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = CURVE_KS) -> DataFrame:
+    """Both cost sums of k-means for each number of clusters, to choose one; zero without points."""
+    pts = cut_lineage(spread(points(spark, data_dir)))
+    n = pts.count()
+    rows = []
+    for k in ks:
+        costs = (0.0, 0.0)
+        if n:
+            model = cluster.kmeans_fit(pts, k, KMEANS_ITERATIONS, SEED)
+            costs = tuple(cluster.kmeans_cost(pts, model.clusterCenters()).first())
+        rows.append((k, n, *costs))
+    return spark.createDataFrame(rows, "k int, n bigint, sum_distance double, sum_squared double")
+
+
 def numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed cells ``line_no, user, item, rating`` of the numeric ratings (rating > 0)."""
     return matrix.positive_cells(scan_ratings_lines(read_table(spark, data_dir, "rating_lines", "line_no", "line")))

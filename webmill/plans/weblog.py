@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from webmill.operators import weblog as ops
 from webmill.operators.ids import sorted_index
-from webmill.session import job_dir, spread
+from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import sinks
 from webmill.sources import weblog as src
+from webmill.sources.files import read_text_files
 from webmill.sources.tables import read_table, table_path
 from webmill.streaming import weblog as stream
 
@@ -48,9 +49,7 @@ def scan_access_log_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine: distinct lines the pattern rejects, written as a table."""
     out = out_dir or job_dir(spark, "quarantine", data_dir)
-    rejected = src.rejected_log_lines(_lines(spark, data_dir))
-    sinks.sink_table(rejected, out)
-    return spark.read.parquet(out)
+    return sinks.publish(src.rejected_log_lines(_lines(spark, data_dir)), out)
 
 
 def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +106,13 @@ _FOLDER_COLUMNS = {
 }
 
 
-def _sections(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+def _sections(counted: DataFrame) -> dict[str, DataFrame]:
     """Parse the log once, count it once, and write the small count table.
 
     All four keyed results are derived from the written counts, so the log
     itself is read, parsed, de-duplicated and aggregated exactly once.
     """
-    sinks.sink_table(ops.traffic_counts(_counted(spark, data_dir)), f"{out}/counts")
-    return ops.sections_from_counts(spark.read.parquet(f"{out}/counts"))
+    return ops.sections_from_counts(cut_lineage(ops.traffic_counts(counted)))
 
 
 def _write_key_counts(sections: dict[str, DataFrame], out: str) -> None:
@@ -130,7 +128,18 @@ def traffic_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str
     views, the top URLs and the top clients as ``section, key, n``.
     """
     out = out_dir or job_dir(spark, "traffic_report", data_dir, k)
-    sections = _sections(spark, data_dir, out)
+    return _report(_counted(spark, data_dir), k, out)
+
+
+def log_files_report(spark: SparkSession, log_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """:func:`traffic_report` over a folder of plain log files; every line of every file counts once."""
+    files = read_text_files(spark, log_dir)
+    lines = spread(files.select("file_name", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")))
+    return _report(src.counted_lines(lines), k, out_dir or job_dir(spark, "log_files_report", log_dir, k))
+
+
+def _report(counted: DataFrame, k: int, out: str) -> DataFrame:
+    sections = _sections(counted)
     _write_key_counts(sections, out)
     return ops.report_from_sections(sections, k)
 
@@ -138,10 +147,10 @@ def traffic_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str
 def sink_key_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four key-count folders and read them back as numbered lines."""
     out = out_dir or job_dir(spark, "key_counts", data_dir)
-    _write_key_counts(_sections(spark, data_dir, out), out)
+    _write_key_counts(_sections(_counted(spark, data_dir)), out)
     parts = []
     for folder in KEY_COUNT_FOLDERS:
-        lines = sinks.read_key_count_folder(spark, f"{out}/{folder}")
+        lines = cut_lineage(sinks.read_key_count_folder(spark, f"{out}/{folder}"))
         numbered = sorted_index(lines, ["key"], "position")
         parts.append(
             numbered.select(
@@ -155,16 +164,12 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load raw lines into a day-partitioned parsed table and a quarantine.
 
     Both tables are overwritten, so a rerun leaves the same two tables.
-    Returns the parsed table as read back from storage.
+    Returns the parsed table.
     """
     out = out_dir or job_dir(spark, "ingest", data_dir)
     lines = _lines(spark, data_dir)
-    sinks.sink_table(src.scan_access_log(lines), f"{out}/parsed", partition_by=["day"])
+    parsed = sinks.publish(src.scan_access_log(lines), f"{out}/parsed", partition_by=["day"])
     sinks.sink_table(src.rejected_log_lines(lines), f"{out}/quarantine")
-    parsed = (
-        spark.read.schema("file_name string, line_no bigint, ip string, url string, day date")
-        .parquet(f"{out}/parsed")
-    )
     return parsed.select("file_name", "line_no", "ip", "day", "url")
 
 

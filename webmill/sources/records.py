@@ -33,16 +33,39 @@ def read_records(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def _typed_values(text: Column) -> Column:
+    """Values of a JSON object with their types; NULL for other text and for repeated keys."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+
+
 def parse_attributes(text: Column) -> Column:
     """JSON object text to ``map<string,string>``; NULL when not a JSON object."""
     # Inside brackets, text after the object makes the whole value malformed.
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+
+    def exact(both: Column) -> Column:
+        """Decimals that a double cannot hold, or would print with an exponent, in full, in nested objects too."""
+
+        def value(key: Column, found: Column) -> Column:
+            typed = both["typed"][key]
+            is_long = found.rlike(r"[0-9.]{17}|[0-9]E-?[0-9]") & F.schema_of_variant(typed).rlike("^(DECIMAL|OBJECT)")
+            return F.when(is_long, typed.cast("string")).otherwise(found)
+
+        return F.when(F.size(both["parsed"]) == 1, F.transform_values(both["parsed"][0], value))
+
+    return F.transform(F.array(F.struct(parsed.alias("parsed"), _typed_values(text).alias("typed"))), exact)[0]
+
+
+def object_keys(text: Column) -> Column:
+    """Keys of a JSON object whose values are objects themselves, not text that looks like one."""
+    return F.map_keys(F.map_filter(_typed_values(text), lambda _, v: F.schema_of_variant(v).startswith("OBJECT")))
 
 
 def business_records(businesses: DataFrame, category: str = "Restaurants") -> DataFrame:
     """One row per business with parsed attributes and an ``is_restaurant`` flag.
 
+    ``object_keys`` names the attributes whose values are JSON objects.
+
     Copies of a business row are identical, so any one is kept.
     """
     return (
@@ -54,6 +77,7 @@ def business_records(businesses: DataFrame, category: str = "Restaurants") -> Da
             "city",
             "categories",
             parse_attributes(F.col("attributes")).alias("attributes"),
+            object_keys(F.col("attributes")).alias("object_keys"),
             F.coalesce(F.array_contains("categories", category), F.lit(False)).alias("is_restaurant"),
         )
     )

@@ -1,14 +1,19 @@
 """Writing results: key-count text folders, tables and JSON documents.
 
 Every writer replaces earlier output at its path (``mode('overwrite')``),
-so rerunning a job leaves the same files, never doubled ones.
+so rerunning a job leaves the same files, never doubled ones.  A job that
+returns what it wrote uses :func:`publish`, so that a later run does not
+take the files away from under an earlier result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from webmill.session import cut_lineage
+from webmill.sources.text import keep_ok
+
 
 def key_count_lines(df: DataFrame, key: str, n: str) -> DataFrame:
     """``key<TAB>n`` text lines, with the key kept for ordering."""
@@ -46,6 +51,30 @@ def sink_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
     w.save(path)
 
 
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Save a table, replacing earlier output, and return its rows from a folder of this run.
+
+    Rows are computed once.  A partitioned table is rebalanced by its partition
+    columns first, so each value gets few files and a large one is split.
+    """
+    rows = cut_lineage(df)
+    dealt = rows.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else rows
+    sink_table(dealt, path, partition_by=partition_by)
+    return rows
+
+
+def publish_scan(flagged: DataFrame, path: str) -> DataFrame:
+    """Publish the rows of a line scan, with the numbers of lines read and skipped beside them.
+
+    ``flagged`` has an ``ok`` column that tells which lines are kept.
+    """
+    counts = Observation()
+    rows = publish(keep_ok(flagged, counts), f"{path}/rows")
+    report = [(counts.get["lines"], counts.get["skipped"])]
+    sink_table(df=rows.sparkSession.createDataFrame(report, "lines bigint, skipped bigint"), path=f"{path}/scan_report")
+    return rows
+
+
 def sink_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, replacing earlier output.
 

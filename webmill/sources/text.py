@@ -125,6 +125,22 @@ def scan_ratings_csv(lines: DataFrame) -> DataFrame:
     return keep_ok(flag_ratings_csv(lines))
 
 
+def flag_rating_tuples(lines: DataFrame) -> DataFrame:
+    """Parse ``(user,item,rating)`` text into typed columns with an ``ok`` flag.
+
+    Outer white space and then all outer parentheses are removed; the line
+    needs exactly three parts, the last a finite decimal number.
+    """
+    fields = F.split(F.regexp_replace(strip_ws(F.col("line")), r"^[()]+|[()]+$", ""), ",")
+    rating = parse_double(F.get(fields, 2))
+    return lines.select(
+        F.get(fields, 0).alias("user_id"),
+        F.get(fields, 1).alias("item_id"),
+        rating.alias("rating"),
+        F.coalesce((F.size(fields) == 3) & _finite(rating), F.lit(False)).alias("ok"),
+    )
+
+
 # A similarity entry as written by the similarity job.
 MATRIX_ENTRY_PATTERN = r"^\s*MatrixEntry\(\s*([+-]?\d+)\s*,\s*([+-]?\d+)\s*,\s*([^,()\s]+)\s*\)\s*$"
 
