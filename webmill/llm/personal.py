@@ -3,10 +3,13 @@
 Four strict patterns with checks (value ranges, digit counts, the Luhn check
 digit) find mail addresses, IP addresses, card and phone numbers.  Beside them,
 generous generators propose every span that could be a number or an address of
-a person, overlapping ones too.  Boosted trees learn from the proposals that
-the strict patterns confirm what such spans and their surroundings look like,
-without seeing the marks that the strict patterns rely on.  A proposal that
-the trees rate above the calibrated threshold of its kind is reported as well.
+a person, overlapping ones too.  Boosted trees learn to tell the proposals that
+the strict patterns confirm from those known to be harmless, such as dates,
+versions and prices, without seeing the marks that the strict patterns rely on.
+All other proposals are undecided and teach the trees nothing.  They are
+reported when the trees rate them as high as nearly all confirmed ones of their
+form, however many they are.  A few common ways to write such data are always
+learned from, so a text collection without any confirmed span has a scale too.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.llm.spans import find_spans, overlaps
@@ -29,13 +32,31 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 GENEROUS = {
-    "address": r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{2,64}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{2,64}+)*+",
+    "address": r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{2,64}+(?:(?: ?\. (?=[a-z])| ?\.| ?\(dot\) ?| ?\[dot\] ?)[A-Za-z0-9-]{2,64}+)*+",
     "number": r"(?<![0-9])[(]?[0-9][ ().0-9/-]{4,30}[0-9](?![0-9])",
 }
-#: Proposals that the trees are trained on, and again as many to calibrate them.
-MAX_TRAINING = 50_000
-#: Share of the proposals above a threshold that the strict patterns must confirm.
-PRECISION = 0.9
+#: Share of the confirmed proposals of a form that its threshold lets through.
+RECOVERED = 0.95
+_GROUP = r"(?:0|[1-9][0-9]{0,2})"
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[5-9]|20)[0-9]{2}"
+#: Whole numbers that are no personal data: dates with or without a time, spans of years, versions and amounts.
+HARMLESS = "|".join([
+    rf"{_YEAR}([-/.]){_MONTH}\1{_DAY}(?: [0-9]{{1,2}})?",
+    rf"(?:{_DAY}([-/.]){_MONTH}\2|{_MONTH}([-/.]){_DAY}\3){_YEAR}(?: [0-9]{{1,2}})?",
+    rf"{_YEAR} ?[-/] ?{_YEAR}",
+    rf"{_GROUP}(?:\.{_GROUP}){{2,3}}",
+    r"[0-9]+\.[0-9]+",
+    r"[1-9][0-9]{0,2}(?: [0-9]{3})+\.[0-9]{2}",
+])
+#: Common ways to write numbers and addresses of persons, and harmless ones: kind, whether personal, forms.
+EXAMPLES = [
+    ("number", 1, "(555) 010-9999|555-010-9999|555.010.9999|555 010 9999|5550109999|1-555-010-9999|010-9999|030/1234567"),
+    ("number", 1, "0171 1234567|030 12345678|01 23 45 67 89|020 7946 0958|07700 900123|0049 30 1234567|3782 822463 10005"),
+    ("number", 0, "2024-01-05|05.01.2024|1/25/2024|2024-01-05 10|1990-2000|10.15.7|2.11.0.3|1249.99|1 249.99|12.5031|1.250.000"),
+    ("address", 1, "ann@example.org|ann.b@mail.example.com|a_b7@example.co.uk|ann (at) example (dot) org|ann @ example.org"),
+    ("address", 0, "bob @ noon|tool@18.2.0|all@once|me (at) home|2@50"),
+]
+AROUND = [("", ""), ("Please write to ", " today"), ("it is ", ", or"), ("see ", ".")]
 
 
 def _digits(text: Column) -> Column:
@@ -65,9 +86,41 @@ def _valid() -> Column:
     )
 
 
-def _features(spans: DataFrame) -> dict[str, Column]:
+def _plain() -> Column:
+    """A proposal with the usual signs where an address spells them out or sets them apart."""
+    at = F.regexp_replace("match", r" ?(?:@|\(at\)|\[at\]) ?", "@")
+    return F.when(F.col("kind") == "address", F.regexp_replace(at, r" ?(?:\.|\(dot\)|\[dot\]) ?", ".")).otherwise(F.col("match"))
+
+
+def _harmless() -> Column:
+    """Whether a proposal is known to be no personal data."""
+    match, digits = F.col("match"), _digits(F.col("match"))
+    priced = F.col("before").rlike(r"[$€£¥] ?$") | F.col("after").rlike(r"^ ?[$€£¥%]")
+    within = F.col("before").rlike("[A-Za-z]$") & F.col("after").rlike("^[A-Za-z]")
+    # Too long for a phone number, and not the check digit of a card.
+    no_card = F.length(digits).between(16, 19) & ~_luhn(digits)
+    number = match.rlike(f"^(?:{HARMLESS})$") | priced | within | no_card
+    return F.when(F.col("kind") == "number", number).otherwise(~_plain().rlike(r"@.*\.[A-Za-z][A-Za-z0-9-]*[A-Za-z]$"))
+
+
+def _form() -> Column:
+    """Proposals of one form share a threshold."""
+    return (
+        F.when(F.col("kind") == "address", "address")
+        .when(F.col("match").rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"), "ip")
+        .when(F.length(_digits(F.col("match"))) > 15, "card")
+        .otherwise("phone")
+    )
+
+
+def _examples(spark: SparkSession) -> DataFrame:
+    rows = [(kind, m, b, a, label) for kind, label, forms in EXAMPLES for m in forms.split("|") for b, a in AROUND]
+    return spark.createDataFrame(rows, "kind string, match string, before string, after string, label int").coalesce(1)
+
+
+def _features() -> dict[str, Column]:
     """Format and context of a proposal."""
-    match, before, after = F.col("match"), F.col("before"), F.col("after")
+    match, before, after = _plain(), F.col("before"), F.col("after")
 
     def count(pattern: str) -> Column:
         return F.length(F.regexp_replace(match, pattern, ""))
@@ -93,55 +146,61 @@ def _features(spans: DataFrame) -> dict[str, Column]:
     }
 
 
-def find_personal_data(docs: DataFrame, trees: int = 10) -> DataFrame:
+def find_personal_data(docs: DataFrame, trees: int = 20) -> DataFrame:
     """Spans of personal data: ``row, doc_id, kind, start, end, match, strict``.
 
     A document without any has one row whose ``kind`` is null, and ``row`` tells
     rows with the same id apart.  A null text counts as empty.  ``strict`` spans
     match one of the four patterns; the others (``address`` and ``number``) are
-    proposals that overlap no strict span and that the trees accept.
+    undecided proposals, which overlap no strict span, that the trees accept.
     """
     found = find_spans(docs, STRICT | GENEROUS)
     strict = F.col("kind").isin(*STRICT)
     checked = found.where(F.col("kind").isNotNull() & (~strict | _valid())).withColumn("strict", strict)
-    checked = cut_lineage(checked.withColumn("label", overlaps("strict").cast("int")))
-    proposals = checked.where("NOT strict")
-    features = _features(proposals)
-    proposals = cut_lineage(proposals.withColumns(features))
+    checked = cut_lineage(checked.withColumn("confirmed", overlaps("strict")))
+    label = F.when(F.col("confirmed"), 1).when(_harmless(), 0)
+    proposals = checked.where("NOT strict").withColumn("label", label).withColumn("example", F.lit(False))
+    examples = _examples(docs.sparkSession).withColumn("example", F.lit(True))
+    features = _features()
+    proposals = proposals.unionByName(examples, allowMissingColumns=True)
+    proposals = cut_lineage(proposals.withColumn("form", _form()).withColumns(features))
 
     columns = ["row", "doc_id", "kind", "start", "end", "match", "strict"]
     spans = checked.where("strict").select(*columns)
-    accepted = _accepted(proposals, list(features), trees)
-    if accepted is not None:
-        spans = spans.union(accepted.select(*columns))
+    if not proposals.where("label IS NULL").isEmpty():
+        spans = spans.union(_accepted(proposals, list(features), trees).select(*columns))
     rows = found.select("row", "doc_id").distinct()
     return rows.join(spans.drop("doc_id"), "row", "left")
 
 
-def _accepted(proposals: DataFrame, features: list[str], trees: int) -> DataFrame | None:
-    """Unconfirmed proposals that the trees rate like confirmed ones."""
-    counts = {r["label"]: r["count"] for r in proposals.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None  # nothing to add, or nothing to learn from
-    share = min(1.0, MAX_TRAINING / sum(counts.values()))
-    place = F.pmod(F.xxhash64("match", "before"), F.lit(1_000_000)) / 1e6
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(proposals.withColumn("place", place))
-    training = vectors.where(F.col("place") < share / 2)
-    if training.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=0).fit(training)
+def _accepted(proposals: DataFrame, features: list[str], trees: int) -> DataFrame:
+    """Undecided proposals that the trees rate like confirmed ones."""
+    # What an IP address or a card of the usual length looks like is known in full: nothing is left to learn.
+    known = F.col("label").isNotNull() & ((F.col("label") == 0) | F.col("form").isin("address", "phone"))
+    group = F.concat_ws(" ", "kind", "label", "example")
+    place = F.pmod(F.xxhash64("match", "before"), F.lit(2))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(proposals)
+    vectors = vectors.withColumns({"known": known, "group": group, "held": ~F.col("example") & (place == 1)})
+    training = vectors.where("known AND NOT held")
+    # Each group weighs the same, whatever its size; there are at most eight.
+    sizes = {r["group"]: r["count"] for r in training.groupBy("group").count().collect()}
+    weights = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, 1000.0 / n)])
+    training = training.withColumn("weight", weights[F.col("group")])
+    model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=0, weightCol="weight").fit(training)
     rated = model.transform(vectors).withColumn("rating", F.round(vector_to_array("probability")[1], 2))
 
-    # Calibration on the other half: ratings have two digits, so this is at most 101 rows a kind.
-    held = rated.where(F.col("place") >= share / 2).groupBy("kind", "rating").agg(F.sum("label").alias("hits"), F.count("label").alias("n"))
+    # Calibration on the examples and the other half: at most 101 rows a group.
+    held = rated.where("known AND label = 1 AND (held OR example)").groupBy("form", "group", "rating").count().collect()
+    totals: dict[tuple[str, str], int] = {}
+    for r in held:
+        totals[r["form"], r["group"]] = totals.get((r["form"], r["group"]), 0) + r["count"]
     thresholds: dict[str, float] = {}
-    seen: dict[str, tuple[int, int]] = {}
-    for r in sorted(held.collect(), key=lambda r: -r["rating"]):
-        hits, n = seen.get(r["kind"], (0, 0))
-        seen[r["kind"]] = hits, n = hits + r["hits"], n + r["n"]
-        if hits >= PRECISION * n:
-            thresholds[r["kind"]] = r["rating"]
-    if not thresholds:
-        return None
-    least = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])[F.col("kind")]
-    return rated.where((F.col("label") == 0) & (F.col("rating") >= least))
+    for (form, name), total in totals.items():
+        so_far = 0
+        for r in sorted((r for r in held if (r["form"], r["group"]) == (form, name)), key=lambda r: -r["rating"]):
+            so_far += r["count"]
+            if so_far >= RECOVERED * total:
+                thresholds[form] = min(r["rating"], thresholds.get(form, 1.0))
+                break
+    least = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
+    return rated.where(F.col("label").isNull() & (F.col("rating") >= F.coalesce(least[F.col("form")], least["phone"])))
