@@ -44,6 +44,7 @@ ALPHABETS = {
     "[0-9A-F]+": "0123456789ABCDEF",
     "[A-Z2-7]+": LETTERS.upper() + "234567",
     "[a-z]+": LETTERS,
+    "[a-z2-7]+": LETTERS + "234567",
     "[a-z0-9]+": LETTERS + "0123456789",
     "[A-Za-z0-9]+": LETTERS + LETTERS.upper() + "0123456789",
     ".*": LETTERS + LETTERS.upper() + "0123456789+/-_=",
@@ -70,6 +71,7 @@ def _built(spark: SparkSession) -> DataFrame:
     styles = [
         lambda w: w,
         lambda w: w + str(draw.randrange(1, 100)) * (draw.random() < 0.3),
+        lambda w: w + draw.choice("234567") * (draw.random() < 0.3),
         lambda w: w.capitalize() + number() * (draw.random() < 0.1),
         lambda w: draw.choice([w, w, w.capitalize(), number()]) + draw.choice("-_/"),
         lambda w: w.upper() + draw.choice(["", "", "2", "37"]),
