@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmill.llm import credentials, exact, language, lines, mixing, near, packing, personal, toxicity
+from webmill.llm import alignment, credentials, exact, fertility, language, lines, mixing, near, packing, personal, toxicity
 from webmill.llm.spans import joined
 from webmill.llm.text import crc_fold, whole, words
 from webmill.session import cut_lineage
@@ -104,3 +104,16 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their correspondence is."""
+    aligned = alignment.align(read_table(spark, sf_dir, "documents", "doc_id", "text"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(_sha256("groups"))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def readable_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the word rules and are cut by tokenizers like their peers."""
+    judged = fertility.judge(read_table(spark, sf_dir, "documents", "doc_id", "text", "lang"))
+    return judged.select("doc_id", *fertility.COUNTS, "base_failed", "kept", "outliers")
