@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from webmill.sources import files
 from webmill.sources.records import REVIEW_SCHEMA
 from webmill.sources.weblog import scan_access_log
@@ -27,14 +29,41 @@ def test_log_files_with_line_numbers(spark):
     assert files.read_text_files(spark, folder).count() == 3
 
 
-def test_json_and_csv_readers(spark):
+def test_line_numbers_of_a_file_read_in_blocks(spark):
+    """A file cut into many blocks gets the numbers of a plain read; no task holds it whole."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    texts = {"big.log": [f"line {i} " + "x" * (i % 97) for i in range(3000)], "small.log": ["", "one", "", "two"]}
+    for name, lines in texts.items():
+        _write(folder, name, "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        found = files.read_log_files(spark, folder)
+        parts = found.where("file_name = 'big.log'").select(F.spark_partition_id()).distinct()
+        assert parts.count() > 10
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+
+
+def test_json_records_and_quarantine(spark):
+    """Made-up records for the test; only lines that are one JSON object are records."""
+    good = '{"review_id": "r1", "user_id": "u", "business_id": "b", "stars": 4, "date": "2030-01-01"}'
+    bad = ["junk", "[1]", '"text"', good + " x", '[{"stars": 1}]', "{", "12"]
+    path = _write(tempfile.mkdtemp(prefix="run-"), "r.json", "\n".join([good, "", "  ", *bad, "{}"]) + "\n")
+    records, rejected = files.read_json_records(spark, path, REVIEW_SCHEMA)
+    assert sorted((r.review_id or "", r.stars or 0, r.text) for r in records.collect()) == [("", 0, None), ("r1", 4, None)]
+    assert sorted(r.value for r in rejected.collect()) == sorted(bad)
+
+
+def test_rating_lines_and_quarantine(spark):
+    """Made-up rating lines for the test."""
     folder = tempfile.mkdtemp(prefix="run-")
-    # Made-up records for the test.
-    _write(folder, "r.json", '{"review_id": "r1", "user_id": "u", "business_id": "b", "stars": 4, "date": "2030-01-01"}\n')
-    rows = files.read_json_records(spark, os.path.join(folder, "r.json"), REVIEW_SCHEMA).collect()
-    assert rows[0].review_id == "r1" and rows[0].text is None
-    _write(folder, "n.csv", "1,2,3.5\n 4 , 5 , 1.0\nx,y,z\n")
-    got = sorted(tuple(r) for r in files.read_ratings_csv(spark, os.path.join(folder, "n.csv"), "numeric").collect())
-    assert got == [(1, 2, 3.5), (4, 5, 1.0)]
-    _write(folder, "p.csv", "itemA,5\nitemB,3\n")
-    assert files.read_ratings_csv(spark, os.path.join(folder, "p.csv"), "personal").count() == 2
+    bad = ["junk", "10,u,i,3", "1,u,i,3.5", "1,u,i", "1,u,i,3,4", "x,u,i,1", ",,,"]
+    path = _write(folder, "all.csv", "\n".join([" 3,u,\"i\",5 ", "3,u,\"i\",5", "", *bad]))
+    kept, rejected = files.read_rating_lines(spark, path)
+    assert [tuple(r) for r in kept.collect()] == [(3, "u", '"i"', 5)] * 2
+    assert sorted(r.value for r in rejected.collect()) == sorted(bad)
+    kept, rejected = files.read_rating_lines(spark, _write(folder, "mine.csv", "itemA,5\nitemB,3\n1,2,3,4\n"), personal=True)
+    assert sorted((r.bucket, r.user_id, r.item_id, r.stars) for r in kept.collect()) == [(0, "0" * 21, "itemA", 5), (0, "0" * 21, "itemB", 3)]
+    assert [r.value for r in rejected.collect()] == ["1,2,3,4"]

@@ -27,6 +27,7 @@ SQL_CASES = [
     ("user_histories", jobs.USER_HISTORIES_SQL),
     ("explode_histories", jobs.EXPLODE_HISTORIES_SQL),
     ("friend_recommendations", jobs.FRIEND_RECOMMENDATIONS_SQL),
+    ("similar_restaurants", jobs.SIMILAR_RESTAURANTS_SQL),
     ("unrated_candidates", jobs.UNRATED_CANDIDATES_SQL),
     ("prediction_error", jobs.PREDICTION_ERROR_SQL),
     ("baseline_improvement", jobs.BASELINE_IMPROVEMENT_SQL),
@@ -75,3 +76,13 @@ def test_attribute_text_must_be_one_json_object(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.m for r in rows.select("i", parse_attributes(rows["t"]).alias("m")).collect()}
     assert [i for i in got if got[i] is not None] == [0, 7]
+
+
+def test_similar_items_of_a_user_with_many_ratings(spark):
+    """Made-up ratings; slices of two items find the same pairs as one slice."""
+    rows = [("heavy", f"i{i:02}", float(i % 5 - 2)) for i in range(40)] + [(f"u{i % 7}", f"i{i:02}", float(i % 3 - 1)) for i in range(40)]
+    rated = spark.createDataFrame(rows + rows[:5], "user_id string, item_id string, rating double")
+    whole = sorted(map(tuple, ops.similar_items(rated, k=50).collect()))
+    sliced = sorted(map(tuple, ops.similar_items(rated, k=50, slice_items=2).collect()))
+    assert [r[:3] for r in whole] == [r[:3] for r in sliced] and len(whole) > 300
+    assert [r[3] for r in whole] == pytest.approx([r[3] for r in sliced])

@@ -109,3 +109,15 @@ def test_model_jobs_on_tables(spark, data_root):
     numeric = jobs.als_numeric_ratings(spark, sf).first()
     var = jobs.scan_ratings_csv(spark, sf).selectExpr("var_pop(rating)").first()[0]
     assert numeric.mse <= 0.5 * var
+
+
+def test_user_factors_are_those_of_the_fit(spark, planted):
+    """A user already in the model gets the fitted factor again; a new one only needs ratings."""
+    train, _ = planted
+    model = rec.als_fit(train, 4, 15, 0.1, seed=3)
+    stranger = spark.createDataFrame([(900, 1, 1.0), (900, 2, -1.0), (901, 999, 1.0)], "user int, item int, rating double")
+    found = {r.id: r.features for r in rec.user_factors(train.union(stranger), model.itemFactors, 4, 0.1).collect()}
+    fitted = {r.id: r.features for r in model.userFactors.collect()}
+    assert found.keys() == fitted.keys() | {900}
+    for user, features in fitted.items():
+        assert found[user] == pytest.approx(features, abs=1e-3)

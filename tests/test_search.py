@@ -2,6 +2,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from webmill.operators import search as ops
 from webmill.plans import search as jobs
@@ -122,3 +123,27 @@ def test_should_clauses_without_must(spark):
     assert [r.doc_id for r in ops.search_match(docs, q).collect()] == []
     q = ops.Query(should=(ops.Clause("Title", "prefix", "CA"), ops.Clause("Title", "phrase", "birds")))
     assert sorted(r.doc_id for r in ops.search_match(docs, q).collect()) == ["d1", "d2"]
+
+
+def test_index_answers_what_the_documents_answer(spark, data_root):
+    """Every kind of clause and of query, from the written index alone."""
+    folder = os.path.join(data_root, "sf0.01")
+    docs = jobs.scan_award_records(spark, folder).cache()
+    index = jobs.award_index(spark, folder).cache()
+    texts = [r.fields["Abstract"] for r in docs.where("length(fields['Abstract']) > 200").orderBy("doc_id").limit(5).collect()]
+    words = [[w.lower() for w in re.findall(r"[^\W_]+", text)] for text in texts]
+    c = ops.Clause
+    queries = [jobs.AWARD_QUERY, ops.Query(), ops.Query(must_not=(c("Title", "term", "x"),)), ops.Query(must=(c("Title", "phrase", " "),))]
+    for w in words:
+        phrase, broken = " ".join(w[3:7]), f"{w[3]} {w[5]}"
+        queries.append(ops.Query(must=(c("Abstract", "phrase", phrase),)))
+        queries.append(ops.Query(should=(c("Abstract", "phrase", broken), c("Title", "prefix", w[0][:2]))))
+        queries.append(ops.Query(must=(c("Abstract", "prefix", w[1][:1].upper()),), must_not=(c("Abstract", "term", w[2]),)))
+    sizes = []
+    for query in queries:
+        want = {r.doc_id for r in ops.search_match(docs, query).collect()}
+        assert {r.doc_id for r in ops.search_index(index, query).collect()} == want, query
+        sizes.append(len(want))
+    assert sizes[1:4] == [0, 0, 0] and min(sizes[4::3]) > 0
+    one = index.where("field = 'Abstract'").select("doc_id", F.explode("positions").alias("at")).groupBy("doc_id")
+    assert one.agg(F.sort_array(F.collect_list("at")).alias("all"), F.max("at").alias("n")).where("all <> sequence(1, n)").isEmpty()

@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from webmill.plans import weblog as jobs
+from webmill.streaming import deliveries
 from webmill.streaming import weblog as stream
 
 
@@ -85,3 +86,44 @@ def test_watermark_mode_drops_only_too_late_lines(spark):
         got[mode] = {str(r.day): (r.views, r.users) for r in stream.daily_traffic_result(spark, results[mode]).collect()}
     assert got["bounded"] == {"2024-02-10": (3, 3), "2024-02-11": (2, 2)}
     assert got["exact"] == {**got["bounded"], "2024-01-10": (1, 1)}
+
+
+def _log_line(ip, day):
+    return f'{ip} - - [{day:02d}/Mar/2031:10:00:00] "GET /x HTTP/1.1" 200 1 "-" "ua"'
+
+
+def test_late_lines_are_counted_and_closed_days_forget_their_clients(spark):
+    """Made-up deliveries, one micro-batch each, with a restart after every one."""
+    sent = [
+        ("a.log", [("1.1.1.1", 3), ("1.1.1.1", 3), ("2.2.2.2", 2), ("9.9.9.9", 1)]),  # day 1 is late in its own delivery
+        ("a.log.2", [("3.3.3.3", 2), ("2.2.2.2", 2), ("1.1.1.1", 4)]),  # day 2 is late from here on
+        ("b.log.2", [("3.3.3.3", 3), ("4.4.4.4", 4)]),
+        ("a.log.10", [("5.5.5.5", 3), ("5.5.5.5", 2), ("1.1.1.1", 3), ("6.6.6.6", 5), ("6.6.6.6", 4)]),
+    ]
+    rows = [[(name, i, _log_line(*line)) for i, line in enumerate(lines, 1)] for name, lines in sent]
+    rows[0] += [rows[0][0], ("a.log", 9, "not a log line")]
+    batches = [rows[0], rows[1] + rows[2], rows[3]]
+    days = [{1: (0, 0, 1), 2: (1, 1, 0), 3: (2, 1, 0)}]
+    days.append({1: (0, 0, 1), 2: (1, 1, 2), 3: (3, 2, 0), 4: (2, 2, 0)})
+    days.append({1: (0, 0, 1), 2: (1, 1, 3), 3: (3, 2, 2), 4: (3, 3, 0), 5: (1, 1, 0)})
+    scratch = tempfile.mkdtemp(prefix="run-")
+
+    def run():
+        lines = stream.read_line_stream(spark, f"{scratch}/in")
+        deliveries.start_delivery_traffic(lines, f"{scratch}/out").awaitTermination()
+        return {r.day.day: (r.views, r.users, r.late) for r in deliveries.delivery_traffic(spark, f"{scratch}/out").collect()}
+
+    assert deliveries.delivery_traffic(spark, f"{scratch}/out").collect() == []
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, stream.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        assert run() == run() == days[number]
+        clients = spark.read.parquet(f"{scratch}/out/clients/{number % 2}")
+        assert {r.day.day for r in clients.collect()} == {max(days[number]) - 1, max(days[number])}
+    late = spark.read.parquet(f"{scratch}/out/late_lines")
+    assert sum(r.lines for r in late.collect()) == 6
+    # All deliveries in one micro-batch give the same; so does repeating a micro-batch after a failure.
+    every = spark.createDataFrame(sum(batches, []), stream.LINE_SCHEMA)
+    deliveries.add_deliveries(every, 0, f"{scratch}/once")
+    deliveries.add_deliveries(every, 0, f"{scratch}/once")
+    once = deliveries.delivery_traffic(spark, f"{scratch}/once").collect()
+    assert {r.day.day: (r.views, r.users, r.late) for r in once} == days[-1]

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,8 @@ def test_top_k_ties_by_key(spark):
         ("scan_access_log", jobs.COUNTED_LINES_SQL),
         ("rejected_log_lines", jobs.REJECTED_LOG_LINES_SQL),
         ("scan_text_lines", jobs.SCAN_TEXT_LINES_SQL),
+        ("client_visits", jobs.CLIENT_VISITS_SQL),
+        ("streaming_daily_traffic_watermarked", jobs.DELIVERY_TRAFFIC_SQL),
         ("top_urls_per_day", jobs.TOP_URLS_PER_DAY_SQL),
     ],
 )
@@ -134,3 +137,55 @@ def test_rejection_reasons(spark, lines, sf):
     assert got == {"empty": 1, "leading_space": 1, "host_name": 1, "zone_offset": 1, "other_method": 2}
     reasons = jobs.rejected_line_reasons(spark, sf).collect()
     assert sum(r.n for r in reasons) == jobs.rejected_log_lines(spark, sf).count()
+
+
+def test_visits_of_a_busy_client(spark):
+    """Made-up requests around midnight, around a full hour and exactly half an hour apart."""
+    times = ["02 23:50:00", "03 00:19:59", "03 00:49:59", "03 01:20:00", "03 01:20:00", "03 03:00:00"]
+    rows = [("9.9.9.9", f"2031-03-{t}", f"f{i % 2}", i, f"/{i}") for i, t in enumerate(times)]
+    requests = spark.createDataFrame(rows, "ip string, at string, file_name string, line_no bigint, url string")
+    found = ops.client_visits(requests.withColumn("at", F.col("at").cast("timestamp_ntz"))).orderBy("started").collect()
+    assert [(str(r.started)[8:], str(r.ended)[8:], r.requests, r.entry_url, r.exit_url) for r in found] == [
+        ("02 23:50:00", "03 00:49:59", 3, "/0", "/2"),
+        ("03 01:20:00", "03 01:20:00", 2, "/4", "/3"),
+        ("03 03:00:00", "03 03:00:00", 1, "/5", "/5"),
+    ]
+
+
+def test_visitors_of_day_ranges(spark, data_root):
+    """Every range within 5 % of the exact count, from one saved sketch per day."""
+    folder = os.path.join(data_root, "sf0.01")
+    clients = {}
+    for r in jobs.scan_access_log(spark, folder).where("day IS NOT NULL").select("day", "ip").distinct().collect():
+        clients.setdefault(r.day, set()).add(r.ip)
+    found = {(r.first_day, r.last_day): r.users_estimate for r in jobs.visitors_by_day_range(spark, folder).collect()}
+    want = {(a, b): len(set().union(*(v for d, v in clients.items() if a <= d <= b))) for a in clients for b in clients if a <= b}
+    assert found.keys() == want.keys()
+    assert all(abs(found[r] / n - 1) < 0.05 for r, n in want.items())
+
+
+def test_report_update_reads_only_new_and_changed_files(spark):
+    """Made-up log files; one stays, one changes, one goes and one comes."""
+    folder, state = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+
+    def write(name, ips):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.writelines(f'{ip} - - [01/Mar/2031:00:00:01] "GET /{name} HTTP/1.1" 200 1 "-" "ua"\n' for ip in ips)
+
+    def run():
+        found = sorted(map(tuple, jobs.log_report_update(spark, folder, state).collect()))
+        assert found == sorted(map(tuple, jobs.log_files_report(spark, folder).collect()))
+        files = spark.read.parquet(f"{state}/files")
+        last = files.agg(F.max("run")).first()[0]
+        read = files.where((F.col("run") == last) & (F.col("counted_in") == last))
+        return {os.path.basename(r.path) for r in read.collect()}
+
+    write("stays +%.log", ["1.1.1.1", "2.2.2.2"])
+    write("changes.log", ["1.1.1.1"])
+    write("goes.log", ["3.3.3.3"])
+    assert run() == {"stays +%.log", "changes.log", "goes.log"}
+    write("changes.log", ["1.1.1.1", "4.4.4.4"])
+    write("comes.log", ["1.1.1.1"])
+    os.remove(os.path.join(folder, "goes.log"))
+    assert run() == {"changes.log", "comes.log"}
+    assert run() == set()

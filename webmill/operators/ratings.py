@@ -322,3 +322,35 @@ def friend_recommendations(friends: DataFrame, centred: DataFrame, rated: DataFr
     order = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "item_id")
     placed = new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
     return placed.select("user_id", "position", "item_id", "score", "friends")
+
+
+def similar_items(rated: DataFrame, k: int = 10, slice_items: int = 1000) -> DataFrame:
+    """The ``k`` items that the same users rate most alike: ``item_id, position, similar_id, value``.
+
+    ``rated`` has ``user_id, item_id, rating``, centred by user; several ratings
+    of one item by one user count as their mean.  ``value`` is the cosine of the
+    two items' ratings over all users, with a missing rating as 0; only items
+    with a positive cosine are listed, equal ones (to 9 decimals) by id.
+
+    Items are paired within each user.  The items of a user are dealt into slices
+    of about ``slice_items``, and each slice meets all items of that user in a
+    group of its own, so a user with very many ratings is spread over many tasks.
+    """
+    cells = cut_lineage(rated.groupBy("user_id", "item_id").agg(F.avg("rating").alias("v")))
+    norms = cells.groupBy("item_id").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).where("round(norm, 9) > 0")
+    slices = cells.groupBy("user_id").agg(F.ceil(F.count("*") / slice_items).alias("slices"))
+    cells = cells.where("v <> 0").join(slices, "user_id")
+    one = cells.select("user_id", F.pmod(F.xxhash64("item_id"), "slices").alias("slice"), "item_id", "v")
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    other = cells.select("user_id", every, F.col("item_id").alias("similar_id"), F.col("v").alias("w"))
+    pairs = one.join(other, ["user_id", "slice"]).where("item_id < similar_id")
+    dots = pairs.groupBy("item_id", "similar_id").agg(F.sum(F.col("v") * F.col("w")).alias("dot"))
+    others = norms.select(F.col("item_id").alias("similar_id"), F.col("norm").alias("other_norm"))
+    value = F.least(F.col("dot") / (F.col("norm") * F.col("other_norm")), F.lit(1.0))
+    alike = dots.join(norms, "item_id").join(others, "similar_id").select("item_id", "similar_id", value.alias("value"))
+    alike = alike.where("round(value, 9) > 0")
+    both = F.explode(F.array(F.struct("item_id", "similar_id"), F.struct(F.col("similar_id").alias("item_id"), F.col("item_id").alias("similar_id"))))
+    alike = alike.select(both.alias("pair"), "value").select("pair.*", "value")
+    order = Window.partitionBy("item_id").orderBy(F.round("value", 9).desc(), "similar_id")
+    best = alike.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return best.select("item_id", "position", "similar_id", "value")

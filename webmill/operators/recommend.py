@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -131,7 +132,7 @@ def best_index(scores: Iterable[float | None]) -> int | None:
 
 
 def recommend_top_n(
-    model: ALSModel,
+    model: ALSModel | Factors,
     rated: DataFrame,
     n: int = 10,
     user: str = "user",
@@ -184,3 +185,38 @@ def recommend_top_n(
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
     found = found.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
     return found.select(F.col("user").alias(user), "position", F.col("item").alias(item), "score")
+
+
+@dataclass
+class Factors:
+    """Factors of users and items (``id, features``), as a fitted model has them."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
+def user_factors(known: DataFrame, item_factors: DataFrame, rank: int, reg: float) -> DataFrame:
+    """The factor that a fit would give each user for their ratings, the items staying as they are.
+
+    ``known`` has ``user, item, rating``; items without a factor are ignored, and
+    users without any other get no row.  Returns ``id, features``.
+
+    Each user needs one small system of equations.  Its coefficients are sums
+    over the ratings, so a user with very many is added up in many tasks.
+    """
+    items = item_factors.select(F.col("id").alias("item"), F.transform("features", lambda x: x.cast("double")).alias("q"))
+    rows, q = known.join(items, "item"), [F.col("q")[i] for i in range(rank)]
+    products = F.array(*[F.sum(q[i] * q[j]) for i in range(rank) for j in range(i + 1)])
+    weighted = F.array(*[F.sum(F.col("rating") * x) for x in q])
+    sums = rows.groupBy("user").agg(products.alias("products"), weighted.alias("weighted"), F.count("*").alias("n"))
+
+    def solve(products: pd.Series, weighted: pd.Series, n: pd.Series) -> pd.Series:
+        system = np.zeros((len(n), rank, rank))
+        low = np.tril_indices(rank)
+        system[:, low[0], low[1]] = system[:, low[1], low[0]] = np.stack(products.to_numpy())
+        system += reg * n.to_numpy()[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(system, np.stack(weighted.to_numpy())[:, :, None])[:, :, 0]))
+
+    solve.__annotations__ = {"products": pd.Series, "weighted": pd.Series, "n": pd.Series, "return": pd.Series}
+    features = F.pandas_udf(solve, "array<float>")
+    return sums.select(F.col("user").alias("id"), features("products", "weighted", "n").alias("features"))

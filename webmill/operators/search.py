@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,3 +85,60 @@ def search_rescore(matches: DataFrame, k: int = 10, score: Column | None = None)
     key = [F.col("score").desc(), F.col("doc_id").asc()]
     top = scored.orderBy(*key).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*key)).cast("int").alias("position"), "doc_id", "score")
+
+
+def word_index(docs: DataFrame) -> DataFrame:
+    """Where every word stands: ``doc_id, field, token, positions``, positions ascending from 1.
+
+    ``docs`` has ``doc_id`` and ``fields``, a map from names to texts.  Words are
+    the lower-cased runs of letters and digits that :func:`search_match` compares.
+    """
+    texts = docs.select("doc_id", F.explode("fields").alias("field", "text"))
+    words = texts.select("doc_id", "field", F.posexplode(tokens(F.col("text"))).alias("at", "token"))
+    return words.groupBy("doc_id", "field", "token").agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions"))
+
+
+def _clause_words(clause: Clause) -> tuple[Column, Column]:
+    """Which rows of a word index a clause needs, and whether those of one document satisfy it."""
+    text = clause.text.lower()
+    if clause.kind == "prefix":
+        return F.col("token").startswith(text), F.lit(True)
+    if clause.kind == "term":
+        return F.col("token") == text, F.lit(True)
+    if clause.kind != "phrase":
+        raise ValueError(f"unknown clause kind {clause.kind!r}")
+
+    def begins_by(word: str, place: int) -> Column:
+        """Where the phrase would begin, by the positions of one of its words."""
+        return F.flatten(F.collect_list(F.when(F.col("token") == word, F.transform("positions", lambda at: at - place))))
+
+    words = text.split()
+    begins = [begins_by(word, place) for place, word in enumerate(words)]
+    met = begins[0] if words else F.array()
+    for other in begins[1:]:
+        met = F.array_intersect(met, other)
+    return F.col("token").isin(*words), F.size(met) > 0
+
+
+def search_index(index: DataFrame, query: Query) -> DataFrame:
+    """``doc_id`` of the documents that match ``query``, from a word index alone.
+
+    Only index rows with a word of the query are read.
+    """
+    clauses = [*query.must, *query.must_not, *([] if query.must else query.should)]
+    found = []
+    for number, clause in enumerate(clauses):
+        rows, satisfied = _clause_words(clause)
+        rows = index.where((F.col("field") == clause.field) & rows)
+        held = rows.groupBy("doc_id").agg(satisfied.alias("holds")).where("holds")
+        found.append(held.select("doc_id", F.lit(number).alias("clause")))
+    if not query.must and not query.should:
+        return index.select("doc_id").limit(0)
+    holds = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_set("clause").alias("clauses"))
+    must, must_not = len(query.must), len(query.must) + len(query.must_not)
+
+    def count(first: int, last: int) -> Column:
+        return F.size(F.filter("clauses", lambda c: (c >= first) & (c < last)))
+
+    wanted = count(0, must) == must if must else count(must_not, len(clauses)) > 0
+    return holds.where(wanted & (count(must, must_not) == 0)).select("doc_id")

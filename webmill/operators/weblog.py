@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webmill.sources.weblog import LINE_KEY
 
 
 def daily_page_views(log: DataFrame) -> DataFrame:
@@ -125,16 +124,17 @@ def top_urls_per_day(log: DataFrame, k: int = 5) -> DataFrame:
 CLIENT_DAY_SET, URL_SET = 1, 6
 
 
-def traffic_counts(log: DataFrame) -> DataFrame:
+def traffic_counts(log: DataFrame, *keys: str) -> DataFrame:
     """Counted lines per (day, client) and per URL in one aggregation.
 
     Returns ``set, day, ip, url, n`` where ``set`` is ``CLIENT_DAY_SET`` or
     ``URL_SET``.  Every report section derives from these rows: daily views
     and users, requests per client and per URL.  The log is shuffled once
     (after map-side partial counts), and the result is as small as the
-    number of client-days plus the number of URLs.
+    number of client-days plus the number of URLs.  ``keys`` are columns to
+    count apart, such as the file.
     """
-    return log.groupingSets([["day", "ip"], ["url"]], "day", "ip", "url").agg(
+    return log.groupingSets([[*keys, "day", "ip"], [*keys, "url"]], *keys, "day", "ip", "url").agg(
         F.count("*").alias("n"), F.grouping_id().alias("set")
     )
 
@@ -166,6 +166,52 @@ def report_from_sections(sections: dict[str, DataFrame], k: int = 5) -> DataFram
     return users.unionByName(views).unionByName(urls).unionByName(clients)
 
 
-def dedupe_lines(parsed: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; the copies of a line are identical."""
-    return parsed.dropDuplicates(LINE_KEY)
+def daily_sketches(log: DataFrame, precision: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the clients of every day: ``day, clients``.
+
+    A sketch has at most ``2 ** precision`` small counters, however many clients
+    there are, and sketches of several days can be merged.
+    """
+    return log.where("day IS NOT NULL").groupBy("day").agg(F.hll_sketch_agg("ip", precision).alias("clients"))
+
+
+def visitors_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct clients of each range of days: ``first_day, last_day, users_estimate``.
+
+    ``ranges`` has ``first_day, last_day``, both inside the range.  A client of
+    several days counts once.  Ranges without a saved day give no row.
+    """
+    days = F.explode(F.sequence("first_day", "last_day")).alias("day")
+    merged = ranges.select("first_day", "last_day", days).join(sketches, "day").groupBy("first_day", "last_day")
+    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).cast("double").alias("users_estimate"))
+
+
+def client_visits(requests: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits of every client: ``ip, started, ended, requests, entry_url, exit_url``.
+
+    ``requests`` has ``ip, at, file_name, line_no, url``.  A visit ends when no
+    request follows within ``pause``.  Requests at the same time stand in order
+    of file and line.
+
+    Requests are first joined into stretches within each client and hour, then
+    the few stretches of a client into visits, so the requests of a very busy
+    client are spread over the hours they fall in.
+    """
+    gap = F.expr(f"INTERVAL {pause}")
+    place = F.struct("at", "file_name", "line_no")
+    hourly = requests.withColumn("hour", F.substring(F.col("at").cast("string"), 1, 13))
+    within = Window.partitionBy("ip", "hour").orderBy("at", "file_name", "line_no")
+    begins = (F.col("at") > F.lag("at").over(within) + gap).cast("int")
+    stretches = hourly.withColumn("begins", begins).withColumn("stretch", F.sum(F.coalesce("begins", F.lit(0))).over(within))
+    stretches = stretches.groupBy("ip", "hour", "stretch").agg(
+        F.min("at").alias("started"), F.max("at").alias("ended"), F.count("*").alias("requests"),
+        F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url"),
+    )
+    client = Window.partitionBy("ip").orderBy("started")
+    begins = (F.col("started") > F.lag("ended").over(client) + gap).cast("int")
+    visits = stretches.withColumn("begins", begins).withColumn("visit", F.sum(F.coalesce("begins", F.lit(0))).over(client))
+    visits = visits.groupBy("ip", "visit").agg(
+        F.min_by("entry_url", "started").alias("entry_url"), F.max_by("exit_url", "started").alias("exit_url"),
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+    )
+    return visits.select("ip", "started", "ended", "requests", "entry_url", "exit_url")

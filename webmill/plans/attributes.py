@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import attributes as ops
-from webmill.operators.cluster import pic_cluster
+from webmill.operators.cluster import kmeans_assign, kmeans_fit, pic_cluster
 from webmill.operators.matrix import clamp_negatives, column_similarities
 from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
@@ -90,15 +90,39 @@ def impute_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.impute_attributes(encode_ordinal(spark, data_dir))
 
 
-def _similarity_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
-    """Column cosines ``i, j, value`` of the imputed, clamped, complete vectors."""
-    out = job_dir(spark, "attribute_similarities", data_dir)
+def _complete_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Imputed, clamped vectors without a missing element; the vocabulary; and its size."""
     cells, vocab = _aligned(spark, data_dir)
     width = vocab.count()
     imputed = cut_lineage(ops.impute_attributes(ops.encode_ordinal(cells)))
-    vectors = ops.filter_complete_vectors(
-        clamp_negatives(ops.assemble_vectors(imputed, width, "value"))
-    )
+    vectors = clamp_negatives(ops.assemble_vectors(imputed, width, "value"))
+    return ops.filter_complete_vectors(vectors), vocab, width
+
+
+def restaurant_clusters(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10) -> DataFrame:
+    """Groups of restaurants with similar attributes, by k-means; each with the distance to its centre.
+
+    The vectors are also written as text, and the fitted centres as a model.
+    """
+    out = job_dir(spark, "restaurant_clusters", data_dir, k, iterations)
+    vectors = cut_lineage(_complete_vectors(spark, data_dir)[0].select("business_id", "features"))
+    text = vectors.select(F.concat(F.lit("["), F.array_join(F.col("features").cast("array<string>"), ","), F.lit("]")))
+    text.write.mode("overwrite").text(f"{out}/vectors")
+    if vectors.isEmpty():
+        return vectors.select("business_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "features")
+    model = kmeans_fit(vectors, k, iterations)
+    model.write().overwrite().save(f"{out}/centres")
+    centres = F.array(*[F.lit(list(map(float, centre))) for centre in model.clusterCenters()])
+    near = kmeans_assign(model, vectors, "business_id").join(vectors, "business_id")
+    apart = F.zip_with("features", centres[F.col("cluster")], lambda x, c: (x - c) * (x - c))
+    distance = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, x: total + x))
+    return near.select("business_id", "cluster", distance.alias("distance"), "features")
+
+
+def _similarity_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    """Column cosines ``i, j, value`` of the imputed, clamped, complete vectors."""
+    out = job_dir(spark, "attribute_similarities", data_dir)
+    vectors, vocab, width = _complete_vectors(spark, data_dir)
     entries = sinks.publish(column_similarities(vectors, width), f"{out}/entries")
     text = entries.where(F.col("value").isNotNull()).select(
         F.format_string("MatrixEntry(%d, %d, %s)", "i", "j", F.col("value").cast("string")).alias("value")

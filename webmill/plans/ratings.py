@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from webmill.operators import ratings as ops
 from webmill.operators import recommend as rec
-from webmill.operators.ids import add_dense_ids, dense_ids_by_kind, encode_columns
+from webmill.operators.ids import add_dense_ids, decode_ids, dense_ids_by_kind, encode_columns
 from webmill.session import cut_lineage, job_dir
 from webmill.sources import records, sinks
+from webmill.sources.files import read_json_records, read_rating_lines
 from webmill.sources.tables import read_table
 from webmill.sources.text import flag_ratings_csv
 
 # The main program's model settings.
 MAIN_RANK, MAIN_ITERATIONS, MAIN_REG = 25, 25, 5.0
+# Settings of the model that takes in later ratings without another fit.
+LATER_RANK, LATER_ITERATIONS, LATER_REG = 10, 20, 0.1
 SEED = 42
 # The parameter grid of the model search: ranks, regularisations, iterations.
 GRID_RANKS = (10, 15, 20, 25)
@@ -83,6 +86,36 @@ def restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish(_ratings(spark, data_dir), out)
 
 
+def json_files_ratings(
+    spark: SparkSession, business_files: str, review_files: str, out_dir: str | None = None
+) -> DataFrame:
+    """:func:`restaurant_ratings` from folders of JSON text files, one record per line.
+
+    Lines that are not a JSON object go to a quarantine beside the ratings.
+    """
+    out = out_dir or job_dir(spark, "json_files_ratings", business_files, review_files)
+    businesses, bad_businesses = read_json_records(spark, business_files, records.BUSINESS_SCHEMA)
+    reviews, bad_reviews = read_json_records(spark, review_files, records.REVIEW_SCHEMA)
+    sinks.sink_table(bad_businesses.union(bad_reviews), f"{out}/quarantine")
+    return sinks.publish(ops.restaurant_ratings(businesses, reviews), f"{out}/ratings")
+
+
+def csv_files_ratings(
+    spark: SparkSession, rating_files: str, personal_files: str, out_dir: str | None = None
+) -> DataFrame:
+    """Ratings of a folder of bucketed lines and of a new user's own lines, as one table.
+
+    Lines that are no rating go to a quarantine, and their number to a report.
+    """
+    out = out_dir or job_dir(spark, "csv_files_ratings", rating_files, personal_files)
+    ratings, bad = read_rating_lines(spark, rating_files)
+    mine, bad_mine = read_rating_lines(spark, personal_files, personal=True)
+    sinks.sink_table(bad.union(bad_mine), f"{out}/quarantine")
+    skipped = spark.read.parquet(f"{out}/quarantine").groupBy("file_name").agg(F.count("*").alias("skipped"))
+    sinks.sink_table(skipped, f"{out}/skipped_lines")
+    return sinks.publish(ratings.union(mine), f"{out}/ratings")
+
+
 def split_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation or test split of each restaurant rating."""
     return ops.split_by_bucket(_ratings(spark, data_dir)).select("review_id", "bucket", "split")
@@ -197,6 +230,11 @@ def friend_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return ops.friend_recommendations(project_friends(spark, data_dir), centred, ratings, n)
 
 
+def similar_restaurants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k restaurants that the same users rate most like each restaurant."""
+    return ops.similar_items(center_ratings(spark, data_dir), k)
+
+
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants the new user has not rated."""
     return ops.unrated_candidates(_appended(spark, data_dir))
@@ -347,6 +385,28 @@ def recommend_for_new_user(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return top_positions(scored, n, ["item_id"]).select("position", "item_id", F.col("score").cast("double"))
 
 
+def recommend_without_refit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n best unrated restaurants for every user with later ratings, new users included, without another fit.
+
+    The model is fitted to the training ratings and saved once.  All ratings
+    known now, the new user's too, then give every user a factor of their own.
+    """
+    prepared = _prepare(spark, data_dir)
+    model = rec.als_fit(_split(prepared, "train"), LATER_RANK, LATER_ITERATIONS, LATER_REG, SEED)
+    items = rec.save_model(model, job_dir(spark, "standing_model", data_dir)).itemFactors
+    later = cut_lineage(_appended(spark, data_dir))
+    users = cut_lineage(dense_ids_by_kind(later, {"user": "user_id"}).select("label", "id"))
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return encode_columns(encode_columns(rows, users, {"user_id": "user"}), prepared.items, {"item_id": "item"})
+
+    known = encoded(ops.center_ratings(later, ops.user_mean_rating(later)).select("user_id", "item_id", "rating"))
+    factors = rec.Factors(cut_lineage(rec.user_factors(known, items, LATER_RANK, LATER_REG)), items)
+    top = rec.recommend_top_n(factors, encoded(later.select("user_id", "item_id")).distinct(), n)
+    top = decode_ids(decode_ids(top, users, "user", "user_id"), prepared.items, "item", "item_id")
+    return top.select("user_id", "position", "item_id", F.col("score").cast("double"))
+
+
 def top_positions(scored: DataFrame, n: int, tie_cols: list[str]) -> DataFrame:
     """The ``n`` highest ``score`` rows, ties by ``tie_cols``, numbered 1..n."""
     key = [F.col("score").desc(), *[F.col(c).asc() for c in tie_cols]]
@@ -561,3 +621,14 @@ s AS (SELECT f.user_id, c.item_id, avg(c.rating) AS score, count(DISTINCT f.frie
 p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS position FROM s)
 SELECT user_id, CAST(position AS INTEGER) AS position, item_id, score, friends FROM p WHERE position <= 10
 """
+
+SIMILAR_RESTAURANTS_SQL = f"""
+WITH c AS (SELECT user_id, item_id, avg(rating) AS v FROM ({CENTER_RATINGS_SQL}) r GROUP BY ALL),
+n AS (SELECT item_id, sqrt(sum(v * v)) AS norm FROM c GROUP BY item_id HAVING round(norm, 9) > 0),
+s AS (SELECT a.item_id, b.item_id AS similar_id, sum(a.v * b.v) / any_value(n.norm * m.norm) AS value
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+      JOIN n ON n.item_id = a.item_id JOIN n m ON m.item_id = b.item_id GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(value, 9) DESC, similar_id) AS INTEGER) AS position,
+       similar_id, value
+FROM s WHERE round(value, 9) > 0 QUALIFY position <= 10
+"""

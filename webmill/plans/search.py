@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webmill.operators import search as ops
 from webmill.session import cut_lineage, job_dir, spread
-from webmill.sources import awards
+from webmill.sources import awards, sinks
 from webmill.sources.records import AWARD_TEXT_SCHEMA, read_records
 
 # The saved query: awards of the DMS organisation that are not continuing
@@ -38,3 +38,15 @@ def search_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_rescore(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best matches under the custom score."""
     return ops.search_rescore(ops.search_match(scan_award_records(spark, data_dir), AWARD_QUERY), k)
+
+
+def award_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word index of the award documents, written in order of words so that a search reads few files."""
+    index = ops.word_index(scan_award_records(spark, data_dir))
+    ordered = index.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "field", "doc_id")
+    return sinks.publish(ordered, job_dir(spark, "award_index", data_dir))
+
+
+def search_award_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the award documents matching the saved query, answered from the word index."""
+    return ops.search_index(award_index(spark, data_dir), AWARD_QUERY)

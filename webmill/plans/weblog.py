@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ from webmill.operators.ids import sorted_index
 from webmill.session import cut_lineage, job_dir, spread
 from webmill.sources import sinks
 from webmill.sources import weblog as src
-from webmill.sources.files import read_text_files
+from webmill.sources.files import read_log_files, read_text_files
 from webmill.sources.tables import read_table, table_path
+from webmill.streaming import deliveries
 from webmill.streaming import weblog as stream
 
 
@@ -72,6 +74,25 @@ def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_daily_unique_users(src.counted_lines(_lines(spark, data_dir)))
 
 
+def visitors_by_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clients of every range of days of the log.
+
+    One sketch per day is written, in a folder of its own; every range is
+    answered from the sketches, without reading the log again.
+    """
+    sketches = ops.daily_sketches(src.counted_lines(_lines(spark, data_dir)))
+    saved = sinks.publish(sketches, job_dir(spark, "daily_clients", data_dir), partition_by=["day"])
+    days = saved.agg(F.sort_array(F.collect_list("day")).alias("days"))  # one short array
+    ranges = days.select("days", F.explode("days").alias("first_day"))
+    ranges = ranges.select("first_day", F.explode(F.filter("days", lambda day: day >= F.col("first_day"))).alias("last_day"))
+    return ops.visitors_in_ranges(saved, ranges)
+
+
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's requests split into visits, with length, entry page and exit page."""
+    return ops.client_visits(src.request_times(_lines(spark, data_dir)))
+
+
 def url_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per raw URL."""
     return ops.url_frequency(_counted(spark, data_dir))
@@ -138,6 +159,46 @@ def log_files_report(spark: SparkSession, log_dir: str, k: int = 5, out_dir: str
     return _report(src.counted_lines(lines), k, out_dir or job_dir(spark, "log_files_report", log_dir, k))
 
 
+def _log_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``file_name, path, changed, length`` of every file of a folder and its subfolders; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log_dir)
+    name = F.col("_metadata.file_path").alias("file_name")  # as read_text_files names it
+    return files.select(name, "path", F.col("modificationTime").alias("changed"), "length")
+
+
+def log_report_update(spark: SparkSession, log_dir: str, state_dir: str | None = None, k: int = 5) -> DataFrame:
+    """:func:`log_files_report` kept current: reads only files that are new or changed since the last run.
+
+    Each run saves the counts of the files it reads, and then which run's counts
+    stand for each file of the folder (``files/run=<n>``).  Counts of removed
+    files and of earlier versions are no longer used.  A run that fails before
+    its end leaves the last complete one in force.
+    """
+    state = state_dir or job_dir(spark, "log_report_update", log_dir)
+    try:
+        known = spark.read.parquet(f"{state}/files")
+        last = known.agg(F.max("run")).first()[0]
+        known = known.where(F.col("run") == last).select("file_name", "changed", "length", "counted_in")
+    except AnalysisException:
+        last, known = 0, spark.createDataFrame([], "file_name string, changed timestamp, length bigint, counted_in int")
+    files = cut_lineage(_log_files(spark, log_dir).join(known, ["file_name", "changed", "length"], "left"))
+    run = last + 1
+    new = [row.path for row in files.where("counted_in IS NULL").select("path").collect()]  # paths to open
+    schema = "file_name string, set bigint, day date, ip string, url string, n bigint"
+    counts = spark.createDataFrame([], schema)
+    if new:
+        lines = read_text_files(spark, new).select("file_name", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+        counts = ops.traffic_counts(src.counted_lines(spread(lines)), "file_name")
+    sinks.sink_table(counts.select("file_name", "set", "day", "ip", "url", "n"), f"{state}/counts/run={run}")
+    files = files.withColumn("counted_in", F.coalesce("counted_in", F.lit(run)))
+    sinks.sink_table(files, f"{state}/files/run={run}")
+
+    saved = spark.read.schema(schema + ", run int").parquet(f"{state}/counts")
+    valid = files.select("file_name", F.col("counted_in").alias("run"))
+    totals = saved.join(valid, ["file_name", "run"]).groupBy("set", "day", "ip", "url").agg(F.sum("n").alias("n"))
+    return ops.report_from_sections(ops.sections_from_counts(cut_lineage(totals)), k)
+
+
 def _report(counted: DataFrame, k: int, out: str) -> DataFrame:
     sections = _sections(counted)
     _write_key_counts(sections, out)
@@ -173,6 +234,21 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.select("file_name", "line_no", "ip", "day", "url")
 
 
+def ingest_log_files(spark: SparkSession, log_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of plain log files into a day-partitioned parsed table and a quarantine.
+
+    Every line is numbered in its file, also in files too large for one task;
+    the quarantine keeps file, number and text of the lines that do not count.
+    Both tables are overwritten.  Returns the parsed table.
+    """
+    out = out_dir or job_dir(spark, "ingest_files", log_dir)
+    lines = src.parse_access_log(read_log_files(spark, log_dir))
+    parsed = lines.where("counted").select("file_name", "line_no", "ip", "day", "url")
+    parsed = sinks.publish(parsed, f"{out}/parsed", partition_by=["day"])
+    sinks.sink_table(lines.where("NOT counted").select("file_name", "line_no", "line"), f"{out}/quarantine")
+    return parsed
+
+
 def _line_stream_path(data_dir: str) -> str:
     # A glob, so that a single Parquet file and a folder of files both stream.
     return table_path(data_dir, "weblog_lines") + "*"
@@ -200,6 +276,20 @@ def streaming_url_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return stream.url_counts_result(spark, out)
 
 
+def streaming_daily_traffic_watermarked(
+    spark: SparkSession, data_dir: str, late_days: int = 1, out_dir: str | None = None
+) -> DataFrame:
+    """Daily views and users over a stream of deliveries; lines beyond ``late_days`` are only counted as late.
+
+    The state holds clients of the newest days alone.  Rerunning resumes from
+    the saved progress.
+    """
+    out = out_dir or job_dir(spark, "delivery_traffic", data_dir, late_days)
+    lines = stream.read_line_stream(spark, _line_stream_path(data_dir))
+    deliveries.start_delivery_traffic(lines, out, late_days).awaitTermination()
+    return deliveries.delivery_traffic(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, as independent statements of
 # what the queries above return.
@@ -276,3 +366,25 @@ SELECT 'top_urls', url, n FROM ({TOP_URLS_SQL}) c
 UNION ALL
 SELECT 'top_clients', ip, n FROM ({TOP_CLIENTS_SQL}) d
 """
+
+DELIVERY_TRAFFIC_SQL = f"""
+WITH c AS (SELECT ip, day, coalesce(TRY_CAST(nullif(regexp_extract(file_name, '\\.([0-9]+)$', 1), '') AS BIGINT), 0) AS delivery
+           FROM ({COUNTED_LINES_SQL}) l WHERE day IS NOT NULL),
+n AS (SELECT delivery, max(max(day)) OVER (ORDER BY delivery) AS newest FROM c GROUP BY delivery),
+m AS (SELECT c.*, day < newest - 1 AS is_late FROM c JOIN n USING (delivery))
+SELECT day, count(*) FILTER (NOT is_late) AS views, count(DISTINCT ip) FILTER (NOT is_late) AS users,
+       count(*) FILTER (is_late) AS late
+FROM m GROUP BY day
+"""
+
+CLIENT_VISITS_SQL = f"""
+WITH l AS (SELECT DISTINCT c.ip, c.url, c.file_name, c.line_no,
+             TRY_STRPTIME(regexp_extract(w.line, '\\[([^\\]]+)\\]', 1), '%d/%b/%Y:%H:%M:%S') AS moment
+           FROM ({COUNTED_LINES_SQL}) c JOIN weblog_lines w USING (file_name, line_no)),
+g AS (SELECT *, CASE WHEN moment <= lag(moment) OVER o + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM l WHERE moment IS NOT NULL WINDOW o AS (PARTITION BY ip ORDER BY moment, file_name, line_no)),
+v AS (SELECT *, sum(begins) OVER (PARTITION BY ip ORDER BY moment, file_name, line_no ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT ip, min(moment) AS started, max(moment) AS ended, count(*) AS requests,
+       first(url ORDER BY moment, file_name, line_no) AS entry_url, last(url ORDER BY moment, file_name, line_no) AS exit_url
+FROM v GROUP BY ip, visit
+"""

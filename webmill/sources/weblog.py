@@ -126,3 +126,18 @@ def rejection_reason(line: Column) -> Column:
 def rejected_line_reasons(rejected: DataFrame) -> DataFrame:
     """``reason, n``: rejected lines counted by reason."""
     return rejected.groupBy(rejection_reason(F.col("line")).alias("reason")).agg(F.count("*").alias("n"))
+
+
+def request_times(lines: DataFrame) -> DataFrame:
+    """Counted lines with a valid time, each once: ``file_name, line_no, ip, at, url``.
+
+    ``at`` is the time between the brackets, without a zone.
+    """
+    stamp = F.regexp_extract("line", r"^[^\[]+\[([\w/]+):(\d\d:\d\d:\d\d)\]", 1)
+    clock = F.regexp_extract("line", r"^[^\[]+\[([\w/]+):(\d\d:\d\d:\d\d)\]", 2)
+    at = F.concat_ws(" ", F.try_to_date(stamp, DAY_FORMAT).cast("string"), clock).try_cast("timestamp_ntz")
+    at = F.when((clock != "") & F.try_to_date(stamp, DAY_FORMAT).isNotNull(), at)
+    fields = _parsed_columns(F.col("line"), ACCESS_LOG_PATTERN)
+    counted = lines.where(F.col("line").rlike(ACCESS_LOG_PATTERN))
+    timed = counted.select("file_name", "line_no", fields[0], at.alias("at"), fields[2]).where("at IS NOT NULL")
+    return timed.dropDuplicates(LINE_KEY)
