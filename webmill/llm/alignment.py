@@ -17,7 +17,7 @@ share tell which token of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmill.llm.text import whole
-from webmill.llm.vocabulary import Vocabulary, byte_tokenizer, folder, piece_tokenizer
+from webmill.llm.vocabulary import byte_tokenizer, folder, piece_tokenizer
 from webmill.session import cut_lineage
 
 #: Documents aligned at a time.
@@ -85,61 +85,54 @@ class PairNumbers:
         return found
 
 
-@dataclass
-class _Aligned:
-    """Tokens of several documents one after the other, and where both tokenizers cut."""
+@cache
+def _written() -> pa.Array:
+    """Every id as text, followed by a comma, then all by a bar, all by a semicolon and all by nothing."""
+    return pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(1 << 16)])
+
 
-    a: np.ndarray
-    b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-    a_counts: np.ndarray
-    b_counts: np.ndarray
+class _Aligned:
+    """Tokens of several documents one after the other, and the bytes at which either tokenizer cuts."""
 
-    @classmethod
-    def of(cls, rows: pa.RecordBatch, first: Vocabulary, second: Vocabulary) -> _Aligned:
+    def __init__(self, rows: pa.RecordBatch, path: str) -> None:
         found = []
         for name in ("a", "b"):
             ids = rows.column(name).to_pylist()
             found.append((np.frombuffer(b"".join(ids), "<u2"), np.fromiter(map(len, ids), np.int64, len(ids)) // 2))
-        (a, a_counts), (b, b_counts) = found
-        return cls(a, b, np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b]), a_counts, b_counts)
+        (self.a, self.a_counts), (self.b, self.b_counts) = found
+        a_ends = np.cumsum(byte_tokenizer(path).sizes[self.a])
+        cuts = np.zeros(a_ends[-1] + 1 if len(a_ends) else 0, np.uint8)
+        cuts[a_ends] = 1
+        cuts[np.cumsum(piece_tokenizer(path).sizes[self.b])] += 2
+        cuts = cuts[cuts > 0]
+        self.a_cut, self.b_cut = cuts & 1, cuts >> 1
+        # Two tokens overlap in one stretch of bytes, which ends where either of them ends.
+        self.a_at, self.b_at = (np.cumsum(cut, dtype=np.int64) - cut for cut in (self.a_cut, self.b_cut))
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of overlapping tokens, as ``a << 16 | b``, and its document.
-
-        Two tokens overlap in one stretch of bytes, which ends where either ends.
-        """
-        ends = np.union1d(self.a_ends, self.b_ends)
-        a_at = np.searchsorted(self.a_ends, ends)
-        pairs = self.a[a_at].astype(np.uint32) << np.uint32(16) | self.b[np.searchsorted(self.b_ends, ends)]
-        return pairs, np.searchsorted(np.cumsum(self.a_counts), a_at, "right")
+        """Every pair of overlapping tokens, as ``a << 16 | b``, and its document."""
+        pairs = self.a.astype(np.uint32)[self.a_at] << np.uint32(16) | self.b[self.b_at]
+        return pairs, np.repeat(np.arange(len(self.a_counts)), self.a_counts)[self.a_at]
 
-    def groups(self) -> tuple[list[str], np.ndarray]:
+    def groups(self) -> tuple[pa.Array, np.ndarray]:
         """Per document, its groups as text and their number; a group ends where both tokenizers cut."""
-        shared, a_last, b_last = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True, return_indices=True)
-        a_group, b_group = np.searchsorted(shared, self.a_ends), np.searchsorted(shared, self.b_ends)
-        codes = np.zeros(len(self.a) + len(self.b), np.int64)
-        a_code, b_code = self.a.astype(np.int64), self.b.astype(np.int64)
+        shared = self.a_cut & self.b_cut
+        a_last, b_last = self.a_at[shared > 0], self.b_at[shared > 0]
+        group = np.cumsum(shared, dtype=np.int64) - shared
+        # The tokens in order of writing, each with the sign that follows it.
+        codes, counts = np.zeros(len(self.a) + len(self.b), np.int32), self.a_counts + self.b_counts
+        a_code, b_code = self.a.astype(np.int32), self.b.astype(np.int32)
         a_code[a_last] += 1 << 16
         b_code[b_last] += 2 << 16
-        codes[np.arange(len(self.a)) + np.concatenate([[0], b_last + 1])[a_group]] = a_code
-        codes[np.arange(len(self.b)) + (a_last + 1)[b_group]] = b_code
-        written = list(map(_written().__getitem__, codes.tolist()))
-        ends = np.cumsum(self.a_counts + self.b_counts)
-        texts = ["".join(written[end - n : end])[:-1] for end, n in zip(ends.tolist(), (self.a_counts + self.b_counts).tolist())]
+        codes[np.arange(len(self.a)) + np.concatenate([[0], b_last + 1])[group[self.a_cut > 0]]] = a_code
+        codes[np.arange(len(self.b)) + (a_last + 1)[group[self.b_cut > 0]]] = b_code
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        codes[ends[1:][counts > 0] - 1] += 1 << 16
+        written = _written().take(pa.array(codes))
+        _, offsets, letters = written.buffers()
+        texts = pa.py_buffer(np.frombuffer(offsets, np.int32)[ends].tobytes()) if len(codes) else pa.py_buffer(bytes(4 * len(ends)))
         until = np.searchsorted(a_last, np.cumsum(self.a_counts))
-        return texts, np.diff(until, prepend=0)
-
-
-_NUMBERS: list[str] = []
-
-
-def _written() -> list[str]:
-    """Every id as text, followed by a comma, then all by a bar, then all by a semicolon."""
-    if not _NUMBERS:
-        _NUMBERS.extend(f"{i}{sign}" for sign in ",|;" for i in range(1 << 16))
-    return _NUMBERS
+        return pa.StringArray.from_buffers(len(counts), texts, letters or pa.py_buffer(b"")), np.diff(until, prepend=0)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +153,7 @@ def tokenize(docs: DataFrame, path: str) -> DataFrame:
             texts = rows.column("text").to_pylist()
             ids: tuple[list[bytes], list[bytes]] = ([], [])
             for text, a, b in zip(texts, first.encode(texts), second.encode(texts)):
-                spelled = b" " + text.encode()
-                same = text and first.spell(a) == spelled and second.spell(b) == spelled
+                same = text and second.spell(b) == b" " + text.encode()  # merged bytes always give the text back
                 ids[0].append(np.array(a if same else [], "<u2").tobytes())
                 ids[1].append(np.array(b if same else [], "<u2").tobytes())
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, ids)], ["doc_id", "a", "b"])
@@ -176,7 +168,7 @@ def _distinct_pairs(tokens: DataFrame, path: str) -> np.ndarray:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, new = np.zeros(0, np.uint32), []
         for rows in _slices(batches):
-            new.append(np.unique(_Aligned.of(rows, byte_tokenizer(path), piece_tokenizer(path)).links()[0]))
+            new.append(np.unique(_Aligned(rows, path).links()[0]))
             if sum(map(len, new)) > max(len(seen), 1 << 20):
                 seen, new = np.unique(np.concatenate([seen, *new])), []
         seen = np.unique(np.concatenate([seen, *new])).view(np.int32)
@@ -196,7 +188,7 @@ def _document_counts(tokens: DataFrame, path: str, numbers: PairNumbers) -> np.n
         counts, task = np.zeros(size, "<i8"), 0
         for rows in _slices(batches):
             task = rows.column("task")[0].as_py()
-            pairs, owner = _Aligned.of(rows, byte_tokenizer(path), piece_tokenizer(path)).links()
+            pairs, owner = _Aligned(rows, path).links()
             once = np.unique(owner.astype(np.uint64) << np.uint64(32) | pairs).astype(np.uint32)
             counts += np.bincount(shared.value.of(once), minlength=size)
         for at in range(0, size, SLICE):
@@ -247,7 +239,7 @@ def align(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, counts, best = shared.value
         for rows in _slices(batches):
-            aligned = _Aligned.of(rows, byte_tokenizer(path), piece_tokenizer(path))
+            aligned = _Aligned(rows, path)
             pairs, owner = aligned.links()
             found = numbers.of(pairs)
             links = np.bincount(owner, minlength=rows.num_rows)
@@ -257,7 +249,7 @@ def align(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
             groups, n_groups = aligned.groups()
             columns = [aligned.a_counts, aligned.b_counts, n_groups, links, n_best, running[ends] - running[ends - links]]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(groups, pa.string())],
+                [rows.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), groups],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
             )
 
