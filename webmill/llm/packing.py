@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +30,49 @@ from webmill.session import cut_lineage
 #: Token that ends every document.
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-#: A full stop or comma that ends a word: always a token of its own.
-STOP = re.compile(r"([^\W_])([.,])(?=[ \n])")
+#: A full stop or comma that ends a word: a token of its own after these letters and digits.  After some
+#: others (a capital I with a dot, for one) it joins an accent that lower-casing splits off.
+STOP = re.compile(r"([0-9A-Za-zÀ-ÖØ-öø-įı-ɏА-я])([.,])(?=[ \n])")
+#: Marks the end of a word of letters, in the place of the vocabulary's own mark.
+END_MARK, WORD_END = "|", "</w>"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write bytes as: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _plain(word: str) -> str | None:
+    """The word as the tokenizer sees it, if that is one run of letters."""
+    lower = word.lower()
+    simple = word.isalpha() and lower.isalpha() and "Σ" not in word
+    return lower if simple and (word.isascii() or unicodedata.is_normalized("NFC", word)) else None
 
 
 class WordTokenizer:
     """Token ids of texts, by a tokenizer that never joins characters across spaces.
 
     Such a tokenizer gives a text the ids of its words one after the other, so
-    each distinct word is encoded once.  Words of letters are encoded many at a
-    time, with a bar between them, which is a token of its own.
+    each distinct word is encoded once.  Words of letters need none of its rules
+    but the merges, which a faster library applies to many words at a time.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        (self.bar,) = self._ids(["|"])[0]
+        letters, ranks = _byte_letters(), {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            body = bytes(letters[c] for c in token.removesuffix(WORD_END) if c in letters)
+            self.ends_word[number] = token.endswith(WORD_END)
+            if END_MARK not in token or token == END_MARK:
+                ranks[body + END_MARK.encode() * token.endswith(WORD_END)] = number
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^|]+\|", mergeable_ranks=ranks, special_tokens={})
         self.numbers = WordNumbers()
         self._clear()
 
@@ -54,9 +81,6 @@ class WordTokenizer:
         self.ids = np.zeros(0, "<u4")
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, as little-endian 32-bit numbers, and the end token."""
         if len(self.numbers) > MAX_WORDS:
@@ -68,23 +92,17 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words to the table."""
-        lengths = np.zeros(len(words), np.int64)
-        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
-        plain, other = np.flatnonzero(letters), np.flatnonzero(~letters)
-        found = []
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
-            ids = np.array(self._ids([" | ".join([words[i] for i in part])])[0], "<u4")
-            bars = np.flatnonzero(ids == self.bar)
-            lengths[part] = np.diff(bars, prepend=-1, append=len(ids)) - 1
-            found.append(ids[ids != self.bar])
-        lists = self._ids([words[i] for i in other])
-        lengths[other] = [len(ids) for ids in lists]
-        found.append(np.array([i for ids in lists for i in ids], "<u4"))
+        lengths, seen = np.zeros(len(words), np.int64), list(map(_plain, words))
+        plain = np.array([i for i, word in enumerate(seen) if word], np.int64)
+        other = np.array([i for i, word in enumerate(seen) if not word], np.int64)
+        ids = np.array(self.merges.encode_ordinary("".join([seen[i] + END_MARK for i in plain])), "<u4")
+        lengths[plain] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)]
+        lengths[other] = [len(found) for found in lists]
         order = np.concatenate([plain, other])
         starts = np.zeros(len(words), np.int64)
         starts[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, ids, np.array([i for found in lists for i in found], "<u4")])
         self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
@@ -94,6 +112,12 @@ class WordTokenizer:
         return np.append(self.ids[at], np.array([END_ID], "<u4"))
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, part, start, n_tokens, ids`` per document; a null text counts as empty.
 
@@ -102,7 +126,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, start = WordTokenizer(tokenizer_path), 0
+        tokenizer, start = word_tokenizer(tokenizer_path), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
