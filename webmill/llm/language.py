@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from webmill.llm.text import whole
 from webmill.llm.words import MAX_WORDS, WordNumbers, char_hashes
+from webmill.session import cut_lineage
 
 ORDER = 4
 #: Characters that a model may see besides those it has learned, for unseen ones.
@@ -40,14 +41,14 @@ def _grams(words: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _smoothed(words: Sequence[str], counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Of every order: runs with their discounted share, and contexts with the share left to shorter ones."""
-    runs = [_grams(words, order) for order in range(1, ORDER + 1)]
-    model = []
-    for order, (run, context, owner) in enumerate(runs, 1):
+    model, following = [], _grams(words, 1)
+    for order in range(1, ORDER + 1):
+        (run, context, owner), following = following, _grams(words, order + 1) if order < ORDER else None
         keys, first, place = np.unique(run, return_index=True, return_inverse=True)
         if order == ORDER:
             weight = np.bincount(place, counts[owner], len(keys))
         else:  # in how many different longer runs it occurs
-            longer = np.unique(runs[order][0], return_index=True)[1]
+            longer = np.unique(following[0], return_index=True)[1]
             weight = np.bincount(place[longer], minlength=len(keys)).astype(float)
         once, twice = (weight == 1).sum(), (weight == 2).sum()
         discount = once / max(once + 2 * twice, 1) or 0.5
@@ -131,10 +132,10 @@ def fit(docs: DataFrame, per_language: int = 2000) -> LanguageModels:
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))])[F.col("lang")]
     drawn = known.select("lang", "text", (place / share).alias("place")).where("place < 1")
     words = drawn.where("place >= 0.2").select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    words = words.where("word <> ''").groupBy("lang", "word").count().toPandas()
+    words = cut_lineage(words.where("word <> ''").groupBy("lang", "word").count())
     smoothed = []
-    for lang in languages:
-        own = words[words["lang"] == lang].sort_values("word")
+    for lang in languages:  # one at a time, to hold the words of one language only
+        own = words.where(F.col("lang") == lang).select("word", "count").toPandas().sort_values("word")
         smoothed.append(_smoothed(own["word"].tolist() or [""], own["count"].to_numpy() if len(own) else np.ones(1)))
     runs = [_side_by_side([m[order][:2] for m in smoothed], 0) for order in range(ORDER)]
     contexts = [_side_by_side([m[order][2:] for m in smoothed], 1) for order in range(ORDER)]
@@ -146,7 +147,8 @@ def _calibrated(models: LanguageModels, rows: pd.DataFrame) -> LanguageModels:
     """Set the sharpness that makes the true languages likeliest, and the limit that 99.5 % of them keep."""
     if rows.empty:
         return models
-    bits, _ = models.scorer()(rows["text"].tolist())
+    score, texts = models.scorer(), rows["text"].tolist()
+    bits = np.concatenate([score(texts[at : at + 256])[0] for at in range(0, len(texts), 256)])
     true = np.array([models.languages.index(lang) for lang in rows["lang"]])
 
     def surprise(sharpness: float) -> float:
