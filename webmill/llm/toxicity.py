@@ -29,6 +29,10 @@ BUCKETS = 1 << 17
 #: Subwords without a vector that join every average, so that a few rare words
 #: do not decide about a short text.
 NEUTRAL = 200
+#: Subwords that fewer training texts use stay without a vector.
+MIN_TEXTS = 8
+#: Words whose subwords are hashed at a time, and words of a text that a training step uses, drawn anew each time.
+SLICE, STEP_WORDS = 20_000, 1000
 
 
 def _subwords(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,45 +93,48 @@ def train(
     """Train vectors and softmax together by stochastic gradient steps (AdaGrad).
 
     ``share`` is the share of toxic texts to expect, whatever their share in
-    the sample.  Buckets that fewer than 8 texts use stay without a weight
-    (fewer than 2 when there are under 200 texts); ``dropout`` leaves out that
-    share of a text's subwords in every step, anew each time.
+    the sample.  ``dropout`` leaves out that share of a text's subwords in every
+    step, anew each time.
     """
     labels = toxic.astype(np.int64)
     if len(np.unique(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), np.log((share + 1e-6) / (1 - share + 1e-6)))
     numbers = WordNumbers()
-    found = [np.unique(numbers.of(w, len(w))) for w in map(_words, texts)]
-    buckets, lengths = _subwords(numbers.words)
-    ends = np.cumsum(lengths)
-    bags, used_by = [], np.zeros(BUCKETS, np.int64)
-    for words in found:
+    found = [np.unique(numbers.of(w, len(w))).astype(np.int32) for w in map(_words, texts)]
+    parts = [_subwords(numbers.words[at : at + SLICE]) for at in range(0, len(numbers.words), SLICE)] or [_subwords([])]
+    buckets, lengths = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
+    starts = np.cumsum(lengths) - lengths
+
+    def subwords(words: np.ndarray) -> np.ndarray:
         n = lengths[words]
-        at = np.arange(n.sum()) + np.repeat(ends[words] - np.cumsum(n), n)
-        bag, place = np.unique(buckets[at], return_inverse=True)
-        weight = np.bincount(place, minlength=len(bag))
-        used_by[bag] += 1
-        bags.append((bag, (weight / (weight.sum() + NEUTRAL)).astype(np.float32)))
-    common = used_by >= (8 if len(texts) >= 200 else 2)
-    bags = [(bag[common[bag]], weight[common[bag]]) for bag, weight in bags]
+        return buckets[np.arange(n.sum()) + np.repeat(starts[words] - np.cumsum(n) + n, n)]
+
+    used_by = np.zeros(BUCKETS, np.int64)
+    for words in found:
+        used_by[np.unique(subwords(words))] += 1
+    common = used_by >= MIN_TEXTS
 
     # Empty texts join the clean side: what says nothing about a text must not speak against it.
-    empty = len(bags) // 20 + 1
-    bags += [(np.zeros(0, np.int64), np.zeros(0, np.float32))] * empty
+    empty = len(found) // 20 + 1
+    found += [np.zeros(0, np.int32)] * empty
     sampled, labels = labels.mean(), np.append(labels, np.zeros(empty, np.int64))
+    weights = np.array([1 / (lengths[words].sum() + NEUTRAL) for words in found], np.float32)
 
     random = np.random.default_rng(seed)
     vectors = (random.random((BUCKETS, size), np.float32) - 0.5) / size
     softmax, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
     seen_vectors, seen_softmax = np.full(BUCKETS, 1e-8, np.float32), 1e-8
     for _ in range(epochs):
-        for rows in np.array_split(random.permutation(len(bags)), max(len(bags) // batch, 1)):
-            index = np.concatenate([bags[i][0] for i in rows])
+        for rows in np.array_split(random.permutation(len(found)), max(len(found) // batch, 1)):
+            kept = np.array([min(1.0, STEP_WORDS / max(len(found[i]), 1)) for i in rows], np.float32)
+            index = [subwords(found[i][random.random(len(found[i])) < part]) for i, part in zip(rows, kept)]
+            owner = np.repeat(np.arange(len(rows)), list(map(len, index)))
+            index = np.concatenate(index)
+            used = common[index] & (random.random(len(index), np.float32) >= dropout)
+            index, owner = index[used], owner[used]
             if not len(index):
                 continue
-            owner = np.repeat(np.arange(len(rows)), [len(bags[i][0]) for i in rows])
-            weight = np.concatenate([bags[i][1] for i in rows])
-            weight = weight * (random.random(len(weight), np.float32) >= dropout) / (1 - dropout)
+            weight = (weights[rows] / kept)[owner] / (1 - dropout)
             hidden = _sum_by(vectors[index] * weight[:, None], owner, len(rows))
             odds = np.exp((z := hidden @ softmax + bias) - z.max(1, keepdims=True))
             error = odds / odds.sum(1, keepdims=True) - np.eye(2, dtype=np.float32)[labels[rows]]
