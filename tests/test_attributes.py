@@ -129,3 +129,14 @@ def test_similarities_in_unit_range(spark, data_root):
     assert all(r.value is None or -1e-9 <= r.value <= 1 + 1e-9 for r in sims)
     clusters = jobs.pic_attribute_clusters(spark, sf).collect()
     assert clusters and {r.cluster for r in clusters} <= {0, 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restaurants_lie_at_their_nearest_centre(spark, data_root, folder):
+    """Also with fewer restaurants than clusters; equal vectors share a cluster and a distance."""
+    rows = jobs.restaurant_clusters(spark, os.path.join(data_root, folder)).collect()
+    assert rows and len({r.business_id for r in rows}) == len(rows)
+    assert all(0 <= r.cluster < 100 and min(r.features) >= 0 for r in rows)
+    same = {}
+    for r in rows:
+        assert same.setdefault(tuple(r.features), (r.cluster, r.distance)) == (r.cluster, r.distance)

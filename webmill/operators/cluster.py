@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def kmeans_fit(points: DataFrame, k: int, iterations: int = 10, seed: int = 42) -> KMeansModel:
-    """K-means from random starting centres on ``features array<double>``."""
-    data = points.select(array_to_vector("features").alias("features"))
-    return KMeans(k=k, maxIter=iterations, initMode="random", seed=seed, featuresCol="features").fit(data)
+def kmeans_fit(
+    points: DataFrame, k: int, iterations: int = 10, seed: int = 42, weight: str | None = None
+) -> KMeansModel:
+    """K-means from random starting centres on ``features array<double>``; ``weight`` may name a column of weights."""
+    data = points.select(array_to_vector("features").alias("features"), *([weight] if weight else []))
+    estimator = KMeans(k=k, maxIter=iterations, initMode="random", seed=seed, featuresCol="features")
+    return (estimator.setWeightCol(weight) if weight else estimator).fit(data)
 
 
 def kmeans_assign(model: KMeansModel, points: DataFrame, id_col: str = "line_no") -> DataFrame:

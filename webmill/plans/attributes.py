@@ -110,7 +110,9 @@ def restaurant_clusters(spark: SparkSession, data_dir: str, k: int = 100, iterat
     text.write.mode("overwrite").text(f"{out}/vectors")
     if vectors.isEmpty():
         return vectors.select("business_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "features")
-    model = kmeans_fit(vectors, k, iterations)
+    # Equal vectors join into one with a weight, so that the starting centres differ.
+    points = cut_lineage(vectors.groupBy("features").agg(F.count("*").cast("double").alias("weight")))
+    model = kmeans_fit(points, min(k, points.count()), iterations, weight="weight")
     model.write().overwrite().save(f"{out}/centres")
     centres = F.array(*[F.lit(list(map(float, centre))) for centre in model.clusterCenters()])
     near = kmeans_assign(model, vectors, "business_id").join(vectors, "business_id")
