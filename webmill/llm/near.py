@@ -61,8 +61,13 @@ def _shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
+def _digest(found: np.ndarray) -> bytes:
+    """Identity of a sorted set of shingles."""
+    return blake2b(found.tobytes(), digest_size=16).digest()
+
+
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands`` and the bit planes of each document."""
+    """``doc_id, text_hash, n_shingles, set_id, bands`` and the bit planes of each document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _MIX ** np.arange(1, ROWS + 1, dtype=np.uint64)
@@ -87,17 +92,19 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             ]
             columns = [
                 batch.column("doc_id"),
+                batch.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                pa.array([_digest(s) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(
                     np.arange(0, BANDS * len(sets) + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()
                 ),
                 *[pa.array(p.view(np.int64)) for p in planes],
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands", *PLANES])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_id", "bands", *PLANES])
 
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, " + ", ".join(f"{p} long" for p in PLANES)
-    return docs.select(F.col("doc_id").cast("long"), word_hashes("text").alias("hashes")).mapInArrow(sign, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>, "
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), word_hashes("text").alias("hashes"))
+    return texts.mapInArrow(sign, schema + ", ".join(f"{p} long" for p in PLANES))
 
 
 def estimate(a: str, b: str) -> Column:
@@ -122,26 +129,35 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     Returns ``doc_id, n_shingles, component_id, kept``, one row per document.
     ``component_id`` is the smallest id of the group, and the document with that
     id is kept.  Documents without words are linked with nothing.  Rows that
-    repeat an id count as one document.  A document
-    without an id joins the group of its exact copies, and stays if it has none.
+    share an id but not their text are documents of their own, each with its own
+    links.  A document without an id joins the group of its exact copies, and
+    stays if it has none.
     """
+    return _groups(docs, shingle_words, threshold).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """As :func:`near_groups`, with ``text_hash`` and ``group``, which differs between groups that share their smallest id."""
     percent = round(threshold * 100)
     signed = cut_lineage(signatures(docs, shingle_words))
     named = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = cut_lineage(named.groupBy("set_id").agg(F.min("doc_id").alias("class_id")))
+    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
+    # Sets are numbered in the order of their smallest ids, so the smallest number of a group leads to its smallest id.
+    classes = classes.repartitionByRange("class_id", "set_id").sortWithinPartitions("class_id", "set_id")
+    classes = cut_lineage(classes.withColumn("node", F.monotonically_increasing_id()))
     facts = F.struct("n_shingles", "bands", *PLANES)
-    one = named.join(classes, "set_id").where("doc_id = class_id").groupBy("doc_id").agg(F.first(facts).alias("f"))
-    one = cut_lineage(one.select("doc_id", "f.*"))
+    one = named.join(classes, "set_id").where("doc_id = class_id").groupBy("node").agg(F.first(facts).alias("f"))
+    one = cut_lineage(one.select("node", "f.*"))
     bits = one.drop("bands")
 
-    buckets = one.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = one.select("node", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut_lineage(buckets.join(sizes, "bucket"))
-    central = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
-    pivots = central.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("best"))
+    central = shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    pivots = central.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node"))).alias("best"))
     pivots = pivots.select("bucket", (-F.col("best.col2")).alias("pivot"))
     shared = cut_lineage(shared.join(pivots, "bucket"))
-    sets = _full_sets(docs, shared.select("doc_id").distinct(), shingle_words)
+    sets = _full_sets(docs, classes.join(shared.select("node").distinct(), "node", "left_semi"), shingle_words)
 
     def alike(a: str, b: str) -> Column:
         """Whether a pair can reach the threshold, by set sizes and 4.5 deviations of the estimate."""
@@ -155,12 +171,12 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Pairs with their full sets and the number of shingles that both hold."""
-        left, right = sets.select(F.col("doc_id").alias("a"), "set"), sets.select(F.col("doc_id").alias("b"), "set")
+        left, right = sets.select(F.col("node").alias("a"), "set"), sets.select(F.col("node").alias("b"), "set")
         both = pairs.join(left.withColumnRenamed("set", "set_a"), "a").join(right.withColumnRenamed("set", "set_b"), "b")
         return both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
 
-    first = shared.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    first = first.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
+    first = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    first = first.join(bits.alias("x"), F.col("a") == F.col("x.node")).join(bits.alias("y"), F.col("b") == F.col("y.node"))
     added, missing = F.array_except("set_a", "set_b").alias("added"), F.array_except("set_b", "set_a").alias("missing")
     near_pivot = cut_lineage(compared(first.where(alike("x", "y")).select("a", "b")).select("a", "b", "common", added, missing))
     sizes = F.col("common") + F.size("added"), F.col("common") + F.size("missing")
@@ -168,13 +184,13 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     found = components(links)
 
     # Buckets whose documents are not all connected yet.
-    member = F.coalesce("component", "doc_id").alias("component")
-    placed = shared.where("n > 2").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", "pivot", member)
+    member = F.coalesce("component", "node").alias("component")
+    placed = shared.where("n > 2").join(found, "node", "left")
+    placed = placed.select("bucket", "node", "pivot", member)
     sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
     sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    differences = near_pivot.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "added", "missing")
-    split = placed.join(sizes.where("parts > 1"), "bucket").join(bits, "doc_id").join(differences, ["doc_id", "pivot"], "left")
+    differences = near_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "added", "missing")
+    split = placed.join(sizes.where("parts > 1"), "bucket").join(bits, "node").join(differences, ["node", "pivot"], "left")
     split = cut_lineage(split)
     outside, inside = split.where("component <> largest").alias("x"), split.alias("y")
 
@@ -192,46 +208,60 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
         inside,
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.doc_id") != F.col("x.pivot"))
-        & (F.col("y.doc_id") != F.col("x.pivot"))
+        & (F.col("x.node") != F.col("x.pivot"))
+        & (F.col("y.node") != F.col("x.pivot"))
         & alike("x", "y")
         & F.coalesce(linked, F.lit(True)),
     )
-    pair = F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
+    pair = F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")
     more = compared(rest.select(*pair).distinct())
     more = cut_lineage(more.where(enough(F.col("common"), F.size("set_a"), F.size("set_b"))).select("a", "b"))
     if more.take(1):
         found = components(links.union(more))
 
-    by_set = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
-    by_set = by_set.select("set_id", F.coalesce("component", "class_id").alias("component"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "doc_id"))
-    result = signed.join(by_set, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    smallest = classes.select(F.col("node").alias("component"), F.col("class_id").alias("component_id"))
+    found = found.join(smallest, "component")
+    by_set = classes.join(found, "node", "left").select(
+        "set_id", F.coalesce("component", "node").alias("group"), F.coalesce("component_id", "class_id").alias("component_id")
+    )
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id"))
+    result = signed.join(by_set, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", "group", component.alias("component_id")
+    )
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, set``: the distinct shingles of the wanted documents."""
+    """``node, set``: the distinct shingles of the wanted sets, from the documents with their ``class_id``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("hashes")
             values, ends = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
-            sets = [np.unique(_shingles(values[a:b], shingle_words)).view(np.int64) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"])
+            sets = [np.unique(_shingles(values[a:b], shingle_words)) for a, b in zip(ends, ends[1:])]
+            # Another text with the same id has another set.
+            right = [_digest(s) == set_id for s, set_id in zip(sets, batch.column("set_id").to_pylist())]
+            nodes = batch.column("node").filter(pa.array(right, pa.bool_()))
+            sets = [s.view(np.int64) for s, is_right in zip(sets, right) if is_right]
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(sets, pa.list_(pa.int64()))], ["node", "set"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    hashed = texts.select("doc_id", word_hashes("text").alias("hashes"))
-    return cut_lineage(hashed.mapInArrow(build, "doc_id long, set array<long>").dropDuplicates(["doc_id"]))
+    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(wanted, "class_id")
+    hashed = texts.select("node", "set_id", word_hashes("text").alias("hashes"))
+    return cut_lineage(hashed.mapInArrow(build, "node long, set array<long>").dropDuplicates(["node"]))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Of rows that repeat an id and its text, one stays.
+    Of rows that repeat an id and its text, one stays, and so does one of near
+    copies that share the smallest id.  Different texts under one id both stay.
     """
-    kept = near_groups(docs, shingle_words, threshold).where("kept").select("doc_id").distinct()
+    kept = _groups(docs, shingle_words, threshold).where("kept")
+    # Documents without words, or without an id and copies, belong to no group.
+    alone = F.when(F.col("n_shingles").eqNullSafe(0) | F.isnull("group"), F.col("text_hash")).alias("alone")
+    kept = kept.groupBy("doc_id", "group", alone).agg(F.min("text_hash").alias("text_hash"))
     rows = docs.select(F.struct("*").alias("doc"))
     repeat = F.row_number().over(Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.text"))
-    stay = rows.join(kept, F.col("doc.doc_id").eqNullSafe(kept["doc_id"]), "left_semi")
+    same = F.col("doc.doc_id").eqNullSafe(kept["doc_id"]) & (F.xxhash64("doc.text") == kept["text_hash"])
+    stay = rows.join(kept, same, "left_semi")
     return stay.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
