@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmill.operators import graph as ops
+from webmill.operators import settled
 from webmill.operators.ids import decode_ids, encode_columns, first_seen_ids as number_first_seen
-from webmill.session import job_dir
+from webmill.session import cut_lineage, job_dir
 from webmill.sources import sinks
 from webmill.sources.files import read_text_files
 from webmill.sources.tables import read_table
@@ -64,6 +65,28 @@ def link_files_ranking(spark: SparkSession, link_dir: str, iterations: int = 20,
     return ops.top_ranked_nodes(ops.pagerank(scan_edges(lines), iterations, state), k)
 
 
+def save_settled_ranking(links: DataFrame, state_dir: str) -> DataFrame:
+    """Settle the weights of a graph, save links and state for later updates, and return ``id, weight``."""
+    links = sinks.publish(ops.distinct_edges(links), f"{state_dir}/links")
+    state = sinks.publish(settled.settle(settled.first_state(links), links), f"{state_dir}/scores")
+    return settled.settled_weights(state)
+
+
+def update_settled_ranking(links: DataFrame, state_dir: str) -> DataFrame:
+    """Bring a saved ranking up to date with the present ``links``, save it again, and return ``id, weight``.
+
+    Only nodes that the changed links reach noticeably are ranked anew.  Each
+    weight is within 0.1 % of the settled one, after any number of updates.
+    """
+    spark = links.sparkSession
+    saved, state = (cut_lineage(spark.read.parquet(f"{state_dir}/{part}")) for part in ("links", "scores"))
+    links = cut_lineage(ops.distinct_edges(links))
+    changes = cut_lineage(settled.link_changes(saved, links))
+    state = sinks.publish(settled.settle(settled.changed_state(state, links, changes), links), f"{state_dir}/scores")
+    sinks.publish(links, f"{state_dir}/links")
+    return settled.settled_weights(state)
+
+
 def _titled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_edges(read_table(spark, data_dir, "titled_links", "line_no", "line"), numeric=False)
 
