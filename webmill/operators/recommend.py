@@ -77,6 +77,23 @@ def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs)
 
 
+def shuffled_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+    """:func:`als_predict` for searches with many models: no factor passes through the driver.
+
+    Spark broadcasts factor tables of a few MB, which is quick for one model but
+    adds up over hundreds; merge joins leave them on the executors.
+    """
+    p, q = (
+        factors.select(F.col("id").alias(name), F.col("features").alias(f"{name}_factor")).hint("merge")
+        for name, factors in (("user", model.userFactors), ("item", model.itemFactors))
+    )
+    dot = F.lit(0.0).cast("float")
+    for i in range(model.rank):
+        dot = dot + F.col("user_factor")[i] * F.col("item_factor")[i]
+    scored = pairs.join(p, "user").join(q, "item").withColumn("prediction", dot)
+    return scored.select(*pairs.columns, "prediction").dropna(subset=["prediction"])
+
+
 def save_model(model: ALSModel, path: str) -> ALSModel:
     """Save (replacing earlier output) and load the model back.
 
@@ -95,7 +112,7 @@ def _fit_and_score(
 ) -> float | None:
     rank, reg, iterations = params
     model = als_fit(train, rank, iterations, reg, seed, blocks)
-    return rmse(als_predict(model, validation))
+    return rmse(shuffled_predict(model, validation))
 
 
 def fit_grid(
