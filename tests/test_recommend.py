@@ -49,6 +49,16 @@ def test_grid_winner_is_lowest(spark, planted):
     assert rec.best_index([1.0, 0.5, 0.5]) == 1
 
 
+def test_search_scores_as_the_model_does_without_broadcasts(spark, planted):
+    train, held = planted
+    model = rec.als_fit(train, 3, 5, 0.05, seed=5)
+    unseen = held.union(spark.createDataFrame([(999, 1, 0.0)], held.schema))
+    scored = rec.shuffled_predict(model, unseen)
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
+    want = {(r.user, r.item): r.prediction for r in rec.als_predict(model, unseen).collect()}
+    assert {(r.user, r.item): r.prediction for r in scored.collect()} == pytest.approx(want, abs=1e-5)
+
+
 def test_top_n_matches_brute_force(spark, planted):
     train, _ = planted
     model = rec.als_fit(train, 3, 10, 0.05, seed=5)
