@@ -59,6 +59,19 @@ def test_search_scores_as_the_model_does_without_broadcasts(spark, planted):
     assert {(r.user, r.item): r.prediction for r in scored.collect()} == pytest.approx(want, abs=1e-5)
 
 
+def test_grid_search_never_broadcasts_factors(spark, data_root, monkeypatch):
+    """The best model's test error is scored like all others, by merge joins."""
+    monkeypatch.setattr(jobs, "GRID_RANKS", (2, 3))
+    monkeypatch.setattr(jobs, "GRID_REGS", (0.1, 10.0))
+    monkeypatch.setattr(jobs, "GRID_ITERATIONS", (2,))
+    monkeypatch.delattr(rec, "als_predict")
+    rows = jobs.als_grid_search(spark, os.path.join(data_root, "sf0.01")).collect()
+    best = [r for r in rows if r.is_best]
+    assert len(rows) == 4 and len(best) == 1
+    assert best[0].rmse == min(r.rmse for r in rows) and best[0].test_rmse >= 0
+    assert all(r.test_rmse is None for r in rows if not r.is_best)
+
+
 def test_top_n_matches_brute_force(spark, planted):
     train, _ = planted
     model = rec.als_fit(train, 3, 10, 0.05, seed=5)

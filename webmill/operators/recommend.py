@@ -107,12 +107,13 @@ def save_model(model: ALSModel, path: str) -> ALSModel:
     return loaded
 
 
-def _fit_and_score(
-    train: DataFrame, validation: DataFrame, params: tuple[int, float, int], seed: int, blocks: int
+def fit_and_score(
+    train: DataFrame, held: DataFrame, params: tuple[int, float, int], seed: int = 42, blocks: int | None = None
 ) -> float | None:
+    """RMSE on ``held`` of a fit with ``(rank, reg, iterations)``."""
     rank, reg, iterations = params
     model = als_fit(train, rank, iterations, reg, seed, blocks)
-    return rmse(shuffled_predict(model, validation))
+    return rmse(shuffled_predict(model, held))
 
 
 def fit_grid(
@@ -133,7 +134,7 @@ def fit_grid(
     try:
         blocks = als_blocks(train)
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            return list(pool.map(lambda p: _fit_and_score(train, validation, p, seed, blocks), grid))
+            return list(pool.map(lambda p: fit_and_score(train, validation, p, seed, blocks), grid))
     finally:
         train.unpersist()
         validation.unpersist()

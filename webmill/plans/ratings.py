@@ -327,10 +327,7 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [(r, g, i) for r in GRID_RANKS for g in GRID_REGS for i in GRID_ITERATIONS]
     scores = rec.fit_grid(train, validation, grid, SEED)
     best = rec.best_index(scores)
-    test_rmse = None
-    if best is not None:
-        r, g, i = grid[best]
-        test_rmse = ops.rmse(rec.als_predict(rec.als_fit(train, r, i, g, SEED), test))
+    test_rmse = None if best is None else rec.fit_and_score(train, test, grid[best], SEED)
     rows = [
         (r, float(g), i, s, k == best, test_rmse if k == best else None)
         for k, ((r, g, i), s) in enumerate(zip(grid, scores))
