@@ -46,3 +46,14 @@ def test_a_small_change_leaves_far_nodes_alone(spark, data_root):
     assert weights(settled.settled_weights(changed)) == pytest.approx(want, rel=1e-3)
     moved = changed.join(state.withColumnRenamed("score", "before"), "id").where("score <> before").count()
     assert 0 < moved < len(want)
+
+
+def test_settling_takes_few_steps(spark, data_root, monkeypatch):
+    """The rest that all nodes share is taken off at once, not passed on for some 80 steps."""
+    links = jobs.scan_edge_list(spark, os.path.join(data_root, "sf0.01")).select("src", "dst").distinct().cache()
+    written, cut = [], settled.cut_lineage
+    monkeypatch.setattr(settled, "cut_lineage", lambda rows: written.append(1) or cut(rows))
+    state = settled.settle(settled.first_state(links), links)
+    assert len(written) < 35
+    want = brute_force([(r.src, r.dst) for r in links.collect()], 150)
+    assert weights(settled.settled_weights(state)) == pytest.approx(want, rel=1e-3)

@@ -22,12 +22,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from webmill.operators.graph import FOLLOW, STAY, distinct_edges, graph_nodes
+from webmill.operators.graph import FOLLOW, LINKS_PER_SLICE, STAY, distinct_edges, graph_nodes
 from webmill.session import cut_lineage
 
 #: Weights are off by four times this share at most: twice by the score, twice by the common factor.
 TOLERANCE = 2e-4
 _OWN = 1 - STAY
+#: Steps after which the rest that all nodes have in common is taken off; later steps only pass rests on.
+MAX_EVENED = 12
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,24 +84,58 @@ def changed_state(state: DataFrame, edges: DataFrame, changes: DataFrame) -> Dat
     )
 
 
+def _dealt_links(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links with the ``rate`` that each takes of its source's rest, and the ``slices`` of sources with very many.
+
+    Dealt out once and cached, the links stay in place in every step.
+    """
+    rates = state.where("d > 0").select(F.col("id").alias("src"), (FOLLOW / F.col("own") / F.col("d")).alias("rate"))
+    links = distinct_edges(edges).where("src <> dst").join(rates, "src")
+    slices = F.ceil(F.count(F.lit(1)) / LINKS_PER_SLICE).alias("slices")
+    hubs = cut_lineage(distinct_edges(edges).groupBy("src").agg(slices).where("slices > 1"))
+    number = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).alias("slice")
+    links = links.join(F.broadcast(hubs), "src", "left").select("src", number, "dst", "rate")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, "src", "slice").persist(StorageLevel.MEMORY_AND_DISK), hubs
+
+
 def settle(state: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The state after every rest above ``tolerance`` was passed on.
 
     A step reads the links of the nodes with such a rest, and writes only the
     nodes that have been reached so far.  What a node would send to itself over
     and over is added up at once.
+
+    A rest that all nodes have in common fades slowly, by a tenth a step.  Once
+    most nodes have a rest to pass on, it is taken off instead: a factor common to all
+    scores does not change the weights, and with another one the rests cancel.
     """
     loops = edges.where("src = dst").select(F.col("src").alias("id"), F.lit(True).alias("loop")).distinct()
     own = (_OWN - F.when(F.col("loop"), FOLLOW / F.col("d")).otherwise(0.0)).alias("own")
     state = cut_lineage(state.join(loops, "id", "left").select("id", "d", "score", "rest", own))
+    links, hubs = _dealt_links(state, edges)
     large = F.abs("rest") > tolerance
-    rates = state.where("d > 0").select(F.col("id").alias("src"), (FOLLOW / F.col("own") / F.col("d")).alias("rate"))
-    links = distinct_edges(edges).where("src <> dst").join(rates, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    n, left = state.agg(F.count(F.lit(1)), F.count_if(large)).first()
     reached = state.where(large).select("id", "rest", F.lit(0.0).alias("taken"))
-    left = reached.count()
+    state = state.withColumn("rest", F.when(large, 0.0).otherwise(F.col("rest")))
+    # With all scores divided by `scale`, the rests are those of the equation above.
+    scale, evened, all_reached = 1.0, 0, False
     try:
         while left:
-            sent = links.join(reached.where(large).withColumnRenamed("id", "src"), "src")
+            if not all_reached and 2 * left > n:
+                more = reached.withColumnRenamed("rest", "more")
+                reached = state.join(more, "id", "left").na.fill(0.0, ["more", "taken"]).select("id", (F.col("rest") + F.col("more")).alias("rest"), "taken")
+                state, all_reached = state.withColumn("rest", F.lit(0.0)), True
+                reached = cut_lineage(reached)
+                total = reached.agg(F.sum("rest")).first()[0]
+            if all_reached and evened < MAX_EVENED:
+                common = total / n
+                reached = reached.withColumn("rest", F.col("rest") - common)
+                scale, evened = scale - common, evened + 1
+            large = F.abs("rest") > tolerance * scale
+            senders = reached.where(large).select(F.col("id").alias("src"), "rest").join(F.broadcast(hubs), "src", "left")
+            every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("slices", F.lit(1)) - 1)).alias("slice")
+            sent = links.join(senders.select("src", "rest", every), ["src", "slice"])
             sent = sent.select(F.col("dst").alias("id"), (F.col("rate") * F.col("rest")).alias("rest"), F.lit(0.0).alias("taken"))
             kept = reached.select(
                 "id",
@@ -108,17 +144,17 @@ def settle(state: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) ->
             )
             seen = Observation()
             passed = kept.union(sent).groupBy("id").agg(F.sum("rest").alias("rest"), F.sum("taken").alias("taken"))
-            reached = cut_lineage(passed.observe(seen, F.count_if(large).alias("left")))
-            left = seen.get["left"]
+            counts = F.count_if(large).alias("left"), F.sum("rest").alias("total")
+            reached = cut_lineage(passed.observe(seen, *counts))
+            left, total = seen.get["left"], seen.get["total"]
     finally:
         links.unpersist()
-    small = state.withColumn("rest", F.when(large, 0.0).otherwise(F.col("rest")))
     change = reached.select("id", F.col("rest").alias("more"), "taken")
-    return small.join(change, "id", "left").select(
+    return state.join(change, "id", "left").select(
         "id",
         "d",
-        (F.col("score") + F.coalesce("taken", F.lit(0.0)) / F.col("own")).alias("score"),
-        (F.col("rest") + F.coalesce("more", F.lit(0.0))).alias("rest"),
+        ((F.col("score") + F.coalesce("taken", F.lit(0.0)) / F.col("own")) / scale).alias("score"),
+        ((F.col("rest") + F.coalesce("more", F.lit(0.0))) / scale).alias("rest"),
     )
 
 
