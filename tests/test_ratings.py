@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -78,6 +79,18 @@ def test_attribute_text_must_be_one_json_object(spark):
     assert [i for i in got if got[i] is not None] == [0, 7]
 
 
+def test_friend_with_many_users_is_dealt_over_tasks(spark, monkeypatch):
+    """40 users follow one friend with 30 ratings: 1,200 rows, made in tasks of about 50."""
+    monkeypatch.setattr(ops, "SHARED_PER_TASK", 50)
+    friends = spark.createDataFrame([(f"u{i}", "f") for i in range(40)] + [("u0", "g")], "user_id string, friend_id string")
+    rated = spark.createDataFrame([("f", f"i{i:02}", float(i)) for i in range(30)] + [("g", "i29", 1.0)], "user_id string, item_id string, rating double")
+    found = ops.friend_recommendations(friends, rated, rated, n=2)
+    assert re.search(r"hashpartitioning\(friend_id#\d+, slice#\d+L?, 25\)", found._jdf.queryExecution().executedPlan().toString())
+    want = {(f"u{i}", p, f"i{30 - p}", 30.0 - p, 1) for i in range(1, 40) for p in (1, 2)}
+    want |= {("u0", 1, "i28", 28.0, 1), ("u0", 2, "i27", 27.0, 1)}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_similar_items_of_a_user_with_many_ratings(spark):
     """Made-up ratings; slices of two items find the same pairs as one slice."""
     rows = [("heavy", f"i{i:02}", float(i % 5 - 2)) for i in range(40)] + [(f"u{i % 7}", f"i{i:02}", float(i % 3 - 1)) for i in range(40)]

@@ -307,15 +307,31 @@ def improvement_pct(baseline: float | None, model_rmse: float | None) -> float |
     return 100.0 * (baseline - model_rmse) / baseline
 
 
+#: Rows, one per user and item that a friend rated, that one task makes.
+SHARED_PER_TASK = 500_000
+
+
 def friend_recommendations(friends: DataFrame, centred: DataFrame, rated: DataFrame, n: int = 10) -> DataFrame:
     """``user_id, position, item_id, score, friends``: the ``n`` best items by the friends' mean rating.
 
     ``friends`` has distinct ``user_id, friend_id`` rows.  Items that the user
     has rated themselves are left out.  Ratings are summed per friend and item
-    before the join, so each friend sends one row per item.
+    before the join, so each friend sends one row per item to each user.
+
+    Two small tables can join to very many rows, so the tasks are counted by
+    the rows that they make, about ``SHARED_PER_TASK`` each, and the users of a
+    friend who would make more are dealt into slices.
     """
-    sums = centred.groupBy(F.col("user_id").alias("friend_id"), "item_id").agg(F.sum("rating").alias("total"), F.count("*").alias("k"))
-    scored = friends.join(sums, "friend_id").groupBy("user_id", "item_id").agg(
+    sums = cut_lineage(centred.groupBy(F.col("user_id").alias("friend_id"), "item_id").agg(F.sum("rating").alias("total"), F.count("*").alias("k")))
+    made = friends.groupBy("friend_id").agg(F.count("*").alias("users")).join(sums.groupBy("friend_id").agg(F.count("*").alias("items")), "friend_id")
+    made = cut_lineage(made.select("friend_id", (F.col("users") * F.col("items")).alias("made")))
+    tasks = 1 + (made.agg(F.sum("made")).first()[0] or 0) // SHARED_PER_TASK
+    slices = made.select("friend_id", F.ceil(F.col("made") / SHARED_PER_TASK).alias("slices"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice")
+    links = friends.join(slices, "friend_id").select("user_id", "friend_id", F.pmod(F.xxhash64("user_id"), "slices").alias("slice"))
+    sums = sums.join(slices, "friend_id").select("friend_id", every, "item_id", "total", "k")
+    links, sums = (side.repartition(tasks, "friend_id", "slice") for side in (links, sums))
+    scored = links.join(sums.hint("merge"), ["friend_id", "slice"]).groupBy("user_id", "item_id").agg(
         (F.sum("total") / F.sum("k")).alias("score"), F.count("*").alias("friends")
     )
     new = scored.join(rated.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
