@@ -56,6 +56,31 @@ def test_cost_curve(spark, data_root):
     assert all(r.sum_distance**2 <= r.n * r.sum_squared * (1 + 1e-9) for r in rows)
 
 
+def test_refined_centres_are_those_of_the_fit(spark):
+    """Thousands of centres are fitted by matrix products, to the same centres, far from zero as well."""
+    x = np.random.default_rng(4).normal(size=(400, 3)) * 5 + 1000
+    points = spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>").repartition(3).localCheckpoint()
+    for iterations in (1, 4, 100):
+        start = cluster.kmeans_fit(points, 30, 0, seed=5).clusterCenters()
+        got = cluster.kmeans_refine(points, start, iterations)
+        want = np.array(cluster.kmeans_fit(points, 30, iterations, seed=5).clusterCenters())
+        assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_refined_centre_without_points_stays(spark):
+    points = spark.createDataFrame([([0.0, 0.0],), ([2.0, 0.0],)], "features array<double>")
+    got = cluster.kmeans_refine(points, [[1.0, 1.0], [90.0, 90.0]], 5)
+    assert got.tolist() == [[1.0, 0.0], [90.0, 90.0]]
+
+
+def test_cost_curve_compares_centres_in_few_tasks(spark, data_root, monkeypatch):
+    """Spark's own iterations start a task per centre from some hundred centres on: only the start is drawn there."""
+    fit, asked = cluster.kmeans_fit, []
+    monkeypatch.setattr(cluster, "kmeans_fit", lambda points, k, iterations, seed: asked.append(iterations) or fit(points, k, iterations, seed))
+    rows = jobs.kmeans_cost_curve(spark, os.path.join(data_root, "sf0.01"), ks=(400,)).collect()
+    assert asked == [0] and rows[0].sum_squared > 0
+
+
 def test_cost_in_blocks(spark, monkeypatch):
     x = np.random.default_rng(1).normal(size=(50, 3))
     centres = x[:7] + 0.1

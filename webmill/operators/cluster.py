@@ -7,10 +7,10 @@ and every point finds its nearest centre without a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel, PowerIterationClustering
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -33,22 +33,80 @@ def kmeans_assign(model: KMeansModel, points: DataFrame, id_col: str = "line_no"
 
 
 #: Numbers that a task holds at a time while it compares points with all centres.
-BLOCK_VALUES = 4_000_000
+BLOCK_VALUES = 131_072
+#: Centres that all move less than this have settled, as in Spark's k-means.
+SETTLED = 1e-4
+
+
+def _nearest(centres: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the points of a batch, and the index of the centre nearest to each.
+
+    The nearest centre has the largest ``x.c - |c|^2 / 2``, so one matrix product
+    compares a block of points with all centres.  Measured from the middle of the
+    centres, the products stay small and exact.
+    """
+    middle = np.median(centres, axis=0)
+    c = centres - middle
+    table = np.vstack([c.T, -(c**2).sum(axis=1) / 2])
+    step = max(1, BLOCK_VALUES // len(c))
+
+    def find(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+        rows = np.hstack([x - middle, np.ones((len(x), 1))])
+        return x, np.concatenate([(rows[at : at + step] @ table).argmax(axis=1) for at in range(0, len(x), step)])
+
+    return find
+
+
+def _nearest_sums(centres: np.ndarray):
+    find, names = _nearest(centres), ["centre", "n", *(f"s{j}" for j in range(centres.shape[1]))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((centres.shape[1] + 1, len(centres)))
+        for batch in batches:
+            if batch.num_rows:
+                x, nearest = find(batch)
+                for total, column in zip(sums, [np.ones(len(x)), *x.T]):
+                    total += np.bincount(nearest, column, len(centres))
+        found = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(total[found]) for total in sums)], names)
+
+    return run, ", ".join(["centre long", *(f"{name} double" for name in names[1:])])
+
+
+def kmeans_refine(points: DataFrame, centres: Sequence[Sequence[float]], iterations: int = 10) -> np.ndarray:
+    """The centres that k-means reaches from ``centres``: those of :func:`kmeans_fit`, also quickly for thousands.
+
+    Each iteration moves every centre to the mean of the points nearest to it; one
+    without points stays.  It ends early when no centre moves any more.  Tasks add
+    up their own points, so one row per centre reaches the driver.
+    """
+    centres = np.array(centres, dtype=float)
+    for _ in range(iterations):
+        run, schema = _nearest_sums(centres)
+        sums = points.select("features").mapInArrow(run, schema).groupBy("centre")
+        found = sums.sum(*[field.split()[0] for field in schema.split(", ")[1:]]).toPandas().to_numpy()
+        moved = centres.copy()
+        moved[found[:, 0].astype(int)] = found[:, 2:] / found[:, 1:2]
+        settled = ((moved - centres) ** 2).sum(axis=1).max() <= SETTLED**2
+        centres = moved
+        if settled:
+            break
+    return centres
 
 
 def _nearest_cost(centres: np.ndarray):
-    step = max(1, BLOCK_VALUES // max(1, centres.size))
+    find = _nearest(centres)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, total_sq = 0.0, 0.0
-        for pdf in batches:
-            if len(pdf):
-                x = np.vstack(pdf["features"].to_numpy()).astype(float)
-                for at in range(0, len(x), step):
-                    d2 = ((x[at : at + step, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                    total += float(np.sqrt(d2).sum())
-                    total_sq += float(d2.sum())
-        yield pd.DataFrame({"sum_distance": [total], "sum_squared": [total_sq]})
+        for batch in batches:
+            if batch.num_rows:
+                x, nearest = find(batch)
+                d2 = ((x - centres[nearest]) ** 2).sum(axis=1)
+                total += float(np.sqrt(d2).sum())
+                total_sq += float(d2.sum())
+        yield pa.RecordBatch.from_pydict({"sum_distance": [total], "sum_squared": [total_sq]})
 
     return run
 
@@ -62,7 +120,7 @@ def kmeans_cost(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFr
     ``k`` is a small parameter, so the centres travel with the function.
     """
     table = np.asarray(centres, dtype=float)
-    partial = points.select("features").mapInPandas(_nearest_cost(table), "sum_distance double, sum_squared double")
+    partial = points.select("features").mapInArrow(_nearest_cost(table), "sum_distance double, sum_squared double")
     return partial.agg(F.sum("sum_distance").alias("sum_distance"), F.sum("sum_squared").alias("sum_squared"))
 
 

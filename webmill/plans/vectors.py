@@ -87,13 +87,16 @@ def kmeans_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_cost_curve(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = CURVE_KS) -> DataFrame:
     """Both cost sums of k-means for each number of clusters, to choose one; zero without points."""
     pts = cut_lineage(spread(points(spark, data_dir)))
+    # An iteration lasts as long as its largest task: deal the points out evenly.
+    even = cut_lineage(pts.repartition(spark.sparkContext.defaultParallelism))
     n = pts.count()
     rows = []
     for k in ks:
         costs = (0.0, 0.0)
         if n:
-            model = cluster.kmeans_fit(pts, k, KMEANS_ITERATIONS, SEED)
-            costs = tuple(cluster.kmeans_cost(pts, model.clusterCenters()).first())
+            start = cluster.kmeans_fit(pts, k, 0, SEED).clusterCenters()
+            centres = cluster.kmeans_refine(even, start, KMEANS_ITERATIONS)
+            costs = tuple(cluster.kmeans_cost(even, centres).first())
         rows.append((k, n, *costs))
     return spark.createDataFrame(rows, "k int, n bigint, sum_distance double, sum_squared double")
 
